@@ -12,7 +12,7 @@ def file_day(export_file: str | Column = "export_file") -> Column:
     """The YYYYMMDD date in an export file name (null when absent or invalid)."""
     c = F.col(export_file) if isinstance(export_file, str) else export_file
     digits = F.regexp_extract(c, _DAY_IN_NAME, 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def file_order_key(export_file: str | Column = "export_file") -> Column:
