@@ -16,7 +16,14 @@ from orderstar.operators import analytics, cleaning, dedup
 from orderstar.operators.constraints import constraint_violations as _violations
 from orderstar.operators.dimensions import (CLIENT, PRODUCT, assign_keys, first_file_names,
                                             grow_dimension, max_key, new_members, resolve_keys)
+from orderstar.operators import approx, history, identity, models, operations, outliers, quality, sampling
+from orderstar.operators.dimensions import client_name_scd1 as _scd1
+from orderstar.operators.files import file_day
+from orderstar.plans import backfill as _bf
 from orderstar.plans.backfill import replay, write_replay
+from orderstar.plans.compaction import compact_fact_months
+from orderstar.sources import export_text
+from orderstar.functions.registry import register_cleaning_functions
 from orderstar.plans.daily import daily_load as _daily_load
 from orderstar.plans.daily import facts_with_ids, typed_batch
 from orderstar.plans.store import StarStore
@@ -231,4 +238,254 @@ def run_log_append(spark, folder):
                     F.col("error_message").isNotNull().alias("has_error")))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["STAGED_COLUMNS", "typed_batch"]
+
+def _replay(spark, folder, policy="fail", scratch=None):
+    _session(spark)
+    return replay(read_staging(spark, folder), read_table(spark, folder, "client_dim"),
+                  read_table(spark, folder, "product_dim"), read_table(spark, folder, "order_facts"),
+                  policy=policy, scratch=scratch)
+
+
+def upsert_change_summary(spark, folder):
+    return _bf.upsert_change_summary(_replay(spark, folder, scratch=new_work_dir(spark, "changes")))
+
+
+def immutable_field_conflicts(spark, folder):
+    return _bf.immutable_field_conflicts(_replay(spark, folder, scratch=new_work_dir(spark, "conflicts")))
+
+
+def stale_open_orders(spark, folder, days: int = 30):
+    store = _backfill(spark, folder, "fail", "stale")
+    as_of = read_staging(spark, folder).agg(F.max(file_day("export_file")).alias("as_of"))
+    facts = facts_with_ids(store)
+    open_days = F.datediff(F.col("as_of"), F.col("order_date"))
+    # as_of is a single aggregated row joined on a constant key
+    return (facts.withColumn("_k", F.lit(0))
+            .join(F.broadcast(as_of.withColumn("_k", F.lit(0))), "_k")
+            .where(F.col("status").isin("pending", "confirmed") & F.col("order_date").isNotNull()
+                   & (open_days >= days))
+            .select("order_id", "client_id", "status", "order_date", open_days.alias("days_open")))
+
+
+# ---- raw exports -----------------------------------------------------------
+def ingest_export(spark, folder):
+    """Stage raw export lines; quarantined lines are written beside the staged rows."""
+    _session(spark)
+    lines = read_table(spark, folder, "export_lines")
+    rows, quarantine = export_text.stage_export_lines(lines)
+    out = new_work_dir(spark, "ingest")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows.write.mode("overwrite").parquet(f"{out}/staging")
+    return spark.read.parquet(f"{out}/staging")
+
+
+def parse_export_lines(spark, folder):
+    _session(spark)
+    return export_text.parse_export_lines(read_table(spark, folder, "export_lines"))
+
+
+def export_header_check(spark, folder):
+    _session(spark)
+    return export_text.header_checks(read_table(spark, folder, "export_lines"))
+
+
+# ---- quality -----------------------------------------------------------------
+def id_format_violations(spark, folder):
+    return quality.id_format_violations(staged(spark, folder))
+
+
+def status_vocabulary(spark, folder):
+    return quality.status_vocabulary(staged(spark, folder))
+
+
+def name_conflicts(spark, folder):
+    return quality.name_conflicts(staged(spark, folder))
+
+
+def orphan_facts(spark, folder):
+    _session(spark)
+    return quality.orphan_facts(read_table(spark, folder, "order_facts"),
+                                read_table(spark, folder, "client_dim"),
+                                read_table(spark, folder, "product_dim"))
+
+
+def duplicate_keys(spark, folder):
+    _session(spark)
+    return quality.duplicate_keys({
+        "client_dim": (read_table(spark, folder, "client_dim"), ["client_key", "client_id"]),
+        "product_dim": (read_table(spark, folder, "product_dim"), ["product_key", "product_id"]),
+        "order_facts": (read_table(spark, folder, "order_facts"), ["order_id"]),
+    })
+
+
+def quality_profile(spark, folder):
+    return quality.quality_profile(staged(spark, folder))
+
+
+def file_quality_scorecard(spark, folder):
+    return quality.file_quality_scorecard(read_staging(_session(spark), folder))
+
+
+def load_counts(spark, folder):
+    return quality.load_counts(staged(spark, folder))
+
+
+# ---- run log and manifest -----------------------------------------------------
+def load_health(spark, folder):
+    return operations.load_health(read_table(_session(spark), folder, "run_log"))
+
+
+def missing_batches(spark, folder):
+    return operations.missing_batches(read_table(_session(spark), folder, "run_log"))
+
+
+def unresolved_failures(spark, folder):
+    return operations.unresolved_failures(read_table(_session(spark), folder, "run_log"))
+
+
+def redelivered_files(spark, folder):
+    return operations.redelivered_files(read_table(_session(spark), folder, "export_files"))
+
+
+def late_arrivals(spark, folder):
+    return operations.late_arrivals(read_table(_session(spark), folder, "export_files"))
+
+
+def manifest_reconciliation(spark, folder):
+    _session(spark)
+    return operations.manifest_reconciliation(read_table(spark, folder, "export_files"),
+                                              read_staging(spark, folder),
+                                              read_table(spark, folder, "export_lines"))
+
+
+# ---- order history -------------------------------------------------------------
+def order_status_history(spark, folder):
+    return history.order_status_history(staged(spark, folder))
+
+
+def status_regressions(spark, folder):
+    return history.status_regressions(history.order_status_history(staged(spark, folder)))
+
+
+def price_change_audit(spark, folder):
+    return history.price_change_audit(history.order_status_history(staged(spark, folder)))
+
+
+def late_updates(spark, folder):
+    return history.late_updates(staged(spark, folder))
+
+
+# ---- approximate, sampling, identity, outliers -----------------------------------
+def approx_distinct_clients_by_region(spark, folder):
+    return approx.approx_distinct_clients_by_region(view(spark, folder))
+
+
+def approx_lead_time_quantiles(spark, folder):
+    return approx.approx_lead_time_quantiles(view(spark, folder))
+
+
+def approx_top_clients(spark, folder):
+    return approx.approx_top_clients(staged(spark, folder))
+
+
+def approx_distinct_orders_by_month(spark, folder):
+    return approx.approx_distinct_orders_by_month(staged(spark, folder))
+
+
+def sampled_audit_rows(spark, folder, k: int = 20, seed: int = 7):
+    return sampling.sampled_audit_rows(read_staging(_session(spark), folder), k, seed)
+
+
+def client_identity_resolution(spark, folder):
+    new_work_dir(spark, "identity")
+    return identity.client_identity_resolution(read_table(spark, folder, "client_dim"),
+                                               staged(spark, folder))
+
+
+def client_name_variants(spark, folder):
+    return identity.client_name_variants(read_table(_session(spark), folder, "client_dim"),
+                                         staged(spark, folder))
+
+
+def client_name_scd1(spark, folder):
+    new_work_dir(spark, "scd1")
+    return _scd1(read_table(spark, folder, "client_dim"), staged(spark, folder))
+
+
+def quantity_outliers(spark, folder):
+    return outliers.quantity_outliers(view(spark, folder))
+
+
+def price_outliers(spark, folder):
+    return outliers.price_outliers(view(spark, folder))
+
+
+# ---- models ------------------------------------------------------------------
+def delivery_delay_model(spark, folder):
+    return models.delivery_delay_model(view(spark, folder))
+
+
+def operational_field_imputation(spark, folder):
+    """Fill shipping method and platform where the JSON is corrupted or missing.
+
+    Known rows: stored facts with both fields.  Rows to fill: stored facts
+    lacking them and staged rows whose JSON is missing or unrepairable.
+    """
+    v = view(spark, folder)
+    known = v.where(F.col("shipping_method").isNotNull() & F.col("device_platform").isNotNull())
+    stored_missing = v.where(F.col("shipping_method").isNull() | F.col("device_platform").isNull()).select(
+        F.lit("order_facts").alias("source"), "order_id", F.lit(None).cast("string").alias("export_file"),
+        F.lit(None).cast("int").alias("line_no"), "region", "sales_rep", "client_id", "product_id",
+        "quantity", "shipping_method", "device_platform")
+    from orderstar.functions.json_repair import json_state_sql
+    rows = cleaning.clean_staged_rows(staged(spark, folder), json_as_text=False)
+    state = F.expr(json_state_sql("raw_json"))
+    raw = staged(spark, folder).select("export_file", "line_no", F.col("operational_data").alias("raw_json"))
+    staged_missing = (rows.join(raw, ["export_file", "line_no"])
+                      .where(state.isin("missing", "corrupted"))
+                      .select(F.lit("staging_orders").alias("source"), "order_id", "export_file", "line_no",
+                              "region", "sales_rep", "client_id", "product_id", "quantity",
+                              F.lit(None).cast("string").alias("shipping_method"),
+                              F.lit(None).cast("string").alias("device_platform")))
+    return models.impute_fields(known, stored_missing.unionByName(staged_missing))
+
+
+# ---- tables and SQL ---------------------------------------------------------------
+def fact_month_compaction(spark, folder):
+    store = seeded_store(spark, folder, "compaction")
+    compact_fact_months(store)
+    from orderstar.sources.tables import facts_as_text
+    facts = store.facts()
+    return facts_as_text(facts).withColumn("order_month", F.trunc("order_date", "MM"))
+
+
+def init_star_schema(spark, folder):
+    """Create the tables, reset them once, and report what the store holds."""
+    store = seeded_store(spark, folder, "init")
+    store.seed(read_table(spark, folder, "client_dim"), read_table(spark, folder, "product_dim"),
+               facts_as_variant(read_table(spark, folder, "order_facts")), label="reset")
+    manifest = store.manifest()
+    sizes = [("client_dim", store.clients(manifest).count()),
+             ("product_dim", store.products(manifest).count()),
+             ("order_facts", store.facts(manifest=manifest).count()),
+             ("run_log", store.log().count())]
+    return spark.createDataFrame(sizes, "table_name string, n_rows bigint")
+
+
+def sql_cleaning_functions(spark, folder):
+    """Clean staged dates and JSON through SQL functions registered in the session."""
+    _session(spark)
+    register_cleaning_functions(spark)
+    read_staging(spark, folder).createOrReplaceTempView("staging_orders")
+    return spark.sql(CLEAN_WITH_SQL_FUNCTIONS)
+
+
+CLEAN_WITH_SQL_FUNCTIONS = """
+SELECT export_file, line_no,
+       clean_date(order_date) AS order_date,
+       clean_date(delivery_date) AS delivery_date,
+       clean_quantity(quantity) AS quantity,
+       clean_price(unit_price) AS unit_price,
+       to_json(fix_json(operational_data)) AS operational_data
+FROM staging_orders
+"""

@@ -114,3 +114,26 @@ def resolve_keys(staged: DataFrame, clients: DataFrame, products: DataFrame) ->
     return (staged
             .join(clients.select("client_id", "client_key"), "client_id")
             .join(products.select("product_id", "product_key"), "product_id"))
+
+
+def client_name_scd1(dim: DataFrame, staged: DataFrame) -> DataFrame:
+    """Opt-in type-1 client dimension: each name becomes its latest real staged name.
+
+    The latest file (by date in its name, then name) that names the id wins,
+    with its smallest name; placeholders never replace a real name because
+    only non-null staged names take part.  Keys of stored clients stay; new
+    clients get keys above the maximum.
+    """
+    named = (staged.where(F.col("client_id").isNotNull() & F.col("client_name").isNotNull())
+             .groupBy("client_id", "export_file").agg(F.min("client_name").alias("_name"))
+             .groupBy("client_id")
+             .agg(F.max_by("_name", file_order_key("export_file")).alias("_latest")))
+    ids = (staged.where(F.col("client_id").isNotNull()).select("client_id").distinct()
+           .join(dim.select("client_id"), "client_id", "left_anti"))
+    fresh, _ = assign_keys(ids, "client_id", "client_key", max_key(dim, "client_key"))
+    members = (dim.select("client_key", "client_id", F.col("client_name").alias("_stored"))
+               .unionByName(fresh.select("client_key", "client_id",
+                                         F.lit(None).cast("string").alias("_stored"))))
+    return (members.join(named, "client_id", "left")
+            .select("client_key", "client_id",
+                    F.coalesce("_latest", "_stored", F.lit(CLIENT_PLACEHOLDER)).alias("client_name")))

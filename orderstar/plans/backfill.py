@@ -188,3 +188,52 @@ def version_changes(versions: DataFrame) -> DataFrame:
             F.first(F.struct(*IMMUTABLE_FACT_COLUMNS)).over(wf).alias("_first"),
             F.lag("seq").over(w).alias("_prev_seq")]
     return versions.select("*", *cols).where(F.col("export_file").isNotNull())
+
+
+def _json_equal(a: str, b: str):
+    """Stored and incoming JSON are both canonical text, so text equality is JSON equality."""
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def upsert_change_summary(result: Replay) -> DataFrame:
+    """Per successfully loaded file: orders inserted, changed and left unchanged."""
+    v = version_changes(result.versions)
+    new = F.col("_prev").isNull()
+    same = F.lit(True)
+    for c in MUTABLE_FACT_COLUMNS:
+        same = same & (_json_equal(c, f"_prev.{c}") if c == "operational_data"
+                       else F.col(c).eqNullSafe(F.col(f"_prev.{c}")))
+    per_file = v.groupBy("export_file").agg(
+        F.count_if(new).alias("inserted"),
+        F.count_if(~new & ~same).alias("changed"),
+        F.count_if(~new & same).alias("unchanged"))
+    loaded = result.file_log.where("status = 'SUCCESS'").select(F.col("batch_id").alias("export_file"))
+    return (loaded.join(per_file, "export_file", "left")
+            .select("export_file", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                     for c in ("inserted", "changed", "unchanged")]))
+
+
+CONFLICT_FIELDS = ["client_id", "product_id", "order_date", "region", "sales_rep"]
+
+
+def immutable_field_conflicts(result: Replay) -> DataFrame:
+    """Written batch rows of known orders whose never-updated fields disagree with the stored order."""
+    ids = (result.versions
+           .join(result.clients.select("client_key", "client_id"), "client_key", "left")
+           .join(result.products.select("product_key", "product_id"), "product_key", "left"))
+    w = Window.partitionBy("order_id").orderBy("seq")
+    wf = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.first(F.struct(*CONFLICT_FIELDS)).over(wf)
+    v = (ids.select("*", first.alias("_stored"), F.row_number().over(w).alias("_rn"))
+         .where(F.col("export_file").isNotNull() & (F.col("_rn") > 1)))
+
+    def text(c):
+        return F.date_format(c, "yyyy-MM-dd") if c.endswith("order_date") else F.col(c)
+
+    diffs = F.array(*[
+        F.when(~F.col(f).eqNullSafe(F.col(f"_stored.{f}")),
+               F.struct(F.lit(f).alias("field"), text(f"_stored.{f}").alias("stored_value"),
+                        text(f).alias("incoming_value")))
+        for f in CONFLICT_FIELDS])
+    return (v.select("order_id", "export_file", F.explode(F.array_compact(diffs)).alias("d"))
+            .select("order_id", "export_file", "d.field", "d.stored_value", "d.incoming_value"))
