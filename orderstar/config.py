@@ -53,3 +53,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_by_value(module) -> None:
+    """Pickle a module's functions by value, so Python workers need not import it.
+
+    Used by the few modules that define pandas UDFs or per-partition
+    functions; the rest of the library runs as JVM expressions only.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -19,22 +19,27 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june",
 
 _TIME_SUFFIX = "[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?$"
 
-# (shape, group of year, group of month, group of day, month given as a name)
-_YMD_DASH = ("^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3, None)
-_DMY_SLASH = ("^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1, None)
-_DMY_DASH = ("^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1, None)
-_MDY_SLASH = ("^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2, None)
-_MDY_DASH = ("^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 1, 2, None)
-_D_MON_Y = ("^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$", 3, 2, 1, "abbr")
-_YMD_SLASH = ("^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3, None)
-_YMD_COMPACT = ("^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3, None)
-_MON_D_Y = ("^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$", 3, 1, 2, "abbr")
-_MONTH_D_Y = ("^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", 3, 1, 2, "full")
-
-PATTERNS_DAY_FIRST = [_YMD_DASH, _DMY_SLASH, _DMY_DASH, _D_MON_Y, _YMD_SLASH,
-                      _YMD_COMPACT, _MON_D_Y, _MONTH_D_Y]
-PATTERNS_MONTH_FIRST = [_MDY_SLASH, _MDY_DASH, _YMD_DASH, _D_MON_Y, _YMD_SLASH,
-                        _YMD_COMPACT, _MON_D_Y, _MONTH_D_Y]
+# Numeric shapes rewritten to year-month-day, as (shape, replacement).
+_NUMERIC_DAY_FIRST = [
+    ("^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1"),   # d/M/yyyy
+    ("^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "$3-$2-$1"),   # d-M-yyyy
+    ("^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3"),   # yyyy/M/d
+    ("^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3"),         # yyyyMMdd
+]
+_NUMERIC_MONTH_FIRST = [
+    ("^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2"),   # M/d/yyyy
+    ("^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "$3-$1-$2"),   # M-d-yyyy
+    ("^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3"),
+    ("^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3"),
+]
+# Shapes with a month name, as (shape, year group, day group, names allowed).
+_NAMED = [
+    ("^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$", 3, 1, "abbr"),   # d-MMM-yyyy
+    ("^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$", 3, 2, "abbr"),  # MMM d, yyyy
+    ("^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", 3, 2, "full"),    # MMMM d, yyyy
+]
+# Anything that is not year-month-day with a non-zero four-digit year becomes "x".
+_NOT_YMD = "(?s)^(?!(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$).*$"
 
 
 def _month_map(names: list[str]) -> str:
@@ -48,28 +53,36 @@ def date_core_sql(x: str) -> str:
     return f"regexp_replace({trimmed}, '{_TIME_SUFFIX}', '')"
 
 
-def _assemble(t: str, shape: str, gy: int, gm: int, gd: int, month_kind: str | None) -> str:
-    year = f"regexp_extract({t}, '{shape}', {gy})"
-    day = f"regexp_extract({t}, '{shape}', {gd})"
-    if month_kind is None:
-        month = f"regexp_extract({t}, '{shape}', {gm})"
-    else:
-        names = MONTH_ABBREVIATIONS if month_kind == "abbr" else MONTH_NAMES
-        month = (f"CAST(try_element_at({_month_map(names)}, "
-                 f"lower(regexp_extract({t}, '{shape}', {gm}))) AS STRING)")
-    text = f"concat({year}, '-', lpad({month}, 2, '0'), '-', lpad({day}, 2, '0'))"
-    return f"CASE WHEN {year} <> '0000' THEN try_to_date({text}, 'yyyy-MM-dd') END"
-
-
 def clean_date_sql(x: str, date_order: str = "DMY") -> str:
     """DATE from mixed-format text; null when no pattern matches a real date."""
-    patterns = PATTERNS_DAY_FIRST if date_order.upper() == "DMY" else PATTERNS_MONTH_FIRST
-    t = date_core_sql(x)
-    branches = " ".join(
-        f"WHEN {t} RLIKE '{shape}' THEN {_assemble(t, shape, gy, gm, gd, kind)}"
-        for shape, gy, gm, gd, kind in patterns
-    )
-    return f"CASE {branches} END"
+    return date_of_core(date_core_sql(x), date_order)
+
+
+def _ymd_text(t: str, date_order: str) -> str:
+    """The core text rewritten as year-month-day when it has a known shape."""
+    numeric = _NUMERIC_DAY_FIRST if date_order.upper() == "DMY" else _NUMERIC_MONTH_FIRST
+    out = t
+    for shape, repl in numeric:  # the shapes are disjoint, so the order of rewrites is free
+        out = f"regexp_replace({out}, '{shape}', '{repl}')"
+    word = f"lower(regexp_extract({t}, '[A-Za-z]+', 0))"
+    branches = []
+    for shape, gy, gd, kind in _NAMED:
+        names = MONTH_ABBREVIATIONS if kind == "abbr" else MONTH_NAMES
+        month = f"try_element_at({_month_map(names)}, {word})"
+        branches.append(
+            f"WHEN {t} RLIKE '{shape}' THEN concat(regexp_extract({t}, '{shape}', {gy}), '-', "
+            f"{month}, '-', regexp_extract({t}, '{shape}', {gd}))")
+    return f"CASE {' '.join(branches)} ELSE {out} END"
+
+
+def date_of_core(t: str, date_order: str = "DMY") -> str:
+    """DATE from text already trimmed and stripped of a time (see ``date_core_sql``).
+
+    Every accepted shape is rewritten to ``yyyy-M-d`` and parsed strictly
+    once, which keeps the generated code small.
+    """
+    guarded = f"regexp_replace({_ymd_text(t, date_order)}, '{_NOT_YMD}', 'x')"
+    return f"try_to_date({guarded}, 'yyyy-M-d')"
 
 
 def is_iso_date_text_sql(x: str) -> str:

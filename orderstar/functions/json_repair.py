@@ -38,17 +38,20 @@ def repaired_text_sql(x: str) -> str:
     return f"replace(replace({unwrapped}, '\"\"', '\"'), '\\\\\"', '\"')"
 
 
-def json_state_sql(x: str) -> str:
-    """'missing', 'valid', 'repaired' or 'corrupted' for a token-nulled text."""
-    rep = repaired_text_sql(x)
+def json_state_sql(x: str, rep: str | None = None) -> str:
+    """'missing', 'valid', 'repaired' or 'corrupted' for a token-nulled text.
+
+    ``rep`` may name a column already holding ``repaired_text_sql(x)``.
+    """
+    rep = rep or repaired_text_sql(x)
     return (f"CASE WHEN {x} IS NULL THEN 'missing' "
             f"WHEN NOT startswith({x}, '\"') AND {is_valid_json_sql(x)} THEN 'valid' "
             f"WHEN {is_valid_json_sql(rep)} THEN 'repaired' ELSE 'corrupted' END")
 
 
-def repair_json_sql(x: str) -> str:
+def repair_json_sql(x: str, rep: str | None = None) -> str:
     """VARIANT: ``{}`` for missing input, the parsed value, or the error object."""
-    rep = repaired_text_sql(x)
+    rep = rep or repaired_text_sql(x)
     return (f"CASE WHEN {x} IS NULL THEN parse_json('{{}}') "
             f"WHEN NOT startswith({x}, '\"') AND {is_valid_json_sql(x)} THEN {strict_parse_sql(x)} "
             f"WHEN {is_valid_json_sql(rep)} THEN {strict_parse_sql(rep)} "
@@ -105,3 +108,33 @@ def leaf_sql(v: str, column: str) -> str:
     if column in ("is_bulk", "is_international"):
         return text_to_bool_sql(text)
     return text
+
+
+def json_parts_sql(x: str, rep: str) -> dict[str, str]:
+    """Parses a job computes once per row: the wrapped value and array check of
+    the raw text ``x`` and of its repair ``rep`` (a column name)."""
+    return {
+        "_jw": _wrapped(x),
+        "_ja": f"(try_parse_json(concat('[', {x}, ']')) IS NOT NULL)",
+        "_jwr": _wrapped(rep),
+        "_jar": f"(try_parse_json(concat('[', {rep}, ']')) IS NOT NULL)",
+    }
+
+
+def _raw_ok(x: str) -> str:
+    return f"(NOT startswith({x}, '\"') AND _ja AND _jw IS NOT NULL)"
+
+
+def repair_from_parts(x: str, rep: str) -> str:
+    """``repair_json_sql`` over the columns of ``json_parts_sql``."""
+    return (f"CASE WHEN {x} IS NULL THEN parse_json('{{}}') "
+            f"WHEN {_raw_ok(x)} THEN try_variant_get(_jw, '$.v') "
+            f"WHEN _jar AND _jwr IS NOT NULL THEN try_variant_get(_jwr, '$.v') "
+            f"ELSE to_variant_object(named_struct('raw_error', {x}, 'clean_attempt', {rep}, "
+            f"'corrupted', true)) END")
+
+
+def state_from_parts(x: str) -> str:
+    """``json_state_sql`` over the columns of ``json_parts_sql``."""
+    return (f"CASE WHEN {x} IS NULL THEN 'missing' WHEN {_raw_ok(x)} THEN 'valid' "
+            f"WHEN _jar AND _jwr IS NOT NULL THEN 'repaired' ELSE 'corrupted' END")

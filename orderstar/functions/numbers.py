@@ -4,6 +4,10 @@ Every character other than a digit or a dot is deleted first, so ``-5`` is 5,
 ``12,50`` is 1250 and ``7e0`` is 70.  What is left must be digits with at most
 one dot and at least one digit.  Rounding is half up, done by one cast to a
 decimal of the target scale (a cast to int would truncate).
+
+The ``*_of`` builders take the stripped text ``s`` (null when the input is
+null), so a job strips once and reuses the column; the ``*_sql`` builders
+take the raw text and are self-contained, for SQL functions.
 """
 
 from __future__ import annotations
@@ -18,49 +22,69 @@ def stripped_sql(x: str) -> str:
     return f"regexp_replace({x}, '[^0-9.]', '')"
 
 
-def is_empty_sql(x: str) -> str:
+def is_empty_of(s: str) -> str:
     """Null input, or nothing left after stripping: a valid missing value."""
-    return f"({x} IS NULL OR {stripped_sql(x)} = '')"
+    return f"coalesce({s} = '', true)"
 
 
-def is_number_sql(x: str) -> str:
-    return f"coalesce({stripped_sql(x)} RLIKE '{_NUMBER_SHAPE}', false)"
+def is_number_of(s: str) -> str:
+    return f"coalesce({s} RLIKE '{_NUMBER_SHAPE}', false)"
 
 
-def _qty_decimal(x: str) -> str:
-    return f"try_cast({stripped_sql(x)} AS DECIMAL(38,0))"
+def _qty(s: str) -> str:
+    return f"try_cast({s} AS DECIMAL(38,0))"
 
 
-def _price_decimal(x: str) -> str:
-    return f"try_cast({stripped_sql(x)} AS DECIMAL(38,2))"
+def _price(s: str) -> str:
+    return f"try_cast({s} AS DECIMAL(38,2))"
 
 
-def quantity_ok_sql(x: str) -> str:
-    return (f"({is_empty_sql(x)} OR ({is_number_sql(x)} AND "
-            f"coalesce({_qty_decimal(x)} <= {MAX_INT}, false)))")
+def quantity_ok_of(s: str) -> str:
+    return f"({is_empty_of(s)} OR ({is_number_of(s)} AND coalesce({_qty(s)} <= {MAX_INT}, false)))"
 
 
-def quantity_sql(x: str) -> str:
-    return (f"CASE WHEN {is_number_sql(x)} AND {_qty_decimal(x)} <= {MAX_INT} "
-            f"THEN CAST({_qty_decimal(x)} AS INT) END")
+def quantity_of(s: str) -> str:
+    return f"CASE WHEN {is_number_of(s)} AND {_qty(s)} <= {MAX_INT} THEN CAST({_qty(s)} AS INT) END"
 
 
-def price_overflow_sql(x: str) -> str:
+def price_overflow_of(s: str) -> str:
     """A well-formed price that does not fit DECIMAL(10,2) once rounded."""
-    return (f"({is_number_sql(x)} AND "
-            f"coalesce({_price_decimal(x)} >= {PRICE_LIMIT}, true))")
+    return f"({is_number_of(s)} AND coalesce({_price(s)} >= {PRICE_LIMIT}, true))"
 
 
-def price_syntax_bad_sql(x: str) -> str:
+def price_syntax_bad_of(s: str) -> str:
     """Something is left after stripping, but it is not a number."""
-    return f"(NOT {is_empty_sql(x)} AND NOT {is_number_sql(x)})"
+    return f"(NOT {is_empty_of(s)} AND NOT {is_number_of(s)})"
 
 
-def price_ok_sql(x: str) -> str:
-    return (f"({is_empty_sql(x)} OR ({is_number_sql(x)} AND "
-            f"coalesce({_price_decimal(x)} < {PRICE_LIMIT}, false)))")
+def price_ok_of(s: str) -> str:
+    return f"({is_empty_of(s)} OR ({is_number_of(s)} AND coalesce({_price(s)} < {PRICE_LIMIT}, false)))"
+
+
+def price_of(s: str) -> str:
+    return (f"CASE WHEN {is_number_of(s)} AND {_price(s)} < {PRICE_LIMIT} "
+            f"THEN CAST({_price(s)} AS DECIMAL(10,2)) END")
+
+
+def quantity_sql(x: str) -> str:
+    return quantity_of(stripped_sql(x))
+
+
+def quantity_ok_sql(x: str) -> str:
+    return quantity_ok_of(stripped_sql(x))
 
 
 def price_sql(x: str) -> str:
-    return (f"CASE WHEN {is_number_sql(x)} AND {_price_decimal(x)} < {PRICE_LIMIT} "
-            f"THEN CAST({_price_decimal(x)} AS DECIMAL(10,2)) END")
+    return price_of(stripped_sql(x))
+
+
+def price_ok_sql(x: str) -> str:
+    return price_ok_of(stripped_sql(x))
+
+
+def price_overflow_sql(x: str) -> str:
+    return price_overflow_of(stripped_sql(x))
+
+
+def price_syntax_bad_sql(x: str) -> str:
+    return price_syntax_bad_of(stripped_sql(x))

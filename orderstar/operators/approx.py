@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderstar.config import ship_by_value
 from orderstar.operators.analytics import lead_days
 from orderstar.operators.files import file_day
 
@@ -98,3 +101,6 @@ def approx_top_clients(staged: DataFrame, share: float = 0.02, slack: float = 0.
             .join(F.broadcast(total), "_k")
             .where(F.col("est_rows") >= F.col("_n") * (share - slack / 2))
             .select("client_id", F.col("est_rows").cast("bigint").alias("est_rows")))
+
+
+ship_by_value(sys.modules[__name__])

@@ -26,22 +26,51 @@ def null_tokens(df: DataFrame, columns: list[str] | None = None,
     ])
 
 
-def number_columns(q: str = "quantity", p: str = "unit_price") -> list:
-    """Typed quantity and price plus the validity flags the constraint check uses."""
-    return [
-        F.expr(numbers.quantity_sql(ident(q))).alias("quantity"),
-        F.expr(numbers.quantity_ok_sql(ident(q))).alias("quantity_ok"),
-        F.expr(numbers.price_sql(ident(p))).alias("unit_price"),
-        F.expr(numbers.price_ok_sql(ident(p))).alias("price_ok"),
-        F.expr(numbers.price_syntax_bad_sql(ident(p))).alias("price_syntax_bad"),
-        F.expr(numbers.price_overflow_sql(ident(p))).alias("price_overflow"),
-    ]
+PART_COLUMNS = ["_qs", "_ps", "_odc", "_ddc", "_jrep", "_jw", "_ja", "_jwr", "_jar"]
+
+
+def with_parts(staged: DataFrame) -> DataFrame:
+    """Staged rows plus the intermediate texts every cleaner starts from.
+
+    Computing them once in their own projection keeps each generated
+    function small enough for whole-stage code generation and lets the
+    stripped numbers, date cores and repaired JSON be shared by all checks.
+    """
+    first = staged.select(
+        "*",
+        F.expr(numbers.stripped_sql(ident("quantity"))).alias("_qs"),
+        F.expr(numbers.stripped_sql(ident("unit_price"))).alias("_ps"),
+        F.expr(dates.date_core_sql(ident("order_date"))).alias("_odc"),
+        F.expr(dates.date_core_sql(ident("delivery_date"))).alias("_ddc"),
+        F.expr(json_repair.repaired_text_sql(ident("operational_data"))).alias("_jrep"),
+    )
+    parts = json_repair.json_parts_sql(ident("operational_data"), "_jrep")
+    return first.select("*", *[F.expr(v).alias(k) for k, v in parts.items()])
+
+
+def number_columns() -> dict:
+    """Typed quantity and price plus the validity flags, over ``with_parts`` columns."""
+    return {
+        "quantity": F.expr(numbers.quantity_of("_qs")),
+        "quantity_ok": F.expr(numbers.quantity_ok_of("_qs")),
+        "unit_price": F.expr(numbers.price_of("_ps")),
+        "price_ok": F.expr(numbers.price_ok_of("_ps")),
+        "price_syntax_bad": F.expr(numbers.price_syntax_bad_of("_ps")),
+        "price_overflow": F.expr(numbers.price_overflow_of("_ps")),
+    }
 
 
 def clean_numbers(staged: DataFrame) -> DataFrame:
     """Quantity and unit price parsed the loader's way, with validity flags."""
-    nums = number_columns()
-    return staged.select("export_file", "line_no", nums[0], nums[1], nums[2], nums[3])
+    n = number_columns()
+    return with_parts(staged).select(
+        "export_file", "line_no", n["quantity"].alias("quantity"), n["quantity_ok"].alias("quantity_ok"),
+        n["unit_price"].alias("unit_price"), n["price_ok"].alias("price_ok"))
+
+
+def date_columns(date_order: str = "DMY") -> dict:
+    return {"order_date": F.expr(dates.date_of_core("_odc", date_order)),
+            "delivery_date": F.expr(dates.date_of_core("_ddc", date_order))}
 
 
 def clean_date_column(c: str, date_order: str = "DMY"):
@@ -50,24 +79,28 @@ def clean_date_column(c: str, date_order: str = "DMY"):
 
 def clean_dates(staged: DataFrame, date_order: str = "DMY") -> DataFrame:
     """Order and delivery dates parsed day-first; null for anything not a real date."""
-    return staged.select(
-        "export_file", "line_no",
-        clean_date_column("order_date", date_order).alias("order_date"),
-        clean_date_column("delivery_date", date_order).alias("delivery_date"),
-    )
+    d = date_columns(date_order)
+    return with_parts(staged).select("export_file", "line_no", d["order_date"].alias("order_date"),
+                                     d["delivery_date"].alias("delivery_date"))
+
+
+def json_column():
+    """VARIANT over ``with_parts`` columns: ``{}``, the parsed value, or the corrupted-input object."""
+    return F.expr(json_repair.repair_from_parts(ident("operational_data"), "_jrep"))
+
+
+def json_state_column():
+    return F.expr(json_repair.state_from_parts(ident("operational_data")))
 
 
 def repaired_json_column(c: str = "operational_data"):
-    """VARIANT column: ``{}``, the parsed value, or the corrupted-input object."""
     return F.expr(json_repair.repair_json_sql(ident(c)))
 
 
 def repair_operational_json(staged: DataFrame) -> DataFrame:
     """Operational JSON as repaired text, one row per staged row."""
-    return staged.select(
-        "export_file", "line_no",
-        F.to_json(repaired_json_column()).alias("operational_data"),
-    )
+    return with_parts(staged).select("export_file", "line_no",
+                                     F.to_json(json_column()).alias("operational_data"))
 
 
 def clean_staged_rows(staged: DataFrame, date_order: str = "DMY",
@@ -78,32 +111,21 @@ def clean_staged_rows(staged: DataFrame, date_order: str = "DMY",
     lower-cased.  With ``keep_flags`` the individual number checks are kept
     for the constraint check.
     """
-    nums = number_columns()
-    op = repaired_json_column()
+    n = number_columns()
+    d = date_columns(date_order)
+    op = json_column()
     cols = [
         "export_file", "line_no", "order_id", "client_id", "client_name",
         "product_id", "product_name",
-        nums[0], nums[2],
-        (F.col("quantity_ok_") & F.col("price_ok_")).alias("numbers_ok"),
-        clean_date_column("order_date", date_order).alias("order_date"),
-        clean_date_column("delivery_date", date_order).alias("delivery_date"),
+        n["quantity"].alias("quantity"), n["unit_price"].alias("unit_price"),
+        (n["quantity_ok"] & n["price_ok"]).alias("numbers_ok"),
+        d["order_date"].alias("order_date"), d["delivery_date"].alias("delivery_date"),
         F.lower("status").alias("status"), "region", "sales_rep",
         (F.to_json(op) if json_as_text else op).alias("operational_data"),
     ]
     if keep_flags:
-        cols += ["quantity_ok_", "price_ok_", "price_syntax_bad_", "price_overflow_"]
-    flagged = staged.select(
-        "*",
-        nums[1].alias("quantity_ok_"), nums[3].alias("price_ok_"),
-        nums[4].alias("price_syntax_bad_"), nums[5].alias("price_overflow_"),
-    )
-    out = flagged.select(*cols)
-    if keep_flags:
-        out = (out.withColumnRenamed("quantity_ok_", "quantity_ok")
-                  .withColumnRenamed("price_ok_", "price_ok")
-                  .withColumnRenamed("price_syntax_bad_", "price_syntax_bad")
-                  .withColumnRenamed("price_overflow_", "price_overflow"))
-    return out
+        cols += [n[k].alias(k) for k in ("quantity_ok", "price_ok", "price_syntax_bad", "price_overflow")]
+    return with_parts(staged).select(*cols)
 
 
 def flatten_operational_json(facts: DataFrame, column: str = "operational_data",

@@ -30,9 +30,9 @@ def rule_columns(staged: DataFrame) -> DataFrame:
         keyed.desc(), *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
         F.col("line_no").asc_nulls_last())
     kept = keyed & (F.row_number().over(w) == 1)
-    q_ok = F.expr(numbers.quantity_ok_sql(ident("quantity")))
-    p_bad = F.expr(numbers.price_syntax_bad_sql(ident("unit_price")))
-    p_ovf = F.expr(numbers.price_overflow_sql(ident("unit_price")))
+    q_ok = F.expr(numbers.quantity_ok_of("_qs"))
+    p_bad = F.expr(numbers.price_syntax_bad_of("_ps"))
+    p_ovf = F.expr(numbers.price_overflow_of("_ps"))
     fact_long = (_too_long("order_id", MAX_ID_LEN) | _too_long(F.lower("status"), MAX_STATUS_LEN)
                  | _too_long("region", MAX_REGION_LEN) | _too_long("sales_rep", MAX_REP_LEN))
     dim_long = ((F.col("client_id").isNotNull()
@@ -45,7 +45,9 @@ def rule_columns(staged: DataFrame) -> DataFrame:
         F.when(kept & p_ovf, F.lit("price_overflow")),
         F.when((kept & fact_long) | dim_long, F.lit("too_long")),
     )))
-    return staged.withColumn("_kept", kept).withColumn("rules", rules)
+    parts = staged.select("*", F.expr(numbers.stripped_sql(ident("quantity"))).alias("_qs"),
+                          F.expr(numbers.stripped_sql(ident("unit_price"))).alias("_ps"))
+    return parts.select(*staged.columns, kept.alias("_kept"), rules.alias("rules"))
 
 
 def constraint_violations(staged: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.config import ship_by_value
 from orderstar.schemas import CLIENT_PLACEHOLDER
 
 
@@ -92,3 +95,6 @@ def client_identity_resolution(dim: DataFrame, staged: DataFrame) -> DataFrame:
     return (comp.join(sizes, "component")
             .select(F.col("node").alias("client_id"), F.col("component").alias("cluster_id"),
                     "cluster_size"))
+
+
+ship_by_value(sys.modules[__name__])

@@ -94,10 +94,10 @@ class StarStore:
             "run_id", F.col("rows_rejected").cast("bigint"))
         out.write.mode("append").parquet(self.log_path)
 
-    def is_loaded(self, batch_id: str) -> bool:
-        """A batch already logged as SUCCESS is not applied again."""
+    def is_loaded(self, batch_id: str, statuses: tuple[str, ...] = ("SUCCESS",)) -> bool:
+        """Whether the log holds an outcome in ``statuses`` for ``batch_id``."""
         done = self.log().where((F.col("batch_id") == batch_id)
-                                & (F.upper("status") == "SUCCESS"))
+                                & F.upper("status").isin(*statuses))
         return bool(done.take(1))
 
     # ---- runs and manifests ---------------------------------------------
