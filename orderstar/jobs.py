@@ -76,6 +76,10 @@ def flatten_operational_json(spark, folder):
     return facts.select("order_id", *cleaning.flatten_operational_json(facts))
 
 
+def json_salvage(spark, folder):
+    return cleaning.json_salvage(staged(spark, folder))
+
+
 def dedup_orders(spark, folder):
     return dedup.dedup_orders(staged(spark, folder))
 

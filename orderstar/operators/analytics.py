@@ -183,3 +183,128 @@ def rep_region_matrix(view: DataFrame) -> DataFrame:
     other = F.sum(F.when(~named | F.col("region").isNull(), F.col("total_revenue")))
     return view.groupBy("sales_rep").agg(
         *cells, other.cast(REVENUE).alias("other_regions"), _revenue_sum().alias("total"))
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables, used as test oracles ----
+
+ORDERS_ANALYTICS_SQL = """
+WITH j AS (
+  SELECT f.order_id, c.client_id, c.client_name, p.product_id, p.product_name,
+         f.quantity, f.unit_price, f.order_date, f.delivery_date, f.status, f.region, f.sales_rep,
+         json_extract_string(f.operational_data, '$.shipping.method') AS m,
+         json_extract_string(f.operational_data, '$.shipping.priority') AS pr,
+         json_extract_string(f.operational_data, '$.shipping.instructions') AS ins,
+         json_extract_string(f.operational_data, '$.device.platform') AS pf,
+         json_extract_string(f.operational_data, '$.flags.is_bulk') AS bulk,
+         json_extract_string(f.operational_data, '$.flags.is_international') AS intl
+  FROM order_facts f
+  JOIN client_dim c ON f.client_key = c.client_key
+  JOIN product_dim p ON f.product_key = p.product_key
+)
+SELECT order_id, client_id, client_name, product_id, product_name, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(21,2)) AS total_revenue,
+       order_date, delivery_date, status, region, sales_rep,
+       m AS shipping_method,
+       CASE WHEN regexp_matches(trim(pr), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(pr) AS INTEGER) END
+         AS shipping_priority,
+       ins AS shipping_instructions,
+       pf AS device_platform,
+       CASE WHEN lower(trim(bulk)) IN ('true','t','tr','tru','yes','ye','y','on','1') THEN true
+            WHEN lower(trim(bulk)) IN ('false','f','fa','fal','fals','no','n','off','of','0') THEN false
+       END AS is_bulk,
+       CASE WHEN lower(trim(intl)) IN ('true','t','tr','tru','yes','ye','y','on','1') THEN true
+            WHEN lower(trim(intl)) IN ('false','f','fa','fal','fals','no','n','off','of','0') THEN false
+       END AS is_international
+FROM j
+"""
+
+
+def _over_view(body: str) -> str:
+    return f"WITH v AS ({ORDERS_ANALYTICS_SQL})\n{body}"
+
+
+TOP_PRODUCTS_SQL = _over_view("""
+SELECT product_name, CAST(sum(total_revenue) AS DECIMAL(31,2)) AS revenue
+FROM v GROUP BY product_name
+ORDER BY revenue DESC NULLS FIRST, product_name ASC LIMIT 5""")
+
+REVENUE_BY_REGION_SQL = _over_view("""
+SELECT region, CAST(round(sum(total_revenue), 2) AS DECIMAL(31,2)) AS revenue FROM v GROUP BY region""")
+
+REVENUE_BY_SALES_REP_SQL = _over_view("""
+SELECT sales_rep, CAST(round(sum(total_revenue), 2) AS DECIMAL(31,2)) AS revenue FROM v GROUP BY sales_rep""")
+
+ORDERS_BY_PLATFORM_SQL = _over_view("""
+SELECT device_platform, count(*) AS nb_commandes FROM v GROUP BY device_platform""")
+
+ORDERS_BY_SHIPPING_METHOD_SQL = _over_view("""
+SELECT shipping_method, count(*) AS nb_commandes FROM v GROUP BY shipping_method""")
+
+INTERNATIONAL_SHARE_SQL = _over_view("""
+SELECT is_international, count(*) AS nb,
+       CAST(round(CAST(count(*) AS DECIMAL(38,10)) * 100 / sum(count(*)) OVER (), 2) AS DECIMAL(38,2))
+         AS pourcentage
+FROM v GROUP BY is_international""")
+
+REVENUE_BY_CLIENT_SQL = _over_view("""
+SELECT client_id, client_name, count(*) AS nb_commandes,
+       CAST(sum(total_revenue) AS DECIMAL(31,2)) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM v GROUP BY client_id, client_name""")
+
+REVENUE_BY_PRODUCT_SQL = _over_view("""
+SELECT product_id, product_name, count(*) AS nb_commandes,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(total_revenue) AS DECIMAL(31,2)) AS revenue
+FROM v GROUP BY product_id, product_name""")
+
+MONTHLY_REVENUE_BY_REGION_SQL = _over_view("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, region,
+       count(*) AS nb_commandes, CAST(sum(total_revenue) AS DECIMAL(31,2)) AS revenue
+FROM v GROUP BY ALL""")
+
+REVENUE_ROLLUP_REGION_REP_SQL = _over_view("""
+SELECT CASE grouping(region, sales_rep) WHEN 0 THEN 'detail' WHEN 1 THEN 'region' ELSE 'total' END AS level,
+       region, sales_rep, count(*) AS nb_commandes, CAST(sum(total_revenue) AS DECIMAL(31,2)) AS revenue
+FROM v GROUP BY ROLLUP (region, sales_rep)""")
+
+DELIVERY_LEAD_TIME_SQL = _over_view("""
+SELECT region, shipping_method,
+       count(*) FILTER (WHERE lead >= 0) AS n_orders,
+       count(*) FILTER (WHERE lead < 0) AS n_negative,
+       avg(lead) FILTER (WHERE lead >= 0) AS avg_days,
+       CAST(quantile_disc(lead, 0.5) FILTER (WHERE lead >= 0) AS INTEGER) AS median_days,
+       CAST(max(lead) FILTER (WHERE lead >= 0) AS INTEGER) AS max_days
+FROM (SELECT *, delivery_date - order_date AS lead FROM v
+      WHERE order_date IS NOT NULL AND delivery_date IS NOT NULL)
+GROUP BY region, shipping_method""")
+
+CLIENT_ACTIVITY_SQL = _over_view("""
+SELECT client_id, client_name, count(*) AS nb_commandes, min(order_date) AS first_order,
+       max(order_date) AS last_order, count(DISTINCT date_trunc('month', order_date)) AS active_months,
+       CAST(sum(total_revenue) AS DECIMAL(31,2)) AS revenue
+FROM v GROUP BY client_id, client_name""")
+
+MONTHLY_ACTIVE_CLIENTS_SQL = _over_view("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       count(DISTINCT client_id) AS active_clients, count(*) AS nb_commandes
+FROM v WHERE order_date IS NOT NULL GROUP BY 1""")
+
+INTERNATIONAL_SHARE_BY_REGION_SQL = _over_view("""
+SELECT region, count(*) AS nb, count(*) FILTER (WHERE is_international) AS nb_international,
+       count(*) FILTER (WHERE is_international IS NULL) AS nb_unknown,
+       CAST(round(CAST(count(*) FILTER (WHERE is_international) AS DECIMAL(38,10)) * 100 / count(*), 2)
+            AS DECIMAL(38,2)) AS pourcentage
+FROM v GROUP BY region""")
+
+REP_REGION_MATRIX_SQL = _over_view("""
+SELECT sales_rep,
+  CAST(sum(total_revenue) FILTER (WHERE region = 'West') AS DECIMAL(31,2)) AS west,
+  CAST(sum(total_revenue) FILTER (WHERE region = 'Central') AS DECIMAL(31,2)) AS central,
+  CAST(sum(total_revenue) FILTER (WHERE region = 'South') AS DECIMAL(31,2)) AS south,
+  CAST(sum(total_revenue) FILTER (WHERE region = 'East') AS DECIMAL(31,2)) AS east,
+  CAST(sum(total_revenue) FILTER (WHERE region = 'North') AS DECIMAL(31,2)) AS north,
+  CAST(sum(total_revenue) FILTER (WHERE region IS NULL OR region NOT IN ('West','Central','South','East','North'))
+       AS DECIMAL(31,2)) AS other_regions,
+  CAST(sum(total_revenue) AS DECIMAL(31,2)) AS total
+FROM v GROUP BY sales_rep""")

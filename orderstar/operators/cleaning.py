@@ -134,3 +134,40 @@ def flatten_operational_json(facts: DataFrame, column: str = "operational_data",
     v = json_repair.strict_parse_sql(ident(column)) if is_text else ident(column)
     names = [n for n, _ in json_repair.OPERATIONAL_LEAVES] if leaves is None else leaves
     return [F.expr(json_repair.leaf_sql(v, n)).alias(n) for n in names]
+
+
+# Fields recovered from unrepairable operational JSON, as (output column, JSON name, type).
+SALVAGED_FIELDS = [
+    ("method", "method", "string"), ("priority", "priority", "int"),
+    ("instructions", "instructions", "string"), ("fingerprint", "fingerprint", "string"),
+    ("platform", "platform", "string"), ("version", "version", "string"),
+    ("is_bulk", "is_bulk", "boolean"), ("is_international", "is_international", "boolean"),
+]
+
+
+def _salvage_pattern(name: str) -> str:
+    value = '("([^"\\\\]*)"|([+-]?[0-9]+)(?![0-9.eE])|true|false)'
+    return f'"{name}"\\s*:\\s*{value}'
+
+
+def json_salvage(staged: DataFrame) -> DataFrame:
+    """Complete fields recovered from operational JSON that cannot be repaired.
+
+    For each field, the first ``"name": value`` in the repaired text whose
+    value is complete (a closed string without escapes, an integer, true or
+    false) gives the field; truncated JSON is never completed.
+    """
+    parts = with_parts(staged)
+    broken = parts.where(json_state_column() == "corrupted")
+    cols = []
+    for out, name, kind in SALVAGED_FIELDS:
+        pat = _salvage_pattern(name)
+        whole = F.regexp_extract("_jrep", pat, 1)
+        text = F.when(whole == "", F.lit(None)).when(whole.startswith('"'), F.regexp_extract("_jrep", pat, 2)) \
+            .otherwise(whole)
+        if kind == "int":
+            text = text.try_cast("int")
+        elif kind == "boolean":
+            text = F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+        cols.append(text.alias(out))
+    return broken.select("export_file", "line_no", *cols)

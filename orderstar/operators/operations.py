@@ -92,3 +92,49 @@ def manifest_reconciliation(manifest: DataFrame, staged_raw: DataFrame, lines: D
     return j.select("export_file", n_del.alias("n_deliveries"),
                     F.col("declared_rows").cast("int").alias("declared_rows"),
                     actual.cast("bigint").alias("actual_rows"), state.alias("state"))
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables, used as test oracles ----
+
+LOAD_HEALTH_SQL = """
+SELECT CAST(execution_date AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE upper(status) = 'SUCCESS') AS successes,
+       count(*) FILTER (WHERE upper(status) = 'FAILURE') AS failures,
+       CAST(sum(rows_processed) AS BIGINT) AS rows_processed,
+       count(DISTINCT batch_id) AS batches
+FROM run_log GROUP BY 1
+"""
+
+MISSING_BATCHES_SQL = """
+WITH ok AS (
+  SELECT DISTINCT regexp_extract(batch_id, '^([^/]+)/.*_([0-9]{8})[.]csv$', 1) AS desk,
+         TRY_STRPTIME(regexp_extract(batch_id, '^([^/]+)/.*_([0-9]{8})[.]csv$', 2), '%Y%m%d')::DATE AS day
+  FROM run_log WHERE upper(status) = 'SUCCESS'
+), good AS (SELECT * FROM ok WHERE desk <> '' AND day IS NOT NULL),
+spans AS (SELECT desk, min(day) AS lo, max(day) AS hi FROM good GROUP BY desk),
+days AS (SELECT desk, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_day FROM spans)
+SELECT desk, missing_day FROM days
+WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.desk = days.desk AND g.day = days.missing_day)
+"""
+
+UNRESOLVED_FAILURES_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY execution_date DESC, log_id DESC) AS rn,
+                  count(*) FILTER (WHERE upper(status) = 'FAILURE') OVER (PARTITION BY batch_id) AS n_failures
+           FROM run_log WHERE batch_id IS NOT NULL)
+SELECT batch_id, execution_date AS last_failure_at, error_message, n_failures
+FROM r WHERE rn = 1 AND upper(status) = 'FAILURE'
+"""
+
+REDELIVERED_FILES_SQL = """
+SELECT export_file, count(*) AS n_deliveries, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       CASE WHEN count(declared_rows) = 0 THEN NULL ELSE min(declared_rows) = max(declared_rows) END AS same_count
+FROM export_files GROUP BY export_file HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT export_file, arg_min(source_system, arrived_at) AS source_system,
+       arg_min(export_day, arrived_at) AS export_day, min(arrived_at) AS first_arrival,
+       CAST(CAST(min(arrived_at) AS DATE) - arg_min(export_day, arrived_at) AS INTEGER) AS days_late
+FROM export_files GROUP BY export_file
+HAVING CAST(min(arrived_at) AS DATE) > arg_min(export_day, arrived_at)
+"""
