@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderstar.config import ship_by_value
 from orderstar.schemas import CLIENT_PLACEHOLDER
@@ -21,7 +22,7 @@ def _normalize_text(s: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """NFKC, case-folded, trimmed, white-space runs (no-break space too) made one space.
 
