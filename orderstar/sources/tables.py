@@ -15,8 +15,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition a scan that yields fewer tasks than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a table written as one large
+    row group is read by a single task, and the per-row cleaning (regular
+    expressions, JSON parsing) would then run on one core.  A scan that is
+    already split finer than the parallelism is left untouched, so on large
+    tables this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "staging_orders").select(*STAGED_COLUMNS)
+    """Staged rows of ``<folder>/staging_orders.parquet``, spread over the cores."""
+    return spread(read_table(spark, folder, "staging_orders").select(*STAGED_COLUMNS),
+                  ["export_file", "line_no"])
 
 
 def facts_as_variant(facts: DataFrame) -> DataFrame:
