@@ -47,6 +47,12 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder (the shared work root)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, never reused folder under the work root for one job run."""
     path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -217,6 +217,19 @@ def fact_upsert(spark, folder, export_file: str | None = None):
     return facts_as_text(store.facts())
 
 
+def backfill_store(spark, folder, policy: str = "fail") -> StarStore:
+    """A new store holding the star schema after replaying every staged file."""
+    return _backfill(spark, folder, policy, "backfill")
+
+
+def revenue_by_region_of(store: StarStore) -> DataFrame:
+    """Revenue by region over the committed tables of a store."""
+    manifest = store.manifest()
+    return analytics.revenue_by_region(analytics.orders_analytics(
+        store.facts(manifest=manifest), store.clients(manifest), store.products(manifest),
+        json_is_text=False))
+
+
 def _backfill(spark, folder, policy: str, label: str) -> StarStore:
     _session(spark)
     store = StarStore(spark, new_work_dir(spark, label))
@@ -401,7 +414,6 @@ def sampled_audit_rows(spark, folder, k: int = 20, seed: int = 7):
 
 
 def client_identity_resolution(spark, folder):
-    new_work_dir(spark, "identity")
     return identity.client_identity_resolution(read_table(spark, folder, "client_dim"),
                                                staged(spark, folder))
 
@@ -412,7 +424,6 @@ def client_name_variants(spark, folder):
 
 
 def client_name_scd1(spark, folder):
-    new_work_dir(spark, "scd1")
     return _scd1(read_table(spark, folder, "client_dim"), staged(spark, folder))
 
 

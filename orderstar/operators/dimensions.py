@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.config import ensure_checkpoint_dir
 from orderstar.operators.files import file_order_key
 from orderstar.schemas import CLIENT_PLACEHOLDER, PRODUCT_PLACEHOLDER
 
@@ -40,6 +41,7 @@ def assign_keys(new_ids: DataFrame, id_col: str, key_col: str, base: int) -> tup
     ``base + global rank``, so they do not depend on where the bucket
     boundaries fall, and no step runs on a single partition.
     """
+    ensure_checkpoint_dir(new_ids.sparkSession)
     ids = new_ids.where(F.col(id_col).isNotNull())
     n = ids.count()
     if n == 0:

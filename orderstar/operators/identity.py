@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.config import ship_by_value
+from orderstar.config import ensure_checkpoint_dir, ship_by_value
 from orderstar.schemas import CLIENT_PLACEHOLDER
 
 
@@ -67,6 +67,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100,
     so the loop ends when a round changes none, with each component labelled
     by its smallest node.  Lineage is cut with reliable checkpoints.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
