@@ -293,7 +293,10 @@ def ingest_export(spark, folder):
     out = new_work_dir(spark, "ingest")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     rows.write.mode("overwrite").parquet(f"{out}/staging")
-    return spark.read.parquet(f"{out}/staging")
+    staged_rows = spark.read.parquet(f"{out}/staging")
+    (staged_rows.groupBy("export_file").agg(F.count("*").alias("staged_rows"))
+     .write.mode("overwrite").parquet(f"{out}/staged_counts"))
+    return staged_rows
 
 
 def parse_export_lines(spark, folder):
