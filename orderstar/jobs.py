@@ -25,9 +25,9 @@ from orderstar.plans.compaction import compact_fact_months
 from orderstar.sources import export_text
 from orderstar.functions.registry import register_cleaning_functions
 from orderstar.plans.daily import daily_load as _daily_load
-from orderstar.plans.daily import facts_with_ids, typed_batch
+from orderstar.plans.daily import facts_with_ids
 from orderstar.plans.store import StarStore
-from orderstar.schemas import ORDER_OUTPUT_COLUMNS, STAGED_COLUMNS
+from orderstar.schemas import ORDER_OUTPUT_COLUMNS
 from orderstar.sources.tables import facts_as_variant, read_staging, read_table
 
 

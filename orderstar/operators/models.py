@@ -41,7 +41,11 @@ def lead_time_training_rows(view: DataFrame) -> DataFrame:
 
 
 def fit_delivery_delay_model(train: DataFrame, max_iter: int = 30, seed: int = 11):
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5, seed=seed)
+    """Gradient-boosted trees with absolute loss: lead times are noisy and skewed,
+    so shallow trees predicting conditional medians beat squared-loss fits on
+    held-out absolute error."""
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=3,
+                       lossType="absolute", minInstancesPerNode=20, seed=seed)
     return Pipeline(stages=_features(LEAD_CATEGORICAL, LEAD_NUMERIC) + [gbt]).fit(train)
 
 

@@ -1,7 +1,5 @@
 """Surrogate keys, insert-only dimensions and the type-1 option."""
 
-from pyspark.sql import functions as F
-
 from orderstar.operators import dimensions as D
 from orderstar.schemas import CLIENT_DIM_SCHEMA
 from tests.helpers import staged_rows
@@ -55,4 +53,3 @@ def test_first_file_names(spark):
     row = D.first_file_names(staged, D.CLIENT).collect()[0]
     assert (row.first_file, row.first_name, row.n_files, row.n_rows) == \
         ("d/x_20230102.csv", "Client Inconnu", 2, 3)
-    assert F is not None
