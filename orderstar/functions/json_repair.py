@@ -100,13 +100,19 @@ def text_to_bool_sql(t: str) -> str:
 
 
 def leaf_sql(v: str, column: str) -> str:
-    """Typed leaf ``column`` of a VARIANT expression ``v``."""
+    """Typed leaf ``column`` of a VARIANT expression ``v``.
+
+    Numbers are typed from their JSON text: a variant drops trailing zeros
+    (``2.0`` reads back as ``2``), so only leaves stored as integers or
+    strings can give an integer or a flag.
+    """
     path = dict(OPERATIONAL_LEAVES)[column]
     text = leaf_text_sql(v, path)
+    kind = f"schema_of_variant(try_variant_get({v}, '{path}'))"
     if column == "shipping_priority":
-        return text_to_int_sql(text)
+        return f"CASE WHEN {kind} IN ('BIGINT', 'STRING') THEN {text_to_int_sql(text)} END"
     if column in ("is_bulk", "is_international"):
-        return text_to_bool_sql(text)
+        return f"CASE WHEN {kind} IN ('BIGINT', 'STRING', 'BOOLEAN') THEN {text_to_bool_sql(text)} END"
     return text
 
 

@@ -89,14 +89,20 @@ def constraint_violations(spark, folder):
 
 
 # ---- dimensions and keys -------------------------------------------------
+def _grown_dimension(spark, folder, table: str, spec: tuple) -> DataFrame:
+    """The dimension grown from all staged rows, written to a new folder (never over its source)."""
+    grown, _ = grow_dimension(read_table(spark, folder, table), staged(spark, folder), spec)
+    out = f"{new_work_dir(spark, table)}/{table}"
+    grown.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def client_dim_load(spark, folder):
-    grown, _ = grow_dimension(read_table(spark, folder, "client_dim"), staged(spark, folder), CLIENT)
-    return grown
+    return _grown_dimension(spark, folder, "client_dim", CLIENT)
 
 
 def product_dim_load(spark, folder):
-    grown, _ = grow_dimension(read_table(spark, folder, "product_dim"), staged(spark, folder), PRODUCT)
-    return grown
+    return _grown_dimension(spark, folder, "product_dim", PRODUCT)
 
 
 def assign_surrogate_keys(spark, folder):

@@ -46,7 +46,9 @@ def assign_keys(new_ids: DataFrame, id_col: str, key_col: str, base: int) -> tup
     n = ids.count()
     if n == 0:
         return ids.withColumn(key_col, F.lit(None).cast("bigint")).limit(0), 0
-    n_buckets = max(1, min(MAX_KEY_BUCKETS, math.ceil(n / KEY_BUCKET_ROWS)))
+    # bounded rows per bucket, and never fewer buckets than cores (or ids)
+    cores = new_ids.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1, min(MAX_KEY_BUCKETS, n, max(math.ceil(n / KEY_BUCKET_ROWS), cores)))
     ranged = (ids.repartitionByRange(n_buckets, id_col)
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))

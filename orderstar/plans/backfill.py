@@ -95,9 +95,13 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
             F.col("_n").cast("string"), F.lit(" row(s)")).alias("error_message"))
         n_rejected = None
     elif policy == "quarantine":
-        rejects = ruled.where("_bad").select(
-            "export_file", "line_no", F.array_join("rules", ",").alias("rule"),
-            *[c for c in STAGED_COLUMNS if c not in ("export_file", "line_no")])
+        # the raw row, as delivered, beside the rules it breaks
+        rejects = (staging.select(*STAGED_COLUMNS)
+                   .join(ruled.where("_bad").select("export_file", "line_no",
+                                                    F.array_join("rules", ",").alias("rule")),
+                         ["export_file", "line_no"])
+                   .select("export_file", "line_no", "rule",
+                           *[c for c in STAGED_COLUMNS if c not in ("export_file", "line_no")]))
         ok_rows = ruled.where(~F.col("_bad")).select(*STAGED_COLUMNS)
         kept = dedup_orders(ok_rows)
         failures = None

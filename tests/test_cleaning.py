@@ -109,12 +109,14 @@ def test_json_corrupted_envelope(spark):
 def test_flatten_leaves(spark):
     rows = [('{"shipping":{"method":"air","priority":" 7 ","instructions":null},'
              '"device":{"platform":["a"],"fingerprint":"x"},"flags":{"is_bulk":"Yes","is_international":0}}',),
-            ('{"shipping":"flat"}',), ("not json",), ('{"shipping":{"priority":2.5},"flags":{"is_bulk":"maybe"}}',)]
+            ('{"shipping":"flat"}',), ("not json",), ('{"shipping":{"priority":2.5},"flags":{"is_bulk":"maybe"}}',),
+            ('{"shipping":{"priority":2.0},"flags":{"is_bulk":1.0,"is_international":1}}',)]
     df = spark.createDataFrame(rows, "operational_data string")
     got = df.select(*cleaning.flatten_operational_json(df)).collect()
     assert tuple(got[0]) == ("air", 7, None, "x", '["a"]', None, True, False)
     assert all(v is None for v in got[1]) and all(v is None for v in got[2])
     assert got[3].shipping_priority is None and got[3].is_bulk is None
+    assert (got[4].shipping_priority, got[4].is_bulk, got[4].is_international) == (None, None, True)
 
 
 def test_null_tokens_are_exact(spark):

@@ -104,10 +104,16 @@ def test_three_days(spark, staged, tmp_path):
     share = {tuple(r) for r in analytics.international_share(view).collect()}
     assert share == {(None, 3, Decimal("60.00")), (False, 1, Decimal("20.00")), (True, 1, Decimal("20.00"))}
 
-    # reloading a loaded file changes nothing
+    # reloading the latest file changes nothing but the log
+    n_log = store.log().count()
     again = daily_load(store, staged.where(F.col("export_file") == names[1]), names[1])
-    assert again.status == "SKIPPED"
+    assert (again.status, again.rows_processed) == ("SUCCESS", 2)
     assert sorted(map(tuple, facts_with_ids(store).collect())) == before
+    assert store.clients().count() == 3 and store.log().count() == n_log + 1
+    # a stream replaying a logged file neither applies nor logs it again
+    skipped = daily_load(store, staged.where(F.col("export_file") == names[1]), names[1],
+                         skip_if=("SUCCESS", "FAILURE"))
+    assert skipped.status == "SKIPPED" and store.log().count() == n_log + 1
 
 
 def test_replay_equals_sequential_loads(spark, staged, tmp_path):
