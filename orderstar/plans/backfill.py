@@ -169,12 +169,20 @@ def write_replay(store: StarStore, result: Replay, label: str = "backfill") -> s
               .distinct().collect()]
     entries = [("client_dim", "", run.run_id), ("product_dim", "", run.run_id)]
     entries += [("order_facts", m, run.run_id) for m in months]
-    store.write_manifest(run, entries)
-    log = result.file_log.select(
-        F.row_number().over(Window.orderBy("seq")).alias("_seq"),
-        "status", "rows_processed", "error_message", "batch_id",
-        F.when(F.col("status") == "SUCCESS", F.lit(run.run_id)).alias("run_id"),
-        "rows_rejected")
+    manifest = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(p).alias("part"),
+                                  F.lit(r).alias("run_id")) for t, p, r in entries])
+    # one outcome row per file, in replay order; the last successful row commits the run
+    ordered = result.file_log.select(
+        "*", F.row_number().over(Window.orderBy("seq")).alias("_seq"),
+        F.max(F.when(F.col("status") == "SUCCESS", F.col("seq"))).over(Window.partitionBy()).alias("_last"))
+    log = ordered.select(
+        "_seq", "status", "rows_processed", "error_message", "batch_id",
+        F.when(F.col("status") == "SUCCESS", F.lit(run.run_id)).alias("run_id"), "rows_rejected",
+        F.when(F.col("seq") == F.col("_last"), manifest).alias("manifest"))
+    if not result.file_log.where(F.col("status") == "SUCCESS").take(1):
+        # no file loaded: commit the starting state the run carries forward
+        store.append_log([{"status": "SUCCESS", "run_id": run.run_id, "batch_id": None,
+                           "error_message": None, "manifest": entries}])
     store.append_log_frame(log)
     return run.run_id
 

@@ -32,7 +32,6 @@ def compact_fact_months(store: StarStore, months: list[str] | None = None) -> st
      .partitionBy("order_month").parquet(f"{run.path}/order_facts"))
     done = set(chosen)  # the manifest lists only months that hold rows
     entries = [(t, p, (run.run_id if t == "order_facts" and p in done else rid)) for t, p, rid in manifest]
-    store.write_manifest(run, entries)
     store.append_log([{"status": "SUCCESS", "run_id": run.run_id, "batch_id": None,
-                       "rows_processed": n_rows, "error_message": None}])
+                       "rows_processed": n_rows, "error_message": None, "manifest": entries}])
     return run.run_id

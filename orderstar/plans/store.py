@@ -6,13 +6,13 @@ Layout under one root folder::
     runs/<run_id>/client_dim/     a dimension version, written only when it grew
     runs/<run_id>/product_dim/
     runs/<run_id>/order_facts/order_month=YYYY-MM/   rewritten months only
-    runs/<run_id>/_manifest/      which run holds each table and fact month
     runs/<run_id>/staging/        the run's staged batch
     runs/<run_id>/rejects/        rows set aside under the quarantine policy
 
 A run writes only under its own new folder, so no path that is being read is
 ever overwritten.  Appending its ``SUCCESS`` row to the run log is the commit:
-readers follow the manifest of the latest committed run.  A run that fails
+that row carries the manifest (which run folder holds each table and fact
+month), and readers follow the manifest of the latest committed row.  A run that fails
 before that leaves every table as it was; its ``FAILURE`` row persists.
 This assumes one writer at a time, as a daily load has.
 """
@@ -32,11 +32,7 @@ from orderstar.schemas import (CLIENT_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEM
 
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("part", T.StringType()),
-    T.StructField("run_id", T.StringType()),
-])
+MANIFEST_TYPE = RUN_LOG_SCHEMA["manifest"].dataType
 
 
 def month_part(order_date: str = "order_date"):
@@ -77,9 +73,11 @@ class StarStore:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         records = []
         for i, r in enumerate(rows):
+            manifest = r.get("manifest")
             records.append((base + i, r.get("execution_date", now), r["status"],
                             r.get("rows_processed"), r.get("error_message"),
-                            r.get("batch_id"), r.get("run_id"), r.get("rows_rejected")))
+                            r.get("batch_id"), r.get("run_id"), r.get("rows_rejected"),
+                            [tuple(e) for e in manifest] if manifest is not None else None))
         (self.spark.createDataFrame(records, RUN_LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
 
@@ -91,7 +89,7 @@ class StarStore:
             (F.lit(base - 1) + F.col("_seq")).cast("bigint").alias("log_id"),
             F.lit(now).cast("timestamp_ntz").alias("execution_date"),
             "status", F.col("rows_processed").cast("bigint"), "error_message", "batch_id",
-            "run_id", F.col("rows_rejected").cast("bigint"))
+            "run_id", F.col("rows_rejected").cast("bigint"), F.col("manifest").cast(MANIFEST_TYPE))
         out.write.mode("append").parquet(self.log_path)
 
     def is_loaded(self, batch_id: str, statuses: tuple[str, ...] = ("SUCCESS",)) -> bool:
@@ -106,23 +104,13 @@ class StarStore:
         run_id = f"{label}-{stamp}-{uuid.uuid4().hex[:8]}"
         return Run(run_id, f"{self.root}/runs/{run_id}")
 
-    def committed_run(self) -> str | None:
-        rows = (self.log().where((F.col("status") == "SUCCESS") & F.col("run_id").isNotNull())
-                .orderBy(F.col("log_id").desc()).limit(1).select("run_id").collect())
-        return rows[0]["run_id"] if rows else None
-
-    def manifest(self, run_id: str | None = None) -> list[tuple[str, str, str]]:
+    def manifest(self) -> list[tuple[str, str, str]]:
         """(table_name, part, run_id) of the committed state; tiny metadata."""
-        run_id = run_id or self.committed_run()
-        if run_id is None:
+        rows = (self.log().where((F.col("status") == "SUCCESS") & F.col("manifest").isNotNull())
+                .orderBy(F.col("log_id").desc()).limit(1).select("manifest").collect())
+        if not rows:
             return []
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(
-            f"{self.root}/runs/{run_id}/_manifest").collect()
-        return [(r["table_name"], r["part"], r["run_id"]) for r in rows]
-
-    def write_manifest(self, run: Run, entries: list[tuple[str, str, str]]) -> None:
-        (self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(f"{run.path}/_manifest"))
+        return [(e["table_name"], e["part"], e["run_id"]) for e in rows[0]["manifest"]]
 
     # ---- readers --------------------------------------------------------
     def _table_path(self, table: str, manifest=None) -> str | None:
@@ -183,7 +171,6 @@ class StarStore:
             F.coalesce(month_part(), F.lit(NULL_PART)).alias("m")).distinct().collect()
         entries = [("client_dim", "", run.run_id), ("product_dim", "", run.run_id)]
         entries += [("order_facts", r["m"], run.run_id) for r in months]
-        self.write_manifest(run, entries)
-        self.append_log([{"status": "SUCCESS", "run_id": run.run_id,
-                          "error_message": None, "batch_id": None}])
+        self.append_log([{"status": "SUCCESS", "run_id": run.run_id, "error_message": None,
+                          "batch_id": None, "manifest": entries}])
         return run

@@ -82,6 +82,12 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("rows_rejected", T.LongType()),
+    # On the row that commits a run: which run folder holds each table and fact month.
+    T.StructField("manifest", T.ArrayType(T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("part", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+    ]))),
 ])
 
 # Columns of a loaded order as reported with business ids in place of keys.
