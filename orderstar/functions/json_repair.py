@@ -116,15 +116,20 @@ def leaf_sql(v: str, column: str) -> str:
     return text
 
 
-def json_parts_sql(x: str, rep: str) -> dict[str, str]:
-    """Parses a job computes once per row: the wrapped value and array check of
-    the raw text ``x`` and of its repair ``rep`` (a column name)."""
-    return {
-        "_jw": _wrapped(x),
-        "_ja": f"(try_parse_json(concat('[', {x}, ']')) IS NOT NULL)",
-        "_jwr": _wrapped(rep),
-        "_jar": f"(try_parse_json(concat('[', {rep}, ']')) IS NOT NULL)",
-    }
+def json_parts_sql(x: str, rep: str) -> list[dict[str, str]]:
+    """Parses a job computes once per row, as successive projections.
+
+    The wrapped value and array check of the raw text ``x``; the repaired
+    text ``rep`` (a column name) is parsed only when the raw text is not
+    valid, so most rows cost two parses, not four.
+    """
+    raw_ok = f"(NOT startswith({x}, '\"') AND _ja AND _jw IS NOT NULL)"
+    return [
+        {"_jw": _wrapped(x)},
+        {"_ja": f"(_jw IS NOT NULL AND try_parse_json(concat('[', {x}, ']')) IS NOT NULL)"},
+        {"_jwr": f"CASE WHEN {x} IS NOT NULL AND NOT {raw_ok} THEN {_wrapped(rep)} END"},
+        {"_jar": f"(_jwr IS NOT NULL AND try_parse_json(concat('[', {rep}, ']')) IS NOT NULL)"},
+    ]
 
 
 def _raw_ok(x: str) -> str:

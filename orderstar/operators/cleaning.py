@@ -44,8 +44,10 @@ def with_parts(staged: DataFrame) -> DataFrame:
         F.expr(dates.date_core_sql(ident("delivery_date"))).alias("_ddc"),
         F.expr(json_repair.repaired_text_sql(ident("operational_data"))).alias("_jrep"),
     )
-    parts = json_repair.json_parts_sql(ident("operational_data"), "_jrep")
-    return first.select("*", *[F.expr(v).alias(k) for k, v in parts.items()])
+    out = first
+    for step in json_repair.json_parts_sql(ident("operational_data"), "_jrep"):
+        out = out.select("*", *[F.expr(v).alias(k) for k, v in step.items()])
+    return out
 
 
 def number_columns() -> dict:

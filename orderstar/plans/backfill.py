@@ -161,7 +161,7 @@ def write_replay(store: StarStore, result: Replay, label: str = "backfill") -> s
     run = store.new_run(label)
     store.write_dim(run, "client_dim", result.clients)
     store.write_dim(run, "product_dim", result.products)
-    store.write_fact_months(run, facts_as_variant(result.facts))
+    store.write_fact_months(run, facts_as_variant(result.facts, canonical=True))
     if result.rejects is not None:
         result.rejects.write.mode("overwrite").parquet(f"{run.path}/rejects")
     facts = store.spark.read.schema(FACT_SCHEMA).parquet(f"{run.path}/order_facts")

@@ -36,9 +36,14 @@ def read_staging(spark: SparkSession, folder: str) -> DataFrame:
                   ["export_file", "line_no"])
 
 
-def facts_as_variant(facts: DataFrame) -> DataFrame:
-    """Facts whose operational JSON is stored as text, with the JSON parsed to VARIANT."""
-    op = F.expr(repair_json_sql(null_token_sql("operational_data")))
+def facts_as_variant(facts: DataFrame, canonical: bool = False) -> DataFrame:
+    """Facts whose operational JSON is stored as text, with the JSON parsed to VARIANT.
+
+    Text from outside goes through the full repair; ``canonical`` text (what
+    this library printed from a variant) is parsed directly.
+    """
+    op = (F.expr("parse_json(operational_data)") if canonical
+          else F.expr(repair_json_sql(null_token_sql("operational_data"))))
     return facts.select(*[op.alias(c) if c == "operational_data" else F.col(c) for c in FACT_COLUMNS])
 
 
