@@ -122,3 +122,40 @@ def test_json_matches_python(spark, staged_rows):
         src = rows[(r.export_file, r.line_no)]
         want = _canon(py_repair(src.operational_data))
         assert _canon(json.loads(r.operational_data)) == want, src.operational_data
+
+
+LEAVES = [("shipping", "method"), ("shipping", "priority"), ("shipping", "instructions"),
+          ("device", "fingerprint"), ("device", "platform"), ("device", "version"),
+          ("flags", "is_bulk"), ("flags", "is_international")]
+TRUE = {"true", "t", "tr", "tru", "yes", "ye", "y", "on", "1"}
+FALSE = {"false", "f", "fa", "fal", "fals", "no", "n", "off", "of", "0"}
+
+
+def py_leaves(text):
+    ok, v = py_json_value(text) if text is not None else (False, None)
+    out = []
+    for outer, inner in LEAVES:
+        leaf = None
+        if ok and isinstance(v, dict) and isinstance(v.get(outer), dict) and inner in v[outer]:
+            x = v[outer][inner]
+            if x is None:
+                leaf = None
+            elif isinstance(x, str):
+                leaf = x
+            else:
+                leaf = json.dumps(x, separators=(",", ":"))
+        out.append(leaf)
+    pr = out[1]
+    m = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", pr) if pr is not None else None
+    out[1] = int(m.group(1)) if m and -2**31 <= int(m.group(1)) < 2**31 else None
+    for i in (6, 7):
+        t = out[i].strip().lower() if out[i] is not None else None
+        out[i] = True if t in TRUE else False if t in FALSE else None
+    return tuple(out)
+
+
+def test_flatten_matches_python(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    facts = {r.order_id: r.operational_data for r in jobs.read_table(spark, folder, "order_facts").collect()}
+    for r in jobs.flatten_operational_json(spark, folder).collect():
+        assert tuple(r)[1:] == py_leaves(facts[r.order_id]), facts[r.order_id]

@@ -139,3 +139,22 @@ def test_quarantine_keeps_the_rest_of_the_file(spark, staged, tmp_path):
     assert "ORD-000007" not in ids and len(ids) == 5
     last = store.log().orderBy(F.col("log_id").desc()).first()
     assert (last.status, last.rows_processed, last.rows_rejected) == ("SUCCESS", 0, 2)
+
+
+def test_change_summary_and_conflicts(spark, staged, tmp_path):
+    from orderstar.plans.backfill import immutable_field_conflicts, upsert_change_summary
+    empty = empty_store(spark, tmp_path)
+    from orderstar.sources.tables import facts_as_text
+    result = replay(staged, empty.clients(), empty.products(), facts_as_text(empty.facts()))
+    names = sorted(FILES)
+    summary = {r.export_file: (r.inserted, r.changed, r.unchanged) for r in upsert_change_summary(result).collect()}
+    assert summary == {names[0]: (4, 0, 0), names[1]: (1, 1, 0)}
+    conflicts = {(r.order_id, r.export_file, r.field): (r.stored_value, r.incoming_value)
+                 for r in immutable_field_conflicts(result).collect()}
+    assert conflicts == {
+        ("ORD-000001", names[1], "client_id"): ("CLI-0001", "CLI-0003"),
+        ("ORD-000001", names[1], "product_id"): ("PRD-0001", "PRD-0002"),
+        ("ORD-000001", names[1], "order_date"): ("2023-07-01", "2023-08-01"),
+        ("ORD-000001", names[1], "region"): ("West", "East"),
+        ("ORD-000001", names[1], "sales_rep"): ("Rep A", "Rep B"),
+    }

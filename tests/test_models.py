@@ -1,4 +1,4 @@
-"""Learned fields judged on held-out rows against simple baselines."""
+"""Learned fields scored on held-out rows against simple baselines."""
 
 import os
 
