@@ -138,3 +138,27 @@ SELECT export_file, arg_min(source_system, arrived_at) AS source_system,
 FROM export_files GROUP BY export_file
 HAVING CAST(min(arrived_at) AS DATE) > arg_min(export_day, arrived_at)
 """
+
+MANIFEST_RECONCILIATION_SQL = """
+WITH announced AS (
+  SELECT export_file, count(*) AS n_deliveries, max(declared_rows) AS declared_rows
+  FROM export_files GROUP BY export_file),
+staged AS (SELECT export_file, count(*) AS n FROM staging_orders GROUP BY export_file),
+line_files AS (SELECT DISTINCT export_file FROM export_lines),
+line_counts AS (
+  SELECT export_file, count(*) AS n FROM export_lines
+  WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '' GROUP BY export_file),
+names AS (SELECT export_file FROM announced UNION SELECT export_file FROM staged
+          UNION SELECT export_file FROM line_files),
+j AS (
+  SELECT n.export_file, coalesce(a.n_deliveries, 0) AS n_deliveries, a.declared_rows,
+         coalesce(s.n, CASE WHEN lf.export_file IS NOT NULL THEN coalesce(lc.n, 0) END) AS actual_rows
+  FROM names n LEFT JOIN announced a USING (export_file) LEFT JOIN staged s USING (export_file)
+  LEFT JOIN line_files lf USING (export_file) LEFT JOIN line_counts lc USING (export_file))
+SELECT export_file, n_deliveries, CAST(declared_rows AS INTEGER) AS declared_rows,
+       CAST(actual_rows AS BIGINT) AS actual_rows,
+       CASE WHEN actual_rows IS NULL THEN 'missing_file' WHEN n_deliveries = 0 THEN 'not_announced'
+            WHEN declared_rows IS NULL THEN 'unknown_count' WHEN declared_rows = actual_rows THEN 'ok'
+            ELSE 'count_mismatch' END AS state
+FROM j
+"""
