@@ -12,24 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.config import apply_session_settings, new_work_dir
-from orderstar.operators import analytics, cleaning, dedup
+from orderstar.functions.registry import register_cleaning_functions
+from orderstar.operators import (analytics, approx, cleaning, dedup, history, identity, models,
+                                 operations, outliers, quality, sampling)
 from orderstar.operators.constraints import constraint_violations as _violations
 from orderstar.operators.dimensions import (CLIENT, PRODUCT, assign_keys, first_file_names,
                                             grow_dimension, max_key, new_members, resolve_keys)
-from orderstar.operators import approx, history, identity, models, operations, outliers, quality, sampling
 from orderstar.operators.dimensions import client_name_scd1 as _scd1
 from orderstar.operators.files import file_day
 from orderstar.plans import backfill as _bf
 from orderstar.plans.backfill import replay, write_replay
 from orderstar.plans.compaction import compact_fact_months
-from orderstar.sources import export_text
-from orderstar.functions.registry import register_cleaning_functions
 from orderstar.plans.daily import daily_load as _daily_load
 from orderstar.plans.daily import facts_with_ids
 from orderstar.plans.store import StarStore
 from orderstar.schemas import ORDER_OUTPUT_COLUMNS
-from orderstar.sources.tables import facts_as_variant, read_staging, read_table
-
+from orderstar.sources import export_text
+from orderstar.sources.tables import facts_as_text, facts_as_variant, read_staging, read_table
 
 def _session(spark: SparkSession) -> SparkSession:
     apply_session_settings(spark)
@@ -219,7 +218,6 @@ def fact_upsert(spark, folder, export_file: str | None = None):
     raw = read_staging(spark, folder)
     export_file = export_file or largest_file(raw)
     _daily_load(store, raw.where(F.col("export_file") == export_file), export_file, "fail")
-    from orderstar.sources.tables import facts_as_text
     return facts_as_text(store.facts())
 
 
@@ -461,14 +459,11 @@ def operational_field_imputation(spark, folder):
         F.lit("order_facts").alias("source"), "order_id", F.lit(None).cast("string").alias("export_file"),
         F.lit(None).cast("int").alias("line_no"), "region", "sales_rep", "client_id", "product_id",
         "quantity", "shipping_method", "device_platform")
-    from orderstar.functions.json_repair import json_state_sql
-    rows = cleaning.clean_staged_rows(staged(spark, folder), json_as_text=False)
-    state = F.expr(json_state_sql("raw_json"))
-    raw = staged(spark, folder).select("export_file", "line_no", F.col("operational_data").alias("raw_json"))
-    staged_missing = (rows.join(raw, ["export_file", "line_no"])
-                      .where(state.isin("missing", "corrupted"))
+    parts = cleaning.with_parts(staged(spark, folder))
+    staged_missing = (parts.where(cleaning.json_state_column().isin("missing", "corrupted"))
                       .select(F.lit("staging_orders").alias("source"), "order_id", "export_file", "line_no",
-                              "region", "sales_rep", "client_id", "product_id", "quantity",
+                              "region", "sales_rep", "client_id", "product_id",
+                              cleaning.number_columns()["quantity"].alias("quantity"),
                               F.lit(None).cast("string").alias("shipping_method"),
                               F.lit(None).cast("string").alias("device_platform")))
     return models.impute_fields(known, stored_missing.unionByName(staged_missing))
@@ -478,7 +473,6 @@ def operational_field_imputation(spark, folder):
 def fact_month_compaction(spark, folder):
     store = seeded_store(spark, folder, "compaction")
     compact_fact_months(store)
-    from orderstar.sources.tables import facts_as_text
     facts = store.facts()
     return facts_as_text(facts).withColumn("order_month", F.trunc("order_date", "MM"))
 

@@ -21,7 +21,3 @@ def file_order_key(export_file: str | Column = "export_file") -> Column:
     day = F.coalesce(F.date_format(file_day(c), "yyyyMMdd"), F.lit("00000000"))
     return F.concat(day, F.lit("|"), c)
 
-
-def desk_of(export_file: str | Column = "export_file") -> Column:
-    c = F.col(export_file) if isinstance(export_file, str) else export_file
-    return F.substring_index(c, "/", 1)

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import os
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
