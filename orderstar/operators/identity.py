@@ -58,24 +58,30 @@ def client_name_variants(dim: DataFrame, staged: DataFrame) -> DataFrame:
             .where(F.size("variants") >= 2))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """(node, component) for a bipartite node-key membership table ``edges(node, key)``.
 
     Label propagation to a fixed point: every key takes the smallest label of
-    its nodes, every node the smallest label of its keys.  Labels only shrink,
-    so the loop ends when a round changes none, with each component labelled
-    by its smallest node.  Lineage is cut with reliable checkpoints.
+    its nodes, every node the smallest label of its keys, and then the label
+    of its label (pointer jumping, which halves long chains each round).
+    Labels only shrink, so the loop ends, with each component labelled by its
+    smallest node; there is no round limit that could stop it early.
+    Lineage is cut with reliable checkpoints.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        key_min = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel")))
+    round_no = 0
+    while True:
+        round_no += 1
+        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.col("new") < F.col("label")).alias("_changed")))
+        stepped = (labels.join(proposed, "node", "left")
+                   .select("node", "label", F.least("label", F.coalesce("new", "label")).alias("next")))
+        jumps = stepped.select(F.col("node").alias("_via"), F.col("next").alias("_jump"))
+        updated = (stepped.join(jumps, stepped["next"] == jumps["_via"], "left")
+                   .select("node", F.least("next", F.coalesce("_jump", "next")).alias("next"), "label")
+                   .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed")))
         updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where("_changed").take(1)
         labels = updated.select("node", "label")

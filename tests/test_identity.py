@@ -65,3 +65,14 @@ def test_clusters_on_tables(spark, data_dir):
     got = {r.client_id: (r.cluster_id, r.cluster_size)
            for r in jobs.client_identity_resolution(spark, folder).collect()}
     assert got == brute_force(dim, staged)
+
+
+def test_long_chain_converges(spark):
+    # made-up names: id i and id i+1 share the name "link i"
+    dim = [(i, f"C{i:03d}", f"link {i}") for i in range(60)]
+    staged = [(f"C{i + 1:03d}", f"link {i}") for i in range(59)]
+    dim_df = spark.createDataFrame(dim, CLIENT_DIM_SCHEMA)
+    st = staged_rows(spark, [("f", i, "O", cid, n) + (None,) * 10 for i, (cid, n) in enumerate(staged)])
+    got = {r.client_id: (r.cluster_id, r.cluster_size)
+           for r in identity.client_identity_resolution(dim_df, st).collect()}
+    assert set(got.values()) == {("C000", 60)}
