@@ -82,7 +82,9 @@ def date_of_core(t: str, date_order: str = "DMY") -> str:
     once, which keeps the generated code small.
     """
     guarded = f"regexp_replace({_ymd_text(t, date_order)}, '{_NOT_YMD}', 'x')"
-    return f"try_to_date({guarded}, 'yyyy-M-d')"
+    # most exports write ISO dates: parse those directly, rewrite the rest
+    iso = f"{t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' AND NOT startswith({t}, '0000')"
+    return f"CASE WHEN {iso} THEN try_to_date({t}, 'yyyy-MM-dd') ELSE try_to_date({guarded}, 'yyyy-M-d') END"
 
 
 def is_iso_date_text_sql(x: str) -> str:

@@ -77,6 +77,7 @@ def test_price_overflow_is_not_a_syntax_error(spark):
     assert [tuple(r) for r in got] == [(True, False), (False, True), (False, False)]
 
 
+# Made-up operational JSON texts, several deliberately damaged, for the test.
 JSON_CASES = [
     (None, {}), ('{"a": 1}', {"a": 1}), ('{"a": ""}', {"a": ""}), ('{"a": "x\\"y"}', {"a": 'x"y'}),
     ('"{""a"": 1}"', {"a": 1}), ('{\\"a\\": 1}', {"a": 1}), ('"{\\"a\\": 1}"', {"a": 1}),

@@ -6,6 +6,7 @@ from tests.helpers import staged_rows
 
 
 def _row(file, line, cid, name):
+    """A made-up staged row for the test: only file, line, client id and name matter."""
     return (file, line, "ORD-1", cid, name) + (None,) * 10
 
 
