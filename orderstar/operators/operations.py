@@ -53,8 +53,8 @@ def redelivered_files(manifest: DataFrame) -> DataFrame:
     """Files announced two or more times, with arrival span and whether counts agree."""
     agg = manifest.groupBy("export_file").agg(
         F.count("*").alias("n_deliveries"),
-        F.min("arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"),
+        F.min("arrived_at").cast("timestamp").alias("first_arrival"),
+        F.max("arrived_at").cast("timestamp").alias("last_arrival"),
         F.min("declared_rows").alias("_lo"), F.max("declared_rows").alias("_hi"))
     same = F.when(F.col("_lo").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("_lo") == F.col("_hi"))
     return agg.where("n_deliveries >= 2").select(
@@ -67,7 +67,8 @@ def late_arrivals(manifest: DataFrame) -> DataFrame:
         F.min_by(F.struct("source_system", "export_day"), "arrived_at").alias("_f"),
         F.min("arrived_at").alias("first_arrival"))
     out = first.select("export_file", F.col("_f.source_system").alias("source_system"),
-                       F.col("_f.export_day").alias("export_day"), "first_arrival",
+                       F.col("_f.export_day").alias("export_day"),
+                       F.col("first_arrival").cast("timestamp").alias("first_arrival"),
                        F.datediff(F.to_date("first_arrival"), F.col("_f.export_day")).alias("days_late"))
     return out.where("days_late > 0")
 
