@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from orderstar.config import ensure_checkpoint_dir
 from orderstar.operators.files import file_order_key
 from orderstar.schemas import CLIENT_PLACEHOLDER, PRODUCT_PLACEHOLDER
 
-# Rows per key-numbering bucket; buckets are numbered independently in parallel.
-KEY_BUCKET_ROWS = 200_000
+# Upper bound on key-numbering buckets; buckets are numbered independently in parallel.
 MAX_KEY_BUCKETS = 10_000
 
 CLIENT = ("client_key", "client_id", "client_name", CLIENT_PLACEHOLDER)
@@ -30,41 +27,46 @@ def member_names(staged: DataFrame, id_col: str, name_col: str, placeholder: str
             .agg(F.coalesce(F.min(name_col), F.lit(placeholder)).alias(name_col)))
 
 
+def _bucket_count(spark) -> int:
+    """Key-numbering buckets: the session's shuffle parallelism, sized for its data."""
+    try:
+        return max(1, min(MAX_KEY_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def assign_keys(new_ids: DataFrame, id_col: str, key_col: str, base: int) -> tuple[DataFrame, int]:
     """Number ids ``base + 1, base + 2, ...`` in id (code-point) order.
 
     ``new_ids`` holds each id once; its other columns are carried along.
-
-    The ids are range-partitioned into buckets of bounded size and frozen with
-    a reliable checkpoint; each bucket is numbered by its own window and
-    shifted by the row counts of the buckets before it.  Keys equal
-    ``base + global rank``, so they do not depend on where the bucket
-    boundaries fall, and no step runs on a single partition.
+    The ids are range-partitioned into buckets and frozen with a reliable
+    checkpoint; each bucket is numbered by its own window and shifted by the
+    row counts of the buckets before it (one count per bucket, so the offsets
+    table is bounded by the bucket count).  Keys equal ``base + global rank``
+    whatever the bucket boundaries, and no step runs on a single partition.
+    Returns the keyed ids and their number.
     """
-    ensure_checkpoint_dir(new_ids.sparkSession)
-    ids = new_ids.where(F.col(id_col).isNotNull())
-    n = ids.count()
-    if n == 0:
-        return ids.withColumn(key_col, F.lit(None).cast("bigint")).limit(0), 0
-    # bounded rows per bucket, and never fewer buckets than cores (or ids)
-    cores = new_ids.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(1, min(MAX_KEY_BUCKETS, n, max(math.ceil(n / KEY_BUCKET_ROWS), cores)))
-    ranged = (ids.repartitionByRange(n_buckets, id_col)
+    spark = new_ids.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranged = (new_ids.where(F.col(id_col).isNotNull())
+              .repartitionByRange(_bucket_count(spark), id_col)
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))
-    counts = ranged.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    # at most MAX_KEY_BUCKETS rows: the offsets table has a proven size bound
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+    counts = sorted((r["_bucket"], r["_n"]) for r in
+                    ranged.groupBy("_bucket").agg(F.count("*").alias("_n")).collect())
+    offsets, total = [], 0
+    for bucket, n in counts:
+        offsets.append((bucket, total))
+        total += n
+    if total == 0:
+        return ranged.drop("_bucket").withColumn(key_col, F.lit(None).cast("bigint")).limit(0), 0
+    offset_table = spark.createDataFrame(offsets, "_bucket int, _offset bigint")
     ranked = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col)))
-    keyed = (ranked.join(F.broadcast(offsets), "_bucket")
-             .select(*[c for c in new_ids.columns],
-                     (F.lit(base) + F.coalesce("_offset", F.lit(0)) + F.col("_rank"))
-                     .cast("bigint").alias(key_col)))
-    return keyed, n
+    keyed = (ranked.join(F.broadcast(offset_table), "_bucket")
+             .select(*new_ids.columns,
+                     (F.lit(base) + F.col("_offset") + F.col("_rank")).cast("bigint").alias(key_col)))
+    return keyed, total
 
 
 def max_key(dim: DataFrame, key_col: str) -> int:

@@ -10,8 +10,7 @@ def _row(file, line, cid, name):
     return (file, line, "ORD-1", cid, name) + (None,) * 10
 
 
-def test_assign_keys_is_ordered_unique_and_stable(spark, monkeypatch):
-    monkeypatch.setattr(D, "KEY_BUCKET_ROWS", 7)  # force many buckets on a small input
+def test_assign_keys_is_ordered_unique_and_stable(spark):
     ids = spark.createDataFrame([(f"id-{i:04d}",) for i in range(100, 0, -1)] + [(" odd",), ("é",)],
                                 "client_id string")
     keys, n = D.assign_keys(ids, "client_id", "client_key", 500)
