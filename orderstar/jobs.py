@@ -16,6 +16,7 @@ from orderstar.functions.registry import register_cleaning_functions
 from orderstar.operators import (analytics, approx, cleaning, dedup, history, identity, models,
                                  operations, outliers, quality, sampling)
 from orderstar.operators.constraints import constraint_violations as _violations
+from orderstar.operators.constraints import rejects_summary as _rejects_summary
 from orderstar.operators.dimensions import (CLIENT, PRODUCT, assign_keys, first_file_names,
                                             grow_dimension, max_key, new_members, resolve_keys)
 from orderstar.operators.dimensions import client_name_scd1 as _scd1
@@ -87,6 +88,10 @@ def constraint_violations(spark, folder):
     return _violations(staged(spark, folder))
 
 
+def rejects_summary(spark, folder):
+    return _rejects_summary(staged(spark, folder))
+
+
 # ---- dimensions and keys -------------------------------------------------
 def _grown_dimension(spark, folder, table: str, spec: tuple) -> DataFrame:
     """The dimension grown from all staged rows, written to a new folder (never over its source)."""

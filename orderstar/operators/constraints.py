@@ -63,3 +63,12 @@ def failing_files(violations: DataFrame) -> DataFrame:
             .agg(F.array_join(F.sort_array(F.collect_list(
                 F.concat("rule", F.lit(": "), F.col("n").cast("string"), F.lit(" row(s)")))), "; ")
                  .alias("error_message")))
+
+
+def rejects_summary(staged: DataFrame) -> DataFrame:
+    """Per export file and rule: rows the quarantine policy sets aside, and their first line.
+
+    A desk gets one line per problem to fix instead of a list of rows.
+    """
+    return (constraint_violations(staged).groupBy("export_file", "rule")
+            .agg(F.count("*").alias("n_rows"), F.min("line_no").alias("first_line")))

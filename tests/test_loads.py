@@ -158,3 +158,11 @@ def test_change_summary_and_conflicts(spark, staged, tmp_path):
         ("ORD-000001", names[1], "region"): ("West", "East"),
         ("ORD-000001", names[1], "sales_rep"): ("Rep A", "Rep B"),
     }
+
+
+def test_rejects_summary(spark, staged):
+    from orderstar.operators.cleaning import null_tokens
+    from orderstar.operators.constraints import rejects_summary
+    got = {tuple(r) for r in rejects_summary(null_tokens(staged)).collect()}
+    assert got == {("desk/orders_export_20230703.csv", "bad_number", 1, 2),
+                   ("desk/orders_export_20230703.csv", "null_order_id", 1, 3)}
