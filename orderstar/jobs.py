@@ -51,44 +51,54 @@ def view(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- staging and cleaning ------------------------------------------------
 def null_tokens(spark, folder):
+    """Staged rows with whole-cell missing-value tokens turned into nulls."""
     return staged(spark, folder)
 
 
 def clean_numbers(spark, folder):
+    """Quantity and unit price parsed the loader's way, with validity flags."""
     return cleaning.clean_numbers(staged(spark, folder))
 
 
 def clean_dates(spark, folder):
+    """Order and delivery dates parsed day-first; null when not a real date."""
     return cleaning.clean_dates(staged(spark, folder))
 
 
 def repair_operational_json(spark, folder):
+    """Operational JSON repaired and validated, as text; unrepairable input as an error object."""
     return cleaning.repair_operational_json(staged(spark, folder))
 
 
 def clean_staged_rows(spark, folder):
+    """Every staged row as a typed order row."""
     return cleaning.clean_staged_rows(staged(spark, folder))
 
 
 def flatten_operational_json(spark, folder):
+    """All eight leaves of the stored operational JSON as typed columns."""
     _session(spark)
     facts = read_table(spark, folder, "order_facts")
     return facts.select("order_id", *cleaning.flatten_operational_json(facts))
 
 
 def json_salvage(spark, folder):
+    """Complete fields recovered from operational JSON that cannot be repaired."""
     return cleaning.json_salvage(staged(spark, folder))
 
 
 def dedup_orders(spark, folder):
+    """One staged row per order and export file, chosen by a fixed tie-break."""
     return dedup.dedup_orders(staged(spark, folder))
 
 
 def constraint_violations(spark, folder):
+    """Staged rows that break a load constraint, with the rule, per file."""
     return _violations(staged(spark, folder))
 
 
 def rejects_summary(spark, folder):
+    """Per export file and rule, the rows a quarantine would set aside."""
     return _rejects_summary(staged(spark, folder))
 
 
@@ -102,14 +112,17 @@ def _grown_dimension(spark, folder, table: str, spec: tuple) -> DataFrame:
 
 
 def client_dim_load(spark, folder):
+    """The client dimension grown from all staged rows (insert-only)."""
     return _grown_dimension(spark, folder, "client_dim", CLIENT)
 
 
 def product_dim_load(spark, folder):
+    """The product dimension grown from all staged rows (insert-only)."""
     return _grown_dimension(spark, folder, "product_dim", PRODUCT)
 
 
 def assign_surrogate_keys(spark, folder):
+    """New client ids with keys above the stored maximum, in id order."""
     dim = read_table(spark, folder, "client_dim")
     fresh = new_members(dim, staged(spark, folder), CLIENT).select("client_id")
     keys, _ = assign_keys(fresh, "client_id", "client_key", max_key(dim, "client_key"))
@@ -117,6 +130,7 @@ def assign_surrogate_keys(spark, folder):
 
 
 def resolve_surrogate_keys(spark, folder):
+    """Staged rows with business ids swapped for dimension keys."""
     rows = staged(spark, folder)
     return resolve_keys(rows, read_table(spark, folder, "client_dim"),
                         read_table(spark, folder, "product_dim")).select(
@@ -124,6 +138,7 @@ def resolve_surrogate_keys(spark, folder):
 
 
 def client_first_seen(spark, folder):
+    """For each client missing from the dimension, the file that first brings it and its name."""
     dim = read_table(spark, folder, "client_dim")
     firsts = first_file_names(staged(spark, folder), CLIENT)
     return firsts.join(dim.select("client_id"), "client_id", "left_anti")
@@ -131,66 +146,82 @@ def client_first_seen(spark, folder):
 
 # ---- analytics view and reports -------------------------------------------
 def orders_analytics(spark, folder):
+    """The flat analytics view, also registered for SQL as vw_orders_analytics."""
     return analytics.register_view(view(spark, folder))
 
 
 def top_products(spark, folder):
+    """The five product names with most revenue, null revenue first."""
     return analytics.top_products(view(spark, folder))
 
 
 def revenue_by_region(spark, folder):
+    """Revenue per region, rounded to cents."""
     return analytics.revenue_by_region(view(spark, folder))
 
 
 def orders_by_platform(spark, folder):
+    """Orders per device platform."""
     return analytics.orders_by_platform(view(spark, folder))
 
 
 def international_share(spark, folder):
+    """Orders and share per international flag."""
     return analytics.international_share(view(spark, folder))
 
 
 def revenue_by_sales_rep(spark, folder):
+    """Revenue per sales rep, rounded to cents."""
     return analytics.revenue_by_sales_rep(view(spark, folder))
 
 
 def orders_by_shipping_method(spark, folder):
+    """Orders per shipping method."""
     return analytics.orders_by_shipping_method(view(spark, folder))
 
 
 def revenue_by_client(spark, folder):
+    """Orders, revenue and units per client."""
     return analytics.revenue_by_client(view(spark, folder))
 
 
 def revenue_by_product(spark, folder):
+    """Orders, units and revenue per product id."""
     return analytics.revenue_by_product(view(spark, folder))
 
 
 def monthly_revenue_by_region(spark, folder):
+    """Orders and revenue per order month and region."""
     return analytics.monthly_revenue_by_region(view(spark, folder))
 
 
 def revenue_rollup_region_rep(spark, folder):
+    """Revenue by region and rep with region subtotals and a grand total."""
     return analytics.revenue_rollup_region_rep(view(spark, folder))
 
 
 def delivery_lead_time(spark, folder):
+    """Lead-time count, mean, median and maximum per region and shipping method."""
     return analytics.delivery_lead_time(view(spark, folder))
 
 
 def client_activity(spark, folder):
+    """First and last order, active months, orders and revenue per client."""
     return analytics.client_activity(view(spark, folder))
 
 
 def monthly_active_clients(spark, folder):
+    """Distinct ordering clients per order month."""
     return analytics.monthly_active_clients(view(spark, folder))
 
 
 def international_share_by_region(spark, folder):
+    """Share of international orders within each region."""
     return analytics.international_share_by_region(view(spark, folder))
 
 
 def rep_region_matrix(spark, folder):
+    """Revenue per sales rep (rows) and region (columns)."""
     return analytics.rep_region_matrix(view(spark, folder))
 
 
@@ -211,6 +242,7 @@ def largest_file(rows: DataFrame) -> str:
 
 
 def daily_load(spark, folder, export_file: str | None = None, on_error: str = "fail"):
+    """Load one export file (default: the one with most staged rows) into a new store; the facts afterwards."""
     store = seeded_store(spark, folder, "daily_load")
     raw = read_staging(spark, folder)
     export_file = export_file or largest_file(raw)
@@ -219,6 +251,7 @@ def daily_load(spark, folder, export_file: str | None = None, on_error: str = "f
 
 
 def fact_upsert(spark, folder, export_file: str | None = None):
+    """Facts after merging one file's batch into the stored facts (keys, JSON as text)."""
     store = seeded_store(spark, folder, "fact_upsert")
     raw = read_staging(spark, folder)
     export_file = export_file or largest_file(raw)
@@ -250,14 +283,17 @@ def _backfill(spark, folder, policy: str, label: str) -> StarStore:
 
 
 def history_backfill(spark, folder):
+    """Facts after replaying every staged file in date order onto the stored star schema."""
     return facts_with_ids(_backfill(spark, folder, "fail", "backfill")).select(*ORDER_OUTPUT_COLUMNS)
 
 
 def quarantine_load(spark, folder):
+    """The backfill under the quarantine policy: violating rows set aside, the rest loads."""
     return facts_with_ids(_backfill(spark, folder, "quarantine", "quarantine")).select(*ORDER_OUTPUT_COLUMNS)
 
 
 def run_log_append(spark, folder):
+    """The run log the backfill writes: one outcome per export file."""
     store = _backfill(spark, folder, "fail", "backfill")
     return (store.log().where(F.col("batch_id").isNotNull())
             .select("batch_id", "status", "rows_processed",
@@ -273,14 +309,17 @@ def _replay(spark, folder, policy="fail", scratch=None):
 
 
 def upsert_change_summary(spark, folder):
+    """Per loaded file of the backfill: orders inserted, changed and unchanged."""
     return _bf.upsert_change_summary(_replay(spark, folder, scratch=new_work_dir(spark, "changes")))
 
 
 def immutable_field_conflicts(spark, folder):
+    """Batch rows that disagree with the stored order on fields the upsert never changes."""
     return _bf.immutable_field_conflicts(_replay(spark, folder, scratch=new_work_dir(spark, "conflicts")))
 
 
 def stale_open_orders(spark, folder, days: int = 30):
+    """Orders still pending or confirmed a month after their order date, after the backfill."""
     store = _backfill(spark, folder, "fail", "stale")
     as_of = read_staging(spark, folder).agg(F.max(file_day("export_file")).alias("as_of"))
     facts = facts_with_ids(store)
@@ -309,29 +348,35 @@ def ingest_export(spark, folder):
 
 
 def parse_export_lines(spark, folder):
+    """Raw export lines split into fields with CSV quoting rules."""
     _session(spark)
     return export_text.parse_export_lines(read_table(spark, folder, "export_lines"))
 
 
 def export_header_check(spark, folder):
+    """Per raw export file: byte-order mark, CRLF endings, exact header, line count."""
     _session(spark)
     return export_text.header_checks(read_table(spark, folder, "export_lines"))
 
 
 # ---- quality -----------------------------------------------------------------
 def id_format_violations(spark, folder):
+    """Staged ids that break their documented patterns."""
     return quality.id_format_violations(staged(spark, folder))
 
 
 def status_vocabulary(spark, folder):
+    """Staged status values after lower-casing, with row and order counts."""
     return quality.status_vocabulary(staged(spark, folder))
 
 
 def name_conflicts(spark, folder):
+    """Client and product ids that arrive with more than one name."""
     return quality.name_conflicts(staged(spark, folder))
 
 
 def orphan_facts(spark, folder):
+    """Facts whose client or product key is missing from its dimension."""
     _session(spark)
     return quality.orphan_facts(read_table(spark, folder, "order_facts"),
                                 read_table(spark, folder, "client_dim"),
@@ -339,6 +384,7 @@ def orphan_facts(spark, folder):
 
 
 def duplicate_keys(spark, folder):
+    """Repeated business or surrogate keys in the stored tables."""
     _session(spark)
     return quality.duplicate_keys({
         "client_dim": (read_table(spark, folder, "client_dim"), ["client_key", "client_id"]),
@@ -348,39 +394,48 @@ def duplicate_keys(spark, folder):
 
 
 def quality_profile(spark, folder):
+    """Counts of each data-quality issue over all staged rows."""
     return quality.quality_profile(staged(spark, folder))
 
 
 def file_quality_scorecard(spark, folder):
+    """Per export file: the dirt the loader meets and whether the file fails."""
     return quality.file_quality_scorecard(read_staging(_session(spark), folder))
 
 
 def load_counts(spark, folder):
+    """Per export file: staged rows, rows with both ids, rows the upsert writes."""
     return quality.load_counts(staged(spark, folder))
 
 
 # ---- run log and manifest -----------------------------------------------------
 def load_health(spark, folder):
+    """Daily summary of load runs from the run log."""
     return operations.load_health(read_table(_session(spark), folder, "run_log"))
 
 
 def missing_batches(spark, folder):
+    """Per desk, days without a successful load between its first and last."""
     return operations.missing_batches(read_table(_session(spark), folder, "run_log"))
 
 
 def unresolved_failures(spark, folder):
+    """Batches whose latest run failed."""
     return operations.unresolved_failures(read_table(_session(spark), folder, "run_log"))
 
 
 def redelivered_files(spark, folder):
+    """Export files delivered more than once."""
     return operations.redelivered_files(read_table(_session(spark), folder, "export_files"))
 
 
 def late_arrivals(spark, folder):
+    """Export files that arrived after their export day."""
     return operations.late_arrivals(read_table(_session(spark), folder, "export_files"))
 
 
 def manifest_reconciliation(spark, folder):
+    """Announced versus received export files and their row counts."""
     _session(spark)
     return operations.manifest_reconciliation(read_table(spark, folder, "export_files"),
                                               read_staging(spark, folder),
@@ -389,66 +444,81 @@ def manifest_reconciliation(spark, folder):
 
 # ---- order history -------------------------------------------------------------
 def order_status_history(spark, folder):
+    """Type-2 history of each order across export files."""
     return history.order_status_history(staged(spark, folder))
 
 
 def status_regressions(spark, folder):
+    """Consecutive order versions whose status moves backwards."""
     return history.status_regressions(history.order_status_history(staged(spark, folder)))
 
 
 def price_change_audit(spark, folder):
+    """Consecutive order versions whose price or quantity changes."""
     return history.price_change_audit(history.order_status_history(staged(spark, folder)))
 
 
 def late_updates(spark, folder):
+    """Order versions in files dated more than 30 days after the order date."""
     return history.late_updates(staged(spark, folder))
 
 
 # ---- approximate, sampling, identity, outliers -----------------------------------
 def approx_distinct_clients_by_region(spark, folder):
+    """Approximate distinct ordering clients per region (HLL sketch)."""
     return approx.approx_distinct_clients_by_region(view(spark, folder))
 
 
 def approx_lead_time_quantiles(spark, folder):
+    """Approximate lead-time median, 90th and 99th percentiles per region."""
     return approx.approx_lead_time_quantiles(view(spark, folder))
 
 
 def approx_top_clients(spark, folder):
+    """Heavy-hitter clients by staged rows, from one pass of Misra-Gries summaries."""
     return approx.approx_top_clients(staged(spark, folder))
 
 
 def approx_distinct_orders_by_month(spark, folder):
+    """Approximate distinct orders per file month from per-file sketches."""
     return approx.approx_distinct_orders_by_month(staged(spark, folder))
 
 
 def sampled_audit_rows(spark, folder, k: int = 20, seed: int = 7):
+    """A seeded random sample of up to k staged rows per export file."""
     return sampling.sampled_audit_rows(read_staging(_session(spark), folder), k, seed)
 
 
 def client_identity_resolution(spark, folder):
+    """Clusters of client ids linked by normalized names and id spellings."""
     return identity.client_identity_resolution(read_table(spark, folder, "client_dim"),
                                                staged(spark, folder))
 
 
 def client_name_variants(spark, folder):
+    """Client names that differ only in case, spacing or Unicode form."""
     return identity.client_name_variants(read_table(_session(spark), folder, "client_dim"),
                                          staged(spark, folder))
 
 
 def client_name_scd1(spark, folder):
+    """Type-1 client dimension: each client takes its latest real staged name."""
     return _scd1(read_table(spark, folder, "client_dim"), staged(spark, folder))
 
 
 def quantity_outliers(spark, folder):
+    """Orders whose quantity exceeds ten times the product's median."""
     return outliers.quantity_outliers(view(spark, folder))
 
 
 def price_outliers(spark, folder):
+    """Orders whose price is over three times or under a third of the product's median."""
     return outliers.price_outliers(view(spark, folder))
 
 
 # ---- models ------------------------------------------------------------------
 def delivery_delay_model(spark, folder):
+    """Lead-time model trained on delivered orders; predictions for open orders."""
     return models.delivery_delay_model(view(spark, folder))
 
 
@@ -476,6 +546,7 @@ def operational_field_imputation(spark, folder):
 
 # ---- tables and SQL ---------------------------------------------------------------
 def fact_month_compaction(spark, folder):
+    """The stored facts rewritten into fewer files per order month, rows unchanged."""
     store = seeded_store(spark, folder, "compaction")
     compact_fact_months(store)
     facts = store.facts()
