@@ -19,7 +19,7 @@ applied file after file.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,15 +36,60 @@ from orderstar.sources.tables import facts_as_text, facts_as_variant
 
 STORED_SEQ = ""  # sorts before every file's order key
 
+# Columns of a written batch row: the fact columns with business ids for keys.
+BATCH_COLUMNS = ["order_id", "client_id", "product_id", "quantity", "unit_price", "order_date",
+                 "delivery_date", "status", "region", "sales_rep", "operational_data"]
+
 
-@dataclass
 class Replay:
-    clients: DataFrame
-    products: DataFrame
-    facts: DataFrame          # keys, typed columns, JSON as text
-    versions: DataFrame       # every written batch row and stored fact, with its file order
-    file_log: DataFrame       # one outcome per export file
-    rejects: DataFrame | None
+    """Outcome of replaying every file; the keyed parts are built only when used.
+
+    ``batch_rows`` are the rows the loads write (typed, business ids, JSON as
+    canonical text, with their file and file order); ``stored`` the facts
+    before the replay (keys, JSON as canonical text).  Reports that need no
+    surrogate keys read these two and skip the dimension work.
+    """
+
+    def __init__(self, batch_rows: DataFrame, stored: DataFrame, clients0: DataFrame,
+                 products0: DataFrame, ok_rows: DataFrame, file_log: DataFrame,
+                 rejects: DataFrame | None, scratch: str | None):
+        self.batch_rows = batch_rows
+        self.stored = stored
+        self.clients0 = clients0
+        self.products0 = products0
+        self.ok_rows = ok_rows
+        self.file_log = file_log
+        self.rejects = rejects
+        self.scratch = scratch
+
+    @cached_property
+    def clients(self) -> DataFrame:
+        return _grow(self.clients0, self.ok_rows, CLIENT)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return _grow(self.products0, self.ok_rows, PRODUCT)
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Every written batch row with its keys, and every stored fact, with its file order."""
+        keyed = (self.batch_rows
+                 .join(self.clients.select("client_id", "client_key"), "client_id")
+                 .join(self.products.select("product_id", "product_key"), "product_id")
+                 .select(*FACT_COLUMNS, "export_file", "seq"))
+        stored = self.stored.select(*FACT_COLUMNS, F.lit(None).cast("string").alias("export_file"),
+                                    F.lit(STORED_SEQ).alias("seq"))
+        return stored.unionByName(keyed)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Final facts: first immutable values, last mutable values per order (JSON as text)."""
+        first = F.min_by(F.struct(*IMMUTABLE_FACT_COLUMNS), "seq").alias("_first")
+        last = F.max_by(F.struct(*MUTABLE_FACT_COLUMNS), "seq").alias("_last")
+        return (self.versions.groupBy("order_id").agg(first, last)
+                .select("order_id", *[F.col(f"_first.{c}").alias(c) for c in IMMUTABLE_FACT_COLUMNS],
+                        *[F.col(f"_last.{c}").alias(c) for c in MUTABLE_FACT_COLUMNS])
+                .select(*FACT_COLUMNS))
 
 
 def _member_first_names(ok_rows: DataFrame, spec: tuple) -> DataFrame:
@@ -109,31 +154,15 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     else:
         raise ValueError(f"unknown policy {policy!r}")
 
-    clients = _grow(clients0, ok_rows, CLIENT)
-    products = _grow(products0, ok_rows, PRODUCT)
-
     typed = clean_staged_rows(kept, date_order=date_order, json_as_text=True)
-    batch_versions = (typed
-                      .join(clients.select("client_id", "client_key"), "client_id")
-                      .join(products.select("product_id", "product_key"), "product_id")
-                      .select(*FACT_COLUMNS, "export_file",
-                              file_order_key("export_file").alias("seq")))
+    batch_rows = typed.select(*BATCH_COLUMNS, "export_file", file_order_key("export_file").alias("seq"))
     if scratch:
-        batch_versions.write.mode("overwrite").parquet(f"{scratch}/batch_versions")
-        batch_versions = spark.read.parquet(f"{scratch}/batch_versions")
-    stored_versions = facts_as_text(facts_as_variant(facts0)).select(
-        *FACT_COLUMNS, F.lit(None).cast("string").alias("export_file"), F.lit(STORED_SEQ).alias("seq"))
-    versions = stored_versions.unionByName(batch_versions)
-
-    first = F.min_by(F.struct(*IMMUTABLE_FACT_COLUMNS), "seq").alias("_first")
-    last = F.max_by(F.struct(*MUTABLE_FACT_COLUMNS), "seq").alias("_last")
-    facts = (versions.groupBy("order_id").agg(first, last)
-             .select("order_id", *[F.col(f"_first.{c}").alias(c) for c in IMMUTABLE_FACT_COLUMNS],
-                     *[F.col(f"_last.{c}").alias(c) for c in MUTABLE_FACT_COLUMNS])
-             .select(*FACT_COLUMNS))
+        batch_rows.write.mode("overwrite").parquet(f"{scratch}/batch_rows")
+        batch_rows = spark.read.parquet(f"{scratch}/batch_rows")
+    stored = facts_as_text(facts_as_variant(facts0))
 
     files = staged.groupBy("export_file").agg(F.count("*").alias("_staged"))
-    written = batch_versions.groupBy("export_file").agg(F.count("*").alias("_written"))
+    written = batch_rows.groupBy("export_file").agg(F.count("*").alias("_written"))
     log = files.join(written, "export_file", "left")
     if failures is not None:
         log = log.join(F.broadcast(failures), "export_file", "left")
@@ -153,7 +182,7 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
         F.when(failed, F.lit(None)).otherwise(F.coalesce("rows_rejected", F.lit(0))).cast("bigint")
         .alias("rows_rejected"),
         file_order_key("export_file").alias("seq"))
-    return Replay(clients, products, facts, versions, file_log, rejects)
+    return Replay(batch_rows, stored, clients0, products0, ok_rows, file_log, rejects, scratch)
 
 
 def write_replay(store: StarStore, result: Replay, label: str = "backfill") -> str:
@@ -187,19 +216,21 @@ def write_replay(store: StarStore, result: Replay, label: str = "backfill") -> s
     return run.run_id
 
 
-def version_changes(versions: DataFrame) -> DataFrame:
-    """Each written batch row with the order's state before it.
+def _mutable_versions(result: Replay) -> DataFrame:
+    """Mutable values of every stored fact and written batch row, with file and order."""
+    stored = result.stored.select("order_id", *MUTABLE_FACT_COLUMNS,
+                                  F.lit(None).cast("string").alias("export_file"),
+                                  F.lit(STORED_SEQ).alias("seq"))
+    return stored.unionByName(result.batch_rows.select("order_id", *MUTABLE_FACT_COLUMNS, "export_file", "seq"))
 
-    ``prev_*`` are the mutable values the order had before this file (null
-    when the order was new), ``first_*`` the immutable values it keeps.
-    One window per order; an order has a handful of versions.
-    """
+
+def version_changes(versions: DataFrame) -> DataFrame:
+    """Each written batch row with the order's mutable values before it (``_prev``,
+    null when the order was new).  One window per order; an order has a
+    handful of versions."""
     w = Window.partitionBy("order_id").orderBy("seq")
-    wf = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cols = [F.lag(F.struct(*MUTABLE_FACT_COLUMNS)).over(w).alias("_prev"),
-            F.first(F.struct(*IMMUTABLE_FACT_COLUMNS)).over(wf).alias("_first"),
-            F.lag("seq").over(w).alias("_prev_seq")]
-    return versions.select("*", *cols).where(F.col("export_file").isNotNull())
+    return (versions.select("*", F.lag(F.struct(*MUTABLE_FACT_COLUMNS)).over(w).alias("_prev"))
+            .where(F.col("export_file").isNotNull()))
 
 
 def _json_equal(a: str, b: str):
@@ -209,7 +240,7 @@ def _json_equal(a: str, b: str):
 
 def upsert_change_summary(result: Replay) -> DataFrame:
     """Per successfully loaded file: orders inserted, changed and left unchanged."""
-    v = version_changes(result.versions)
+    v = version_changes(_mutable_versions(result))
     new = F.col("_prev").isNull()
     same = F.lit(True)
     for c in MUTABLE_FACT_COLUMNS:
@@ -230,9 +261,12 @@ CONFLICT_FIELDS = ["client_id", "product_id", "order_date", "region", "sales_rep
 
 def immutable_field_conflicts(result: Replay) -> DataFrame:
     """Written batch rows of known orders whose never-updated fields disagree with the stored order."""
-    ids = (result.versions
-           .join(result.clients.select("client_key", "client_id"), "client_key", "left")
-           .join(result.products.select("product_key", "product_id"), "product_key", "left"))
+    stored = (result.stored
+              .join(result.clients0.select("client_key", "client_id"), "client_key", "left")
+              .join(result.products0.select("product_key", "product_id"), "product_key", "left")
+              .select("order_id", *CONFLICT_FIELDS, F.lit(None).cast("string").alias("export_file"),
+                      F.lit(STORED_SEQ).alias("seq")))
+    ids = stored.unionByName(result.batch_rows.select("order_id", *CONFLICT_FIELDS, "export_file", "seq"))
     w = Window.partitionBy("order_id").orderBy("seq")
     wf = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.first(F.struct(*CONFLICT_FIELDS)).over(wf)
