@@ -9,7 +9,8 @@ from orderstar.config import ensure_checkpoint_dir
 from orderstar.operators.files import file_order_key
 from orderstar.schemas import CLIENT_PLACEHOLDER, PRODUCT_PLACEHOLDER
 
-# Upper bound on key-numbering buckets; buckets are numbered independently in parallel.
+# Ids per key-numbering bucket, and the most buckets; buckets are numbered in parallel.
+KEY_BUCKET_ROWS = 200_000
 MAX_KEY_BUCKETS = 10_000
 
 CLIENT = ("client_key", "client_id", "client_name", CLIENT_PLACEHOLDER)
@@ -27,12 +28,10 @@ def member_names(staged: DataFrame, id_col: str, name_col: str, placeholder: str
             .agg(F.coalesce(F.min(name_col), F.lit(placeholder)).alias(name_col)))
 
 
-def _bucket_count(spark) -> int:
-    """Key-numbering buckets: the session's shuffle parallelism, sized for its data."""
-    try:
-        return max(1, min(MAX_KEY_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    except (TypeError, ValueError):
-        return max(1, spark.sparkContext.defaultParallelism)
+def _bucket_count(spark, n: int) -> int:
+    """Buckets of at most KEY_BUCKET_ROWS ids, and at least one per core (or per id)."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(MAX_KEY_BUCKETS, n, max(-(-n // KEY_BUCKET_ROWS), cores)))
 
 
 def assign_keys(new_ids: DataFrame, id_col: str, key_col: str, base: int) -> tuple[DataFrame, int]:
@@ -48,18 +47,19 @@ def assign_keys(new_ids: DataFrame, id_col: str, key_col: str, base: int) -> tup
     """
     spark = new_ids.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = (new_ids.where(F.col(id_col).isNotNull())
-              .repartitionByRange(_bucket_count(spark), id_col)
+    ids = new_ids.where(F.col(id_col).isNotNull())
+    n = ids.count()
+    if n == 0:
+        return ids.withColumn(key_col, F.lit(None).cast("bigint")).limit(0), 0
+    ranged = (ids.repartitionByRange(_bucket_count(spark, n), id_col)
               .withColumn("_bucket", F.spark_partition_id())
               .checkpoint(eager=True))
     counts = sorted((r["_bucket"], r["_n"]) for r in
                     ranged.groupBy("_bucket").agg(F.count("*").alias("_n")).collect())
     offsets, total = [], 0
-    for bucket, n in counts:
+    for bucket, size in counts:
         offsets.append((bucket, total))
-        total += n
-    if total == 0:
-        return ranged.drop("_bucket").withColumn(key_col, F.lit(None).cast("bigint")).limit(0), 0
+        total += size
     offset_table = spark.createDataFrame(offsets, "_bucket int, _offset bigint")
     ranked = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col)))
