@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -25,6 +26,11 @@ def apply_session_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def plain_local_path(path: str) -> str:
+    """A local folder given as a ``file:`` URI as a plain path; other URIs unchanged."""
+    return re.sub("^file:/+", "/", path).rstrip("/")
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for tables, checkpoints and run directories.
 
@@ -36,7 +42,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return plain_local_path(root)
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
@@ -44,7 +50,7 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="orderstar-")
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
