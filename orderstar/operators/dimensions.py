@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.config import ensure_checkpoint_dir
 from orderstar.operators.files import file_order_key
+from orderstar.operators.quality import STAGED_NULLED_SQL
 from orderstar.schemas import CLIENT_PLACEHOLDER, PRODUCT_PLACEHOLDER
 
 # Ids per key-numbering bucket, and the most buckets; buckets are numbered in parallel.
@@ -143,3 +144,22 @@ def client_name_scd1(dim: DataFrame, staged: DataFrame) -> DataFrame:
     return (members.join(named, "client_id", "left")
             .select("client_key", "client_id",
                     F.coalesce("_latest", "_stored", F.lit(CLIENT_PLACEHOLDER)).alias("client_name")))
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables, used as test oracles ----
+
+CLIENT_FIRST_SEEN_SQL = f"""
+WITH s AS ({STAGED_NULLED_SQL}),
+per_file AS (
+  SELECT client_id, export_file, min(client_name) AS name, count(*) AS n,
+         coalesce(regexp_extract(export_file, '([0-9]{{8}})[.][A-Za-z0-9]+$', 1), '') AS digits
+  FROM s WHERE client_id IS NOT NULL GROUP BY client_id, export_file),
+ordered AS (
+  SELECT *, CASE WHEN TRY_STRPTIME(digits, '%Y%m%d') IS NULL THEN '00000000' ELSE digits END
+            || '|' || export_file AS seq FROM per_file)
+SELECT client_id, arg_min(export_file, seq) AS first_file,
+       arg_min(coalesce(name, '{CLIENT_PLACEHOLDER}'), seq) AS first_name,
+       count(*) AS n_files, CAST(sum(n) AS BIGINT) AS n_rows
+FROM ordered WHERE client_id NOT IN (SELECT client_id FROM client_dim)
+GROUP BY client_id
+"""
