@@ -66,9 +66,9 @@ class StarStore:
         row = self.log().agg(F.max("log_id").alias("m")).collect()[0]
         return int(row["m"] or 0) + 1
 
-    def append_log(self, rows: list[dict]) -> None:
-        """Append log rows in one write; ids follow the current maximum."""
-        base = self._next_log_id()
+    def append_log(self, rows: list[dict], next_id: int | None = None) -> None:
+        """Append log rows in one write; ids follow the current maximum (or ``next_id``)."""
+        base = self._next_log_id() if next_id is None else next_id
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         records = []
         for i, r in enumerate(rows):
@@ -103,6 +103,14 @@ class StarStore:
         run_id = f"{label}-{stamp}-{uuid.uuid4().hex[:8]}"
         return Run(run_id, f"{self.root}/runs/{run_id}")
 
+    def state(self) -> tuple[list[tuple[str, str, str]], int]:
+        """The committed manifest and the next log id, read in one pass over the log."""
+        commit = F.when((F.col("status") == "SUCCESS") & F.col("manifest").isNotNull(), F.col("log_id"))
+        row = self.log().agg(F.max("log_id").alias("last"),
+                             F.max_by("manifest", commit).alias("manifest")).collect()[0]
+        entries = [(e["table_name"], e["part"], e["run_id"]) for e in (row["manifest"] or [])]
+        return entries, int(row["last"] or 0) + 1
+
     def manifest(self) -> list[tuple[str, str, str]]:
         """(table_name, part, run_id) of the committed state; tiny metadata."""
         rows = (self.log().where((F.col("status") == "SUCCESS") & F.col("manifest").isNotNull())
