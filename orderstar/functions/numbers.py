@@ -12,6 +12,8 @@ take the raw text and are self-contained, for SQL functions.
 
 from __future__ import annotations
 
+from orderstar.schemas import NULL_TOKENS
+
 MAX_INT = 2147483647
 PRICE_LIMIT = "100000000"  # DECIMAL(10,2) holds values below this
 
@@ -88,3 +90,33 @@ def price_overflow_sql(x: str) -> str:
 
 def price_syntax_bad_sql(x: str) -> str:
     return price_syntax_bad_of(stripped_sql(x))
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables, used as a test oracle ----
+
+def _duck_number_sql(c: str) -> dict[str, str]:
+    s = f"regexp_replace({c}, '[^0-9.]', '', 'g')"
+    empty = f"({c} IS NULL OR {s} = '')"
+    shape = f"coalesce(regexp_full_match({s}, '[0-9]+[.]?[0-9]*|[.][0-9]+'), false)"
+    q = f"TRY_CAST({s} AS DECIMAL(38,0))"
+    p = f"TRY_CAST({s} AS DECIMAL(38,2))"
+    return {
+        "quantity": f"CASE WHEN {shape} AND {q} <= {MAX_INT} THEN CAST({q} AS INTEGER) END",
+        "quantity_ok": f"({empty} OR ({shape} AND coalesce({q} <= {MAX_INT}, false)))",
+        "unit_price": f"CASE WHEN {shape} AND {p} < {PRICE_LIMIT} THEN CAST({p} AS DECIMAL(10,2)) END",
+        "price_ok": f"({empty} OR ({shape} AND coalesce({p} < {PRICE_LIMIT}, false)))",
+    }
+
+
+def _clean_numbers_sql() -> str:
+    q = _duck_number_sql("quantity")
+    p = _duck_number_sql("unit_price")
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    nulled = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"
+                       for c in ("quantity", "unit_price"))
+    return (f"SELECT export_file, line_no, {q['quantity']} AS quantity, {q['quantity_ok']} AS quantity_ok, "
+            f"{p['unit_price']} AS unit_price, {p['price_ok']} AS price_ok "
+            f"FROM (SELECT export_file, line_no, {nulled} FROM staging_orders)")
+
+
+CLEAN_NUMBERS_SQL = _clean_numbers_sql()
