@@ -10,6 +10,7 @@ avoided on purpose: it accepts ``2022`` and ``2022-06-11 junk``.
 from __future__ import annotations
 
 from orderstar.functions.sqltext import lit
+from orderstar.schemas import NULL_TOKENS
 
 # English month abbreviations and full names, as date patterns MMM and MMMM read them.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
@@ -90,3 +91,45 @@ def date_of_core(t: str, date_order: str = "DMY") -> str:
 def is_iso_date_text_sql(x: str) -> str:
     """The text is exactly yyyy-MM-dd."""
     return f"coalesce({x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$', false)"
+
+
+# ---- reference SQL (DuckDB dialect) over the stored tables, used as a test oracle ----
+
+def _duck_date_sql(x: str) -> str:
+    t = (f"regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), "
+         f"'[ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?$', '')")
+    abbr = "[" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + "]"
+    full = "[" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + "]"
+    word = f"lower(regexp_extract({t}, '[A-Za-z]+', 0))"
+
+    def named(shape: str, gy: int, gd: int, names: str) -> str:
+        return (f"WHEN regexp_full_match({t}, '{shape}') THEN regexp_extract({t}, '{shape}', {gy}) || '-' || "
+                f"CAST(nullif(list_position({names}, {word}), 0) AS VARCHAR) || '-' || "
+                f"regexp_extract({t}, '{shape}', {gd})")
+
+    ymd = (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN {t} "
+           f"WHEN regexp_full_match({t}, '([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})') "
+           f"THEN regexp_replace({t}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})$', '\\3-\\2-\\1') "
+           f"WHEN regexp_full_match({t}, '([0-9]{{1,2}})-([0-9]{{1,2}})-([0-9]{{4}})') "
+           f"THEN regexp_replace({t}, '^([0-9]{{1,2}})-([0-9]{{1,2}})-([0-9]{{4}})$', '\\3-\\2-\\1') "
+           + named("([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})", 3, 1, abbr) + " "
+           f"WHEN regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN replace({t}, '/', '-') "
+           f"WHEN regexp_full_match({t}, '[0-9]{{8}}') "
+           f"THEN substr({t}, 1, 4) || '-' || substr({t}, 5, 2) || '-' || substr({t}, 7, 2) "
+           + named("([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})", 3, 2, abbr) + " "
+           + named("([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})", 3, 2, full) + " END")
+    parts = f"string_split({ymd}, '-')"
+    text = f"{parts}[1] || '-' || lpad({parts}[2], 2, '0') || '-' || lpad({parts}[3], 2, '0')"
+    return f"CASE WHEN {parts}[1] <> '0000' THEN TRY_CAST({text} AS DATE) END"
+
+
+def _clean_dates_sql() -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    nulled = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"
+                       for c in ("order_date", "delivery_date"))
+    return (f"SELECT export_file, line_no, {_duck_date_sql('order_date')} AS order_date, "
+            f"{_duck_date_sql('delivery_date')} AS delivery_date "
+            f"FROM (SELECT export_file, line_no, {nulled} FROM staging_orders)")
+
+
+CLEAN_DATES_SQL = _clean_dates_sql()
