@@ -95,7 +95,7 @@ def is_iso_date_text_sql(x: str) -> str:
 
 # ---- reference SQL (DuckDB dialect) over the stored tables, used as a test oracle ----
 
-def _duck_date_sql(x: str) -> str:
+def duck_date_sql(x: str) -> str:
     t = (f"regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), "
          f"'[ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?$', '')")
     abbr = "[" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + "]"
@@ -127,8 +127,8 @@ def _clean_dates_sql() -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
     nulled = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"
                        for c in ("order_date", "delivery_date"))
-    return (f"SELECT export_file, line_no, {_duck_date_sql('order_date')} AS order_date, "
-            f"{_duck_date_sql('delivery_date')} AS delivery_date "
+    return (f"SELECT export_file, line_no, {duck_date_sql('order_date')} AS order_date, "
+            f"{duck_date_sql('delivery_date')} AS delivery_date "
             f"FROM (SELECT export_file, line_no, {nulled} FROM staging_orders)")
 
 
