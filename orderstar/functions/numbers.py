@@ -94,7 +94,7 @@ def price_syntax_bad_sql(x: str) -> str:
 
 # ---- reference SQL (DuckDB dialect) over the stored tables, used as a test oracle ----
 
-def _duck_number_sql(c: str) -> dict[str, str]:
+def duck_number_sql(c: str) -> dict[str, str]:
     s = f"regexp_replace({c}, '[^0-9.]', '', 'g')"
     empty = f"({c} IS NULL OR {s} = '')"
     shape = f"coalesce(regexp_full_match({s}, '[0-9]+[.]?[0-9]*|[.][0-9]+'), false)"
@@ -109,8 +109,8 @@ def _duck_number_sql(c: str) -> dict[str, str]:
 
 
 def _clean_numbers_sql() -> str:
-    q = _duck_number_sql("quantity")
-    p = _duck_number_sql("unit_price")
+    q = duck_number_sql("quantity")
+    p = duck_number_sql("unit_price")
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
     nulled = ", ".join(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"
                        for c in ("quantity", "unit_price"))
