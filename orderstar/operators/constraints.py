@@ -72,3 +72,4 @@ def rejects_summary(staged: DataFrame) -> DataFrame:
     """
     return (constraint_violations(staged).groupBy("export_file", "rule")
             .agg(F.count("*").alias("n_rows"), F.min("line_no").alias("first_line")))
+
