@@ -68,6 +68,13 @@ class PieceModel:
             self.keys[at], self.merged[at] = key, merges[key]
             self.reach = max(self.reach, (at - home) % self.slots + 1)
 
+    @classmethod
+    def from_tables(cls, tables: dict) -> PieceModel:
+        """A model from the attributes of another one, as they travel in a broadcast."""
+        model = cls.__new__(cls)
+        vars(model).update(tables)
+        return model
+
     def _home(self, pairs: np.ndarray) -> np.ndarray:
         mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return (mixed >> np.uint64(65 - self.slots.bit_length())).astype(np.int64)
@@ -214,13 +221,14 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
     get equal pieces.  The model file is read once, on the driver.
     """
     docs = docs.drop("pieces")
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(PieceModel(model_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = PieceModel.from_tables(shared.value)
         for piece in text_slices(batches, limit=1 << 20):
             column = piece.column("text")
             keys = mix(piece.column("_key").to_numpy().view(np.uint64))
-            ids, first = encode_texts(shared.value, [t or "" for t in column.to_pylist()], keys, dropout)
+            ids, first = encode_texts(model, [t or "" for t in column.to_pylist()], keys, dropout)
             pieces = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()),
                                               mask=column.is_null())
             yield piece.drop_columns(["_key"]).append_column("pieces", pieces)
