@@ -99,9 +99,18 @@ def text_to_bool_sql(t: str) -> str:
             f"WHEN {norm} IN {in_list(FALSE_SPELLINGS)} THEN false END")
 
 
-def leaf_sql(v: str, column: str) -> str:
+# The usual shape with every leaf as text, which keeps a number as it was written.
+_LEAF_TEXTS = ("STRUCT<shipping: STRUCT<method: STRING, priority: STRING, instructions: STRING>, "
+               "device: STRUCT<fingerprint: STRING, platform: STRING, version: STRING>, "
+               "flags: STRUCT<is_bulk: STRING, is_international: STRING>>")
+
+
+def leaf_sql(v: str, column: str, json_text: str | None = None) -> str:
     """Typed leaf ``column`` of a VARIANT expression ``v``.
 
+    With ``json_text``, the text ``v`` was parsed from, a number with a fraction
+    comes back as it was written (``1.50``).
+
     Numbers are typed from their JSON text: a variant drops trailing zeros
     (``2.0`` reads back as ``2``), so only leaves stored as integers or
     strings can give an integer or a flag.
@@ -113,6 +122,9 @@ def leaf_sql(v: str, column: str) -> str:
         return f"CASE WHEN {kind} IN ('BIGINT', 'STRING') THEN {text_to_int_sql(text)} END"
     if column in ("is_bulk", "is_international"):
         return f"CASE WHEN {kind} IN ('BIGINT', 'STRING', 'BOOLEAN') THEN {text_to_bool_sql(text)} END"
+    if json_text:
+        written = f"from_json({json_text}, '{_LEAF_TEXTS}').{path[2:]}"
+        return f"CASE WHEN {kind} LIKE 'DECIMAL%' OR {kind} = 'DOUBLE' THEN {written} ELSE {text} END"
     return text
 
 

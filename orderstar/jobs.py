@@ -25,7 +25,7 @@ from orderstar.plans import backfill as _bf
 from orderstar.plans.backfill import replay, write_replay
 from orderstar.plans.compaction import compact_fact_months
 from orderstar.plans.daily import daily_load as _daily_load
-from orderstar.plans.daily import facts_with_ids
+from orderstar.plans.daily import facts_with_ids, upsert_file
 from orderstar.plans.store import StarStore
 from orderstar.schemas import ORDER_OUTPUT_COLUMNS
 from orderstar.sources import export_text
@@ -79,7 +79,7 @@ def flatten_operational_json(spark, folder):
     """All eight leaves of the stored operational JSON as typed columns."""
     _session(spark)
     facts = read_table(spark, folder, "order_facts")
-    return facts.select("order_id", *cleaning.flatten_operational_json(facts))
+    return cleaning.flatten_operational_json(facts.select("order_id", "operational_data")).drop("operational_data")
 
 
 def json_salvage(spark, folder):
@@ -251,11 +251,11 @@ def daily_load(spark, folder, export_file: str | None = None, on_error: str = "f
 
 
 def fact_upsert(spark, folder, export_file: str | None = None):
-    """Facts after merging one file's batch into the stored facts (keys, JSON as text)."""
+    """The stored facts after merging one file's orders of known clients and products (JSON as text)."""
     store = seeded_store(spark, folder, "fact_upsert")
     raw = read_staging(spark, folder)
     export_file = export_file or largest_file(raw)
-    _daily_load(store, raw.where(F.col("export_file") == export_file), export_file, "fail")
+    upsert_file(store, raw.where(F.col("export_file") == export_file), export_file)
     return facts_as_text(store.facts())
 
 
@@ -554,12 +554,14 @@ def fact_month_compaction(spark, folder):
 
 
 def init_star_schema(spark, folder):
-    """Create the tables, reset them once, and report what the store holds."""
-    store = seeded_store(spark, folder, "init")
+    """Create the typed tables empty, fill them, and report what the store and its log hold."""
+    store = StarStore(_session(spark), new_work_dir(spark, "init"))
+    store.create()
     store.seed(read_table(spark, folder, "client_dim"), read_table(spark, folder, "product_dim"),
                facts_as_variant(read_table(spark, folder, "order_facts")), label="reset")
     manifest = store.manifest()
-    sizes = [("client_dim", store.clients(manifest).count()),
+    sizes = [("staging", store.staging(manifest).count()),
+             ("client_dim", store.clients(manifest).count()),
              ("product_dim", store.products(manifest).count()),
              ("order_facts", store.facts(manifest=manifest).count()),
              ("run_log", store.log().count())]

@@ -25,12 +25,12 @@ def orders_analytics(facts: DataFrame, clients: DataFrame, products: DataFrame,
     joined = (facts
               .join(clients.select("client_key", "client_id", "client_name"), "client_key")
               .join(products.select("product_key", "product_id", "product_name"), "product_key"))
-    return joined.select(
+    return flatten_operational_json(joined, is_text=json_is_text, leaves=VIEW_LEAVES).select(
         "order_id", "client_id", "client_name", "product_id", "product_name",
         "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).cast("decimal(21,2)").alias("total_revenue"),
         "order_date", "delivery_date", "status", "region", "sales_rep",
-        *flatten_operational_json(joined, is_text=json_is_text, leaves=VIEW_LEAVES),
+        *VIEW_LEAVES,
     )
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.config import ship_by_value
+from orderstar.config import ensure_checkpoint_dir, ship_by_value
 from orderstar.operators.analytics import lead_days
 from orderstar.operators.files import file_day
 
 # HLL sketches with 2^12 buckets: about 1.6% relative standard error, and
 # exact while a sketch is still in its sparse (list) mode, as small groups are.
 HLL_LG_K = 12
+# 2^16 buckets, about 0.4%: every month of a long history must be close, not only most
+HLL_LG_K_MONTHS = 16
 
 
 def approx_distinct_clients_by_region(view: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def approx_distinct_orders_by_month(staged: DataFrame) -> DataFrame:
     shuffled.
     """
     per_file = staged.groupBy("export_file").agg(
-        F.count("*").alias("_rows"), F.hll_sketch_agg("order_id", HLL_LG_K).alias("_sketch"))
+        F.count("*").alias("_rows"), F.hll_sketch_agg("order_id", HLL_LG_K_MONTHS).alias("_sketch"))
     return (per_file.groupBy(F.trunc(file_day("export_file"), "MM").alias("file_month"))
             .agg(F.sum("_rows").cast("bigint").alias("n_rows"),
                  F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("approx_orders")))
@@ -93,7 +95,9 @@ def approx_top_clients(staged: DataFrame, share: float = 0.02, slack: float = 0.
     rows = staged.where(F.col("client_id").isNotNull()).select("client_id")
     schema = T.StructType([T.StructField("client_id", T.StringType()),
                            T.StructField("est", T.LongType())])
-    summaries = rows.mapInPandas(_misra_gries, schema)
+    # the summaries are small and read twice below, the rows only once
+    ensure_checkpoint_dir(staged.sparkSession)
+    summaries = rows.mapInPandas(_misra_gries, schema).checkpoint()
     est = summaries.groupBy("client_id").agg(F.sum("est").alias("est_rows"))
     # the null-id group is the single row holding N, the number of rows read
     total = est.where(F.col("client_id").isNull()).select(F.col("est_rows").alias("_n"), F.lit(0).alias("_k"))

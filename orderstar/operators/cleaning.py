@@ -130,12 +130,18 @@ def clean_staged_rows(staged: DataFrame, date_order: str = "DMY",
     return with_parts(staged).select(*cols)
 
 
-def flatten_operational_json(facts: DataFrame, column: str = "operational_data",
-                             is_text: bool = True, leaves: list[str] | None = None) -> list:
-    """Typed leaf columns of stored operational JSON (text or VARIANT)."""
+def flatten_operational_json(facts: DataFrame, column: str = "operational_data", is_text: bool = True,
+                             leaves: list[str] | None = None) -> DataFrame:
+    """``facts`` with the operational JSON's leaves as typed columns beside its own.
+
+    The JSON (text or VARIANT) is parsed once for each row, in a projection
+    of its own; the leaves only read the parsed value.
+    """
     v = json_repair.strict_parse_sql(ident(column)) if is_text else ident(column)
     names = [n for n, _ in json_repair.OPERATIONAL_LEAVES] if leaves is None else leaves
-    return [F.expr(json_repair.leaf_sql(v, n)).alias(n) for n in names]
+    text = ident(column) if is_text else None
+    return (facts.withColumn("_parsed", F.expr(v))
+            .select(*facts.columns, *[F.expr(json_repair.leaf_sql("_parsed", n, text)).alias(n) for n in names]))
 
 
 # Fields recovered from unrepairable operational JSON, as (output column, JSON name, type).

@@ -10,9 +10,8 @@ from orderstar.operators.files import file_order_key
 from orderstar.operators.quality import STAGED_NULLED_SQL
 from orderstar.schemas import CLIENT_PLACEHOLDER, PRODUCT_PLACEHOLDER
 
-# Ids per key-numbering bucket, and the most buckets; buckets are numbered in parallel.
+# Ids per key-numbering bucket; buckets are numbered in parallel.
 KEY_BUCKET_ROWS = 200_000
-MAX_KEY_BUCKETS = 10_000
 
 CLIENT = ("client_key", "client_id", "client_name", CLIENT_PLACEHOLDER)
 PRODUCT = ("product_key", "product_id", "product_name", PRODUCT_PLACEHOLDER)
@@ -32,7 +31,7 @@ def member_names(staged: DataFrame, id_col: str, name_col: str, placeholder: str
 def _bucket_count(spark, n: int) -> int:
     """Buckets of at most KEY_BUCKET_ROWS ids, and at least one per core (or per id)."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(MAX_KEY_BUCKETS, n, max(-(-n // KEY_BUCKET_ROWS), cores)))
+    return max(1, min(n, max(-(-n // KEY_BUCKET_ROWS), cores)))
 
 
 def assign_keys(new_ids: DataFrame, id_col: str, key_col: str, base: int) -> tuple[DataFrame, int]:

@@ -1,94 +1,115 @@
 """Learned order attributes with Spark ML: delivery lead time and missing JSON fields.
 
-Both models are Spark ML pipelines (distributed feature indexing, encoding
-and fitting) trained on the analytics view; predictions are ordinary
-DataFrame columns.
+Attributes are hashed into a fixed number of features, so neither the driver
+nor a model grows with the number of clients and products.  Every model is
+compared with a constant, the median or the most common value, on rows it has
+not seen.  Where the data hold no signal the constant is used, and the output
+says so.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.config import ensure_checkpoint_dir
 from orderstar.operators.analytics import lead_days
 
-LEAD_CATEGORICAL = ["region", "shipping_method", "product_id", "client_id"]
-LEAD_NUMERIC = ["shipping_priority", "quantity"]
+HASHED_FEATURES = 256
+MIN_GAIN = 0.02  # how much better than the constant a model must be on unseen rows
 
+LEAD_FEATURES = ["region", "shipping_method", "product_id", "client_id", "shipping_priority", "quantity"]
+IMPUTE_FEATURES = ["region", "sales_rep", "client_id", "product_id", "quantity"]
 
-def _features(categorical: list[str], numeric: list[str]) -> list:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
-                        outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric,
-                          outputCol="features", handleInvalid="keep")
-    return idx + [enc, asm]
 
+def _hashed() -> HashingTF:
+    return HashingTF(inputCol="attributes", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
-def _numeric_filled(df: DataFrame, numeric: list[str]) -> DataFrame:
-    return df.fillna(0, subset=numeric)
+
+def _described(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with their known attributes as ``name=value`` texts, ready to be hashed."""
+    return rows.withColumn("attributes", F.array_compact(F.array(*[
+        F.concat(F.lit(c + "="), F.col(c).cast("string")) for c in columns])))
+
+
+def _held_out(seed: int) -> Column:
+    """A fifth of the orders, always the same ones."""
+    return F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(5)) == 0
 
 
 def lead_time_training_rows(view: DataFrame) -> DataFrame:
     """Delivered orders with both dates and a non-negative lead time."""
-    rows = (view.where(F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull())
+    return (view.where(F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull())
             .withColumn("label", lead_days().cast("double")).where("label >= 0"))
-    return _numeric_filled(rows, LEAD_NUMERIC)
 
 
-def fit_delivery_delay_model(train: DataFrame, max_iter: int = 30, seed: int = 11):
-    """Gradient-boosted trees with absolute loss: lead times are noisy and skewed,
-    so shallow trees predicting conditional medians beat squared-loss fits on
-    held-out absolute error."""
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=3,
-                       lossType="absolute", minInstancesPerNode=20, seed=seed)
-    return Pipeline(stages=_features(LEAD_CATEGORICAL, LEAD_NUMERIC) + [gbt]).fit(train)
+def fit_lead_time(rows: DataFrame, max_iter: int = 15, seed: int = 11) -> tuple[float, object | None]:
+    """The median lead time, and a model if its absolute error on unseen orders is clearly smaller."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = _described(rows, LEAD_FEATURES).select("order_id", "label", "attributes").checkpoint()
+    train, unseen = rows.where(~_held_out(seed)), rows.where(_held_out(seed))
+    median = train.agg(F.percentile_approx("label", 0.5)).first()[0]
+    if median is None:
+        return 0.0, None
+    trees = GBTRegressor(maxIter=max_iter, maxDepth=3, lossType="absolute", minInstancesPerNode=20, seed=seed)
+    model = Pipeline(stages=[_hashed(), trees]).fit(train)
+    error = model.transform(unseen).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))),
+                                        F.avg(F.abs(F.col("label") - F.lit(median)))).first()
+    return median, model if error[0] is not None and error[0] < (1 - MIN_GAIN) * error[1] else None
+
 
+def predict_lead_time(rows: DataFrame, median: float, model) -> DataFrame:
+    """``rows`` with ``prediction`` in days and ``predicted_by``: ``model`` or ``median``."""
+    if model is None:
+        return rows.withColumns({"prediction": F.lit(float(median)), "predicted_by": F.lit("median")})
+    return model.transform(_described(rows, LEAD_FEATURES)).withColumn("predicted_by", F.lit("model"))
 
-def score_open_orders(model, view: DataFrame) -> DataFrame:
+
+def delivery_delay_model(view: DataFrame) -> DataFrame:
     """Predicted lead time and delivery date of orders not yet delivered."""
-    open_orders = _numeric_filled(
-        view.where(F.col("delivery_date").isNull() & F.col("status").isin("pending", "confirmed", "shipped")),
-        LEAD_NUMERIC)
-    scored = model.transform(open_orders)
+    open_orders = view.where(F.col("delivery_date").isNull() & F.col("status").isin("pending", "confirmed", "shipped"))
+    scored = predict_lead_time(open_orders, *fit_lead_time(lead_time_training_rows(view)))
     days = F.greatest(F.round("prediction"), F.lit(0)).cast("int")
     return scored.select("order_id", "client_id", "product_id", "region", "shipping_method", "status",
                          "order_date", F.col("prediction").alias("predicted_lead_days"),
-                         F.date_add("order_date", days).alias("predicted_delivery_date"))
-
-
-def delivery_delay_model(view: DataFrame) -> DataFrame:
-    model = fit_delivery_delay_model(lead_time_training_rows(view))
-    return score_open_orders(model, view)
-
-
-IMPUTE_CATEGORICAL = ["region", "sales_rep", "client_id", "product_id"]
-IMPUTE_NUMERIC = ["quantity"]
-
-
-def fit_field_classifier(train: DataFrame, target: str, max_iter: int = 50):
-    """Multinomial logistic regression predicting ``target`` from order attributes."""
-    labels = StringIndexer(inputCol=target, outputCol="label").fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01,
-                            family="multinomial", predictionCol="_pred_idx")
-    model = Pipeline(stages=_features(IMPUTE_CATEGORICAL, IMPUTE_NUMERIC) + [lr]).fit(
-        labels.transform(train))
-    back = IndexToString(inputCol="_pred_idx", outputCol=f"predicted_{target}", labels=labels.labels)
-    return model, back
+                         F.date_add("order_date", days).alias("predicted_delivery_date"), "predicted_by")
+
+
+def fit_field(known: DataFrame, target: str, max_iter: int = 30, seed: int = 3) -> tuple[str | None, object | None]:
+    """The most common value of ``target``, and a model if it is right clearly more often on unseen orders."""
+    train, unseen = known.where(~_held_out(seed)), known.where(_held_out(seed))
+    common = train.groupBy(target).count().orderBy(F.desc("count"), target).limit(1).collect()
+    if not common:
+        return None, None
+    label = StringIndexer(inputCol=target, outputCol="label", handleInvalid="keep")
+    regression = LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial", predictionCol="_value")
+    model = Pipeline(stages=[label, _hashed(), regression]).fit(train)
+    right = model.transform(unseen).agg(F.avg((F.col("_value") == F.col("label")).cast("double")),
+                                        F.avg((F.col(target) == common[0][0]).cast("double"))).first()
+    return common[0][0], model if right[0] is not None and right[0] > right[1] + MIN_GAIN else None
+
+
+def fill_field(rows: DataFrame, target: str, common: str | None, model) -> DataFrame:
+    """``rows`` with ``target`` filled where it is null; ``<target>_from`` is ``given``, ``model`` or ``most common``."""
+    source, columns = f"{target}_from", rows.columns
+    if model is None:
+        value, by = F.lit(common).cast("string"), "most common"
+    else:
+        rows = model.transform(_described(rows, IMPUTE_FEATURES))
+        value, by = F.element_at(F.array(*map(F.lit, model.stages[0].labels)), F.col("_value").cast("int") + 1), "model"
+    return (rows.withColumn(source, F.when(F.col(target).isNotNull(), "given").otherwise(by))
+            .withColumn(target, F.coalesce(target, value)).select(*columns, source))
 
 
 def impute_fields(known: DataFrame, missing: DataFrame,
                   targets: tuple[str, ...] = ("shipping_method", "device_platform")) -> DataFrame:
-    """Fill each target on ``missing`` rows from a model trained on ``known`` rows."""
-    out = _numeric_filled(missing, IMPUTE_NUMERIC)
+    """``missing`` with each target filled from what the ``known`` orders teach."""
+    ensure_checkpoint_dir(known.sparkSession)
+    known = _described(known, IMPUTE_FEATURES).select("order_id", "attributes", *targets).checkpoint()
     for target in targets:
-        train = _numeric_filled(known.where(F.col(target).isNotNull()), IMPUTE_NUMERIC)
-        model, back = fit_field_classifier(train, target)
-        scored = back.transform(model.transform(out))
-        out = scored.drop("label", "features", "rawPrediction", "probability", "_pred_idx",
-                          *[c for c in scored.columns if c.endswith("_idx") or c.endswith("_vec")])
-    return out
+        missing = fill_field(missing, target, *fit_field(known.where(F.col(target).isNotNull()), target))
+    return missing

@@ -28,10 +28,11 @@ def quantity_outliers(view: DataFrame, factor: int = 10) -> DataFrame:
 
 
 def price_outliers(view: DataFrame, factor: int = 3) -> DataFrame:
-    med = _medians(view, "unit_price")
+    """Prices above ``factor`` times the product's median, or below it divided by ``factor``, in exact decimals."""
+    med = _medians(view, "unit_price").withColumn("_med", F.col("_med").cast("decimal(10,2)"))
     high = F.col("unit_price") > F.col("_med") * factor
-    low = F.col("unit_price") < F.col("_med") / factor
+    low = F.col("unit_price") * factor < F.col("_med")
     return (view.join(med, "product_id").where(high | low)
             .select("order_id", "product_id", "unit_price",
-                    F.col("_med").cast("decimal(10,2)").alias("median_price"),
+                    F.col("_med").alias("median_price"),
                     F.when(high, "high").otherwise("low").alias("direction")))

@@ -131,8 +131,7 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
         bad = (ruled.where("_bad").groupBy("export_file")
                .agg(F.count("*").alias("_n"), F.array_join(F.array_sort(F.array_distinct(
                    F.flatten(F.collect_set("rules")))), ",").alias("_rules")))
-        # one row per failing file: bounded by the number of files, not rows
-        ok = ruled.join(F.broadcast(bad.select("export_file")), "export_file", "left_anti")
+        ok = ruled.join(bad.select("export_file"), "export_file", "left_anti")
         kept = ok.where("_kept").select(*STAGED_COLUMNS)
         ok_rows = ok.select(*STAGED_COLUMNS)
         failures = bad.select("export_file", F.concat(
@@ -165,7 +164,7 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     written = batch_rows.groupBy("export_file").agg(F.count("*").alias("_written"))
     log = files.join(written, "export_file", "left")
     if failures is not None:
-        log = log.join(F.broadcast(failures), "export_file", "left")
+        log = log.join(failures, "export_file", "left")
     else:
         log = log.withColumn("error_message", F.lit(None).cast("string"))
     if n_rejected is not None:

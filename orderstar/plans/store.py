@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.schemas import (CLIENT_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA,
-                               RUN_LOG_SCHEMA)
+                               RUN_LOG_SCHEMA, STAGED_SCHEMA)
 
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,6 +39,12 @@ def month_part(order_date: str = "order_date"):
     return F.date_format(F.trunc(order_date, "MM"), "yyyy-MM")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system Spark can reach."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 @dataclass
 class Run:
     run_id: str
@@ -55,12 +61,9 @@ class StarStore:
 
     # ---- run log -------------------------------------------------------
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
-        except Exception as exc:  # no log written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-            raise
+        if not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
 
     def _next_log_id(self) -> int:
         row = self.log().agg(F.max("log_id").alias("m")).collect()[0]
@@ -76,7 +79,8 @@ class StarStore:
             records.append((base + i, r.get("execution_date", now), r["status"],
                             r.get("rows_processed"), r.get("error_message"),
                             r.get("batch_id"), r.get("run_id"), r.get("rows_rejected"),
-                            [tuple(e) for e in manifest] if manifest is not None else None))
+                            [tuple(e) for e in manifest] if manifest is not None else None,
+                            r.get("content")))
         (self.spark.createDataFrame(records, RUN_LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
 
@@ -88,13 +92,17 @@ class StarStore:
             (F.lit(base - 1) + F.col("_seq")).cast("bigint").alias("log_id"),
             F.lit(now).cast("timestamp_ntz").alias("execution_date"),
             "status", F.col("rows_processed").cast("bigint"), "error_message", "batch_id",
-            "run_id", F.col("rows_rejected").cast("bigint"), F.col("manifest").cast(MANIFEST_TYPE))
+            "run_id", F.col("rows_rejected").cast("bigint"), F.col("manifest").cast(MANIFEST_TYPE),
+            F.lit(None).cast("string").alias("content"))
         out.write.mode("append").parquet(self.log_path)
 
-    def is_loaded(self, batch_id: str, statuses: tuple[str, ...] = ("SUCCESS",)) -> bool:
-        """Whether the log holds an outcome in ``statuses`` for ``batch_id``."""
+    def is_loaded(self, batch_id: str, statuses: tuple[str, ...] = ("SUCCESS",),
+                  content: str | None = None) -> bool:
+        """Whether the log holds an outcome in ``statuses`` for ``batch_id``, and for ``content`` if given."""
         done = self.log().where((F.col("batch_id") == batch_id)
                                 & F.upper("status").isin(*statuses))
+        if content is not None:
+            done = done.where(F.col("content") == content)
         return bool(done.take(1))
 
     # ---- runs and manifests ---------------------------------------------
@@ -155,14 +163,32 @@ class StarStore:
         paths = [f"{self.root}/runs/{rid}/order_facts/order_month={m}" for m, rid in wanted.items()]
         return self.spark.read.schema(FACT_SCHEMA).parquet(*paths)
 
+    def staging(self, manifest=None) -> DataFrame:
+        """The staging table as it was created or last reset: typed, and empty until a load stages rows."""
+        path = self._table_path("staging", manifest)
+        if path is None:
+            return self.spark.createDataFrame([], STAGED_SCHEMA)
+        return self.spark.read.schema(STAGED_SCHEMA).parquet(path)
+
     # ---- writers --------------------------------------------------------
+    def create(self) -> Run:
+        """Create every table, staging included, typed and without rows; the run log is kept."""
+        def empty(schema):
+            return self.spark.createDataFrame([], schema)
+        return self.seed(empty(CLIENT_DIM_SCHEMA), empty(PRODUCT_DIM_SCHEMA), empty(FACT_SCHEMA), label="create")
+
     def write_dim(self, run: Run, table: str, dim: DataFrame) -> None:
         dim.write.mode("overwrite").parquet(f"{run.path}/{table}")
 
     def write_fact_months(self, run: Run, facts: DataFrame) -> None:
-        """Write fact rows into month folders of the run (null dates get their own)."""
+        """Write fact rows into month folders of the run (null dates get their own).
+
+        Rows are ranged by month and order first, so a month is written by few
+        tasks and gets few files, and a large month is still split.
+        """
         (facts.select(*[f.name for f in FACT_SCHEMA.fields])
          .withColumn("order_month", month_part())
+         .repartitionByRange("order_month", "order_id")
          .sortWithinPartitions("order_month", "order_id")
          .write.mode("overwrite").partitionBy("order_month")
          .parquet(f"{run.path}/order_facts"))
@@ -173,10 +199,11 @@ class StarStore:
         run = self.new_run(label)
         self.write_dim(run, "client_dim", clients.select(*CLIENT_DIM_SCHEMA.names))
         self.write_dim(run, "product_dim", products.select(*PRODUCT_DIM_SCHEMA.names))
+        self.spark.createDataFrame([], STAGED_SCHEMA).write.parquet(f"{run.path}/staging")
         self.write_fact_months(run, facts)
         months = self.spark.read.schema(FACT_SCHEMA).parquet(f"{run.path}/order_facts").select(
             F.coalesce(month_part(), F.lit(NULL_PART)).alias("m")).distinct().collect()
-        entries = [("client_dim", "", run.run_id), ("product_dim", "", run.run_id)]
+        entries = [(t, "", run.run_id) for t in ("client_dim", "product_dim", "staging")]
         entries += [("order_facts", r["m"], run.run_id) for r in months]
         self.append_log([{"status": "SUCCESS", "run_id": run.run_id, "error_message": None,
                           "batch_id": None, "manifest": entries}])

@@ -88,6 +88,8 @@ RUN_LOG_SCHEMA = T.StructType([
         T.StructField("part", T.StringType()),
         T.StructField("run_id", T.StringType()),
     ]))),
+    # Digest of the staged rows the outcome stands for; a file that changed has another one.
+    T.StructField("content", T.StringType()),
 ])
 
 # Columns of a loaded order as reported with business ids in place of keys.

@@ -30,8 +30,14 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def read_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows of ``<folder>/staging_orders.parquet``, spread over the cores."""
+def read_staging(spark: SparkSession, folder: str, fill_cores: bool = True) -> DataFrame:
+    """Staged rows of ``<folder>/staging_orders.parquet``.
+
+    ``fill_cores`` spreads a table of few row groups over the cores; the rows
+    are the same either way.
+    """
+    if not fill_cores:
+        return read_table(spark, folder, "staging_orders").select(*STAGED_COLUMNS)
     return spread(read_table(spark, folder, "staging_orders").select(*STAGED_COLUMNS),
                   ["export_file", "line_no"])
 

@@ -113,7 +113,7 @@ def test_flatten_leaves(spark):
             ('{"shipping":"flat"}',), ("not json",), ('{"shipping":{"priority":2.5},"flags":{"is_bulk":"maybe"}}',),
             ('{"shipping":{"priority":2.0},"flags":{"is_bulk":1.0,"is_international":1}}',)]
     df = spark.createDataFrame(rows, "operational_data string")
-    got = df.select(*cleaning.flatten_operational_json(df)).collect()
+    got = cleaning.flatten_operational_json(df).drop(*df.columns).collect()
     assert tuple(got[0]) == ("air", 7, None, "x", '["a"]', None, True, False)
     assert all(v is None for v in got[1]) and all(v is None for v in got[2])
     assert got[3].shipping_priority is None and got[3].is_bulk is None

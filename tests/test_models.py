@@ -1,4 +1,4 @@
-"""Learned fields scored on held-out rows against simple baselines."""
+"""Learned fields: never worse than a constant on rows the fit has not seen."""
 
 import os
 
@@ -8,37 +8,49 @@ from orderstar import jobs
 from orderstar.operators import models
 
 
-def test_delivery_delay_model_beats_the_mean(spark, data_dir):
-    view = jobs.view(spark, os.path.join(data_dir, "sf0.01"))
-    rows = models.lead_time_training_rows(view)
-    train, test = rows.randomSplit([0.8, 0.2], seed=5)
-    model = models.fit_delivery_delay_model(train)
-    mean = train.agg(F.avg("label")).first()[0]
-    scored = model.transform(models._numeric_filled(test, models.LEAD_NUMERIC))
-    mae_model = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
-    mae_mean = test.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
-    assert mae_model <= mae_mean
+def _split(rows):
+    test = F.pmod(F.xxhash64(F.lit(99), "order_id"), F.lit(4)) == 0
+    return rows.where(~test), rows.where(test)
 
 
-def test_scored_open_orders_have_dates(spark, data_dir):
-    out = jobs.delivery_delay_model(spark, os.path.join(data_dir, "sf0.001"))
-    rows = out.collect()
+def test_lead_time_is_never_worse_than_the_median(spark, data_dir):
+    train, test = _split(models.lead_time_training_rows(jobs.view(spark, os.path.join(data_dir, "sf0.01"))))
+    median, model = models.fit_lead_time(train)
+    scored = models.predict_lead_time(test, median, model)
+    error = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))),
+                       F.avg(F.abs(F.col("label") - F.lit(median)))).first()
+    assert error[0] <= error[1]
+
+
+def test_lead_time_model_is_used_where_there_is_a_signal(spark):
+    rows = spark.range(2000).select(
+        F.concat(F.lit("O"), "id").alias("order_id"), (F.col("id") % 2 * 20 + F.col("id") % 3).cast("double").alias("label"),
+        F.when(F.col("id") % 2 == 0, "North").otherwise("South").alias("region"), F.lit("air").alias("shipping_method"),
+        F.lit("P1").alias("product_id"), F.lit("C1").alias("client_id"), F.lit(1).alias("shipping_priority"),
+        F.lit(1).alias("quantity"))
+    median, model = models.fit_lead_time(rows)
+    assert model is not None
+    by_region = {r[0]: r[1] for r in models.predict_lead_time(rows, median, model).groupBy("region")
+                 .agg(F.avg("prediction")).collect()}
+    assert by_region["North"] < 5 < 15 < by_region["South"]
+
+
+def test_open_orders_get_dates(spark, data_dir):
+    rows = jobs.delivery_delay_model(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert rows and all(r.predicted_lead_days is not None for r in rows)
     assert all(r.predicted_delivery_date >= r.order_date for r in rows if r.order_date is not None)
 
 
-def test_imputation_beats_majority_class(spark, data_dir):
-    view = jobs.view(spark, os.path.join(data_dir, "sf0.01"))
-    known = view.where(F.col("shipping_method").isNotNull() & F.col("device_platform").isNotNull())
-    train, test = known.randomSplit([0.8, 0.2], seed=3)
-    hidden = test.select(*models.IMPUTE_CATEGORICAL, *models.IMPUTE_NUMERIC, "order_id",
-                         F.col("shipping_method").alias("true_method"),
-                         F.col("device_platform").alias("true_platform"))
-    filled = models.impute_fields(train, hidden)
-    acc = filled.agg(F.avg((F.col("predicted_shipping_method") == F.col("true_method")).cast("double")),
-                     F.avg((F.col("predicted_device_platform") == F.col("true_platform")).cast("double"))).first()
-    for target, accuracy in (("shipping_method", acc[0]), ("device_platform", acc[1])):
-        top = train.groupBy(target).count().orderBy(F.desc("count")).first()[0]
-        truth = "true_method" if target == "shipping_method" else "true_platform"
-        majority = hidden.agg(F.avg((F.col(truth) == top).cast("double"))).first()[0]
-        assert accuracy >= majority - 0.02, target
+def test_missing_fields_are_filled_and_given_ones_kept(spark):
+    base = spark.range(600).select(
+        F.concat(F.lit("O"), "id").alias("order_id"), F.lit("rep").alias("sales_rep"), F.lit("C").alias("client_id"),
+        F.lit("P").alias("product_id"), F.lit(1).alias("quantity"),
+        F.when(F.col("id") % 3 == 0, "East").otherwise("West").alias("region"))
+    known = base.withColumns({"shipping_method": F.when(F.col("region") == "East", "air").otherwise("road"),
+                              "device_platform": F.lit("ios")})
+    holes = known.withColumns({"shipping_method": F.when(F.col("order_id") == "O1", "sea"),
+                               "device_platform": F.lit(None).cast("string")})
+    got = {r.order_id: r for r in models.impute_fields(known, holes).collect()}
+    assert (got["O1"].shipping_method, got["O1"].shipping_method_from) == ("sea", "given")
+    assert (got["O3"].shipping_method, got["O4"].shipping_method) == ("air", "road")
+    assert got["O3"].shipping_method_from == "model" and got["O3"].device_platform == "ios"
