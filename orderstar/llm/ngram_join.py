@@ -69,7 +69,7 @@ def _leaves(sketch: np.ndarray, depth: int, runs: int) -> tuple[np.ndarray, np.n
 def _walk(depth: int, runs: int, width: int):
     """Arrow step from texts to their sets, digests and leaves."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, limit=1 << 21):
             words = words_of(piece.column("text"))
             shingles, first = shingles_of(words, width)
             text_of = np.repeat(np.arange(piece.num_rows), np.diff(first))
@@ -132,7 +132,8 @@ def _compare(threshold: float):
             leaf, copies = cell.column("leaf")[0].as_py(), cell.column("copies").to_numpy()
             sets = [np.frombuffer(x, np.uint32) for x in cell.column("tokens").to_pylist()]
             # in a cell of two blocks only pairs across them count; the others have a cell of their own
-            open_pairs = block[:, None] != block if block.min() != block.max() else ~np.eye(len(ids), dtype=bool)
+            one_block = cell.column("other")[0].as_py() == block[0]
+            open_pairs = ~np.eye(len(ids), dtype=bool) if one_block else block[:, None] != block
             # a pair that also shares a smaller leaf is compared there
             members: dict[int, list[int]] = {}
             for i, shared in enumerate(cell.column("shared").to_pylist()):
@@ -199,7 +200,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, width: int = SH
              .withColumn("block", F.pmod(F.xxhash64("doc_id", "leaf"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("cell", F.xxhash64("leaf", F.least("block", "other"), F.greatest("block", "other")))
-             .select("cell", "leaf", "block", "doc_id", "copies", "shared", "tokens")
+             .select("cell", "leaf", "block", "other", "doc_id", "copies", "shared", "tokens")
              .repartition("cell").sortWithinPartitions("cell"))
     links = materialize(cells.mapInArrow(_compare(threshold), "doc_id bigint, group_id bigint, links bigint"), "links")
 
