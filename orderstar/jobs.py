@@ -26,8 +26,9 @@ from orderstar.plans.backfill import replay, write_replay
 from orderstar.plans.compaction import compact_fact_months
 from orderstar.plans.daily import daily_load as _daily_load
 from orderstar.plans.daily import facts_with_ids, upsert_file
+from orderstar.plans.initial import initial_load as load_from_lines
 from orderstar.plans.store import StarStore
-from orderstar.schemas import ORDER_OUTPUT_COLUMNS
+from orderstar.schemas import FACT_COLUMNS, ORDER_OUTPUT_COLUMNS
 from orderstar.sources import export_text
 from orderstar.sources.tables import facts_as_text, facts_as_variant, read_staging, read_table
 
@@ -264,12 +265,16 @@ def backfill_store(spark, folder, policy: str = "fail") -> StarStore:
     return _backfill(spark, folder, policy, "backfill")
 
 
+def view_of(store: StarStore) -> DataFrame:
+    """The analytics view over the committed tables of a store."""
+    manifest = store.manifest()
+    return analytics.orders_analytics(store.facts(manifest=manifest), store.clients(manifest),
+                                      store.products(manifest), json_is_text=False)
+
+
 def revenue_by_region_of(store: StarStore) -> DataFrame:
     """Revenue by region over the committed tables of a store."""
-    manifest = store.manifest()
-    return analytics.revenue_by_region(analytics.orders_analytics(
-        store.facts(manifest=manifest), store.clients(manifest), store.products(manifest),
-        json_is_text=False))
+    return analytics.revenue_by_region(view_of(store))
 
 
 def _backfill(spark, folder, policy: str, label: str) -> StarStore:
@@ -300,6 +305,12 @@ def run_log_append(spark, folder):
                     F.col("error_message").isNotNull().alias("has_error")))
 
 
+def initial_load(spark, folder):
+    """Create the empty star schema, load every raw export file into it, and return the analytics view."""
+    store = StarStore(_session(spark), new_work_dir(spark, "initial"))
+    load_from_lines(store, read_table(spark, folder, "export_lines"))
+    return view_of(store)
+
 
 def _replay(spark, folder, policy="fail", scratch=None):
     _session(spark)
@@ -318,6 +329,17 @@ def immutable_field_conflicts(spark, folder):
     return _bf.immutable_field_conflicts(_replay(spark, folder, scratch=new_work_dir(spark, "conflicts")))
 
 
+def monthly_revenue_restatement(spark, folder):
+    """Per order month: orders and revenue as known when it closed, and after all files."""
+    return _bf.monthly_revenue_restatement(_replay(spark, folder, scratch=new_work_dir(spark, "restatement")))
+
+
+def late_file_impact(spark, folder):
+    """Orders of late files that differ between loading files as they arrived and in date order."""
+    return _bf.late_file_impact(_replay(spark, folder, scratch=new_work_dir(spark, "late_files")),
+                                read_table(spark, folder, "export_files"))
+
+
 def stale_open_orders(spark, folder, days: int = 30):
     """Orders still pending or confirmed a month after their order date, after the backfill."""
     store = _backfill(spark, folder, "fail", "stale")
@@ -448,6 +470,22 @@ def order_status_history(spark, folder):
     return history.order_status_history(staged(spark, folder))
 
 
+def daily_status_snapshot(spark, folder):
+    """Per day and status: how many orders stood in it, and their value."""
+    return history.daily_status_snapshot(history.order_status_history(staged(spark, folder)))
+
+
+def dimension_name_history(spark, folder):
+    """Type-2 history of client and product names, beside the name the dimension keeps."""
+    rows, parts = staged(spark, folder), []
+    result = _replay(spark, folder, scratch=new_work_dir(spark, "names"))
+    for kind, spec, stored in (("client", CLIENT, result.clients0), ("product", PRODUCT, result.products0)):
+        names = history.name_history(rows, kind, spec[1], spec[2])
+        parts.append(names.join(_bf.kept_names(stored, result.ok_rows, spec), "id", "left"))
+    return parts[0].unionByName(parts[1]).select("kind", "id", "version", "name", "first_file", "valid_from",
+                                                 "valid_to", "is_current", "kept_name")
+
+
 def status_regressions(spark, folder):
     """Consecutive order versions whose status moves backwards."""
     return history.status_regressions(history.order_status_history(staged(spark, folder)))
@@ -495,6 +533,23 @@ def client_identity_resolution(spark, folder):
                                                staged(spark, folder))
 
 
+def merge_duplicate_clients(spark, folder):
+    """Stored orders after merging the clients of one company, with the key each order had before.
+
+    Writes the merged orders, the client dimension without the merged rows, and
+    the merged keys with the key each now has, side by side in a new folder.
+    """
+    dim, out = read_table(spark, folder, "client_dim"), new_work_dir(spark, "merged_clients")
+    identity.merged_client_keys(dim, client_identity_resolution(spark, folder)).write.parquet(f"{out}/merged_keys")
+    merged = spark.read.parquet(f"{out}/merged_keys")
+    dim.join(merged, "client_key", "left_anti").write.parquet(f"{out}/client_dim")
+    (read_table(spark, folder, "order_facts").join(merged, "client_key", "left")
+     .select("order_id", F.coalesce("kept_key", "client_key").alias("client_key"),
+             F.col("client_key").alias("former_client_key"), *FACT_COLUMNS[2:])
+     .write.parquet(f"{out}/order_facts"))
+    return spark.read.parquet(f"{out}/order_facts")
+
+
 def client_name_variants(spark, folder):
     """Client names that differ only in case, spacing or Unicode form."""
     return identity.client_name_variants(read_table(_session(spark), folder, "client_dim"),

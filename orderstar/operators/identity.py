@@ -105,4 +105,15 @@ def client_identity_resolution(dim: DataFrame, staged: DataFrame) -> DataFrame:
                     "cluster_size"))
 
 
+def merged_client_keys(dim: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(client_key, kept_key) of every stored client that gives way to another of its cluster.
+
+    The smallest key of a cluster stays, so merging again changes nothing.
+    """
+    members = dim.select("client_key", "client_id").join(clusters.select("client_id", "cluster_id"), "client_id")
+    kept = members.groupBy("cluster_id").agg(F.min("client_key").alias("kept_key"))
+    return (members.join(kept, "cluster_id").where("client_key <> kept_key")
+            .select("client_key", "kept_key"))
+
+
 ship_by_value(sys.modules[__name__])

@@ -28,7 +28,8 @@ from orderstar.operators.cleaning import clean_staged_rows, null_tokens
 from orderstar.operators.constraints import rule_columns
 from orderstar.operators.dedup import dedup_orders
 from orderstar.operators.dimensions import CLIENT, PRODUCT, assign_keys, max_key
-from orderstar.operators.files import file_order_key
+from orderstar.operators.files import file_day, file_order_key
+from orderstar.operators.operations import late_arrivals
 from orderstar.plans.store import NULL_PART, StarStore, month_part
 from orderstar.schemas import (FACT_COLUMNS, FACT_SCHEMA, IMMUTABLE_FACT_COLUMNS, MUTABLE_FACT_COLUMNS,
                                STAGED_COLUMNS)
@@ -102,9 +103,20 @@ def _member_first_names(ok_rows: DataFrame, spec: tuple) -> DataFrame:
                  .alias(name_col)))
 
 
+def _new_members(stored: DataFrame, ok_rows: DataFrame, spec: tuple) -> DataFrame:
+    return _member_first_names(ok_rows, spec).join(stored.select(spec[1]), spec[1], "left_anti")
+
+
+def kept_names(stored: DataFrame, ok_rows: DataFrame, spec: tuple) -> DataFrame:
+    """(id, kept_name) of the dimension after the replay, without numbering its new members."""
+    _, id_col, name_col, _ = spec
+    return (stored.select(id_col, name_col).unionByName(_new_members(stored, ok_rows, spec).select(id_col, name_col))
+            .toDF("id", "kept_name"))
+
+
 def _grow(stored: DataFrame, ok_rows: DataFrame, spec: tuple) -> DataFrame:
     key_col, id_col, name_col, _ = spec
-    fresh = _member_first_names(ok_rows, spec).join(stored.select(id_col), id_col, "left_anti")
+    fresh = _new_members(stored, ok_rows, spec)
     keyed, _ = assign_keys(fresh, id_col, key_col, max_key(stored, key_col))
     return stored.select(key_col, id_col, name_col).unionByName(keyed.select(key_col, id_col, name_col))
 
@@ -184,8 +196,12 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     return Replay(batch_rows, stored, clients0, products0, ok_rows, file_log, rejects, scratch)
 
 
-def write_replay(store: StarStore, result: Replay, label: str = "backfill") -> str:
-    """Persist a replay as one committed run: dimensions, fact months, rejects, log rows."""
+def write_replay(store: StarStore, result: Replay, label: str = "backfill",
+                 staging: DataFrame | None = None) -> str:
+    """Persist a replay as one committed run: dimensions, fact months, rejects, log rows.
+
+    ``staging`` becomes the staging table of the run; without it the run has none.
+    """
     run = store.new_run(label)
     store.write_dim(run, "client_dim", result.clients)
     store.write_dim(run, "product_dim", result.products)
@@ -197,6 +213,9 @@ def write_replay(store: StarStore, result: Replay, label: str = "backfill") -> s
               .distinct().collect()]
     entries = [("client_dim", "", run.run_id), ("product_dim", "", run.run_id)]
     entries += [("order_facts", m, run.run_id) for m in months]
+    if staging is not None:
+        staging.select(*STAGED_COLUMNS).write.parquet(f"{run.path}/staging")
+        entries.append(("staging", "", run.run_id))
     manifest = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(p).alias("part"),
                                   F.lit(r).alias("run_id")) for t, p, r in entries])
     # one outcome row per file, in replay order; the last successful row commits the run
@@ -255,20 +274,81 @@ def upsert_change_summary(result: Replay) -> DataFrame:
                                      for c in ("inserted", "changed", "unchanged")]))
 
 
-CONFLICT_FIELDS = ["client_id", "product_id", "order_date", "region", "sales_rep"]
+def facts_with_business_ids(result: Replay) -> DataFrame:
+    """The facts before the replay, with client and product ids beside their keys."""
+    return (result.stored
+            .join(result.clients0.select("client_key", "client_id"), "client_key", "left")
+            .join(result.products0.select("product_key", "product_id"), "product_key", "left"))
+
+
+def monthly_revenue_restatement(result: Replay) -> DataFrame:
+    """Per order month: orders and revenue when the month closed, and in the end.
+
+    An order keeps its first order date, so its month is known from its first
+    version; the closing values are those of its last version in a file dated
+    within that month or before.  One shuffle by order id serves both the window
+    and the aggregate.
+    """
+    cols = ["order_id", "quantity", "unit_price", "order_date", "seq"]
+    versions = (result.stored.withColumn("seq", F.lit(STORED_SEQ)).select(*cols)
+                .unionByName(result.batch_rows.select(*cols)))
+    first_date = F.first("order_date").over(Window.partitionBy("order_id").orderBy("seq"))
+    closed = F.col("seq") < F.date_format(F.add_months("order_month", 1), "yyyyMMdd")
+    amount = F.struct((F.col("quantity") * F.col("unit_price")).alias("revenue"))
+    orders = (versions.withColumn("order_month", F.trunc(first_date, "MM"))
+              .where(F.col("order_month").isNotNull())
+              .groupBy("order_id", "order_month")
+              .agg(F.max_by(amount, F.when(closed, F.col("seq"))).alias("_closing"),
+                   F.max_by(amount, "seq").alias("_final")))
+    return orders.groupBy("order_month").agg(
+        F.count("_closing").alias("closing_orders"),
+        F.sum("_closing.revenue").cast("decimal(31,2)").alias("closing_revenue"),
+        F.count("_final").alias("final_orders"),
+        F.sum("_final.revenue").cast("decimal(31,2)").alias("final_revenue"))
+
+
+# Columns an order keeps from its first version, with business ids for keys.
+FIRST_WINS = ["client_id", "product_id", "order_date", "region", "sales_rep"]
+
+
+def late_file_impact(result: Replay, manifest: DataFrame) -> DataFrame:
+    """Orders of late files that end up different when files load as they arrived.
+
+    Whether a file fails does not depend on the others, so both loads write the
+    same rows and differ only in which version is first and which is last: one
+    aggregate per order answers both.  A file arrives with its first delivery;
+    one the manifest lacks, at six on the day in its name.
+    """
+    arrivals = manifest.groupBy("export_file").agg(F.min("arrived_at").cast("timestamp").alias("_listed"))
+    expected = F.to_timestamp(F.concat(F.date_format(file_day("export_file"), "yyyy-MM-dd"), F.lit(" 06:00:00")))
+    cols = ["order_id", *FIRST_WINS, *MUTABLE_FACT_COLUMNS, "seq", "arrival"]
+    rows = (result.batch_rows.join(arrivals, "export_file", "left")
+            .withColumn("arrival", F.struct(F.coalesce("_listed", expected).alias("at"), "seq")))
+    stored = (facts_with_business_ids(result).withColumn("seq", F.lit(STORED_SEQ))
+              .withColumn("arrival", F.struct(F.lit(None).cast("timestamp").alias("at"), "seq")))
+    first, last = F.struct(*FIRST_WINS), F.struct(*MUTABLE_FACT_COLUMNS)
+    orders = (stored.select(*cols).unionByName(rows.select(*cols)).groupBy("order_id")
+              .agg(F.min_by(first, "seq").alias("_first"), F.min_by(first, "arrival").alias("_first_arrived"),
+                   F.max_by(last, "seq").alias("_last"), F.max_by(last, "arrival").alias("_last_arrived")))
+    groups = {c: "_first" for c in FIRST_WINS} | {c: "_last" for c in MUTABLE_FACT_COLUMNS}
+    changed = orders.select("order_id", F.array_compact(F.array(*[
+        F.when(~F.col(f"{groups[c]}.{c}").eqNullSafe(F.col(f"{groups[c]}_arrived.{c}")), F.lit(c))
+        for c in sorted(groups)])).alias("changed_fields")).where(F.size("changed_fields") > 0)
+    return (result.batch_rows.select("export_file", "order_id")
+            .join(late_arrivals(manifest).select("export_file"), "export_file", "left_semi")
+            .join(changed, "order_id")
+            .select("export_file", "order_id", "changed_fields"))
 
 
 def immutable_field_conflicts(result: Replay) -> DataFrame:
     """Written batch rows of known orders whose never-updated fields disagree with the stored order."""
-    stored = (result.stored
-              .join(result.clients0.select("client_key", "client_id"), "client_key", "left")
-              .join(result.products0.select("product_key", "product_id"), "product_key", "left")
-              .select("order_id", *CONFLICT_FIELDS, F.lit(None).cast("string").alias("export_file"),
+    stored = (facts_with_business_ids(result)
+              .select("order_id", *FIRST_WINS, F.lit(None).cast("string").alias("export_file"),
                       F.lit(STORED_SEQ).alias("seq")))
-    ids = stored.unionByName(result.batch_rows.select("order_id", *CONFLICT_FIELDS, "export_file", "seq"))
+    ids = stored.unionByName(result.batch_rows.select("order_id", *FIRST_WINS, "export_file", "seq"))
     w = Window.partitionBy("order_id").orderBy("seq")
     wf = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.first(F.struct(*CONFLICT_FIELDS)).over(wf)
+    first = F.first(F.struct(*FIRST_WINS)).over(wf)
     v = (ids.select("*", first.alias("_stored"), F.row_number().over(w).alias("_rn"))
          .where(F.col("export_file").isNotNull() & (F.col("_rn") > 1)))
 
@@ -279,6 +359,6 @@ def immutable_field_conflicts(result: Replay) -> DataFrame:
         F.when(~F.col(f).eqNullSafe(F.col(f"_stored.{f}")),
                F.struct(F.lit(f).alias("field"), text(f"_stored.{f}").alias("stored_value"),
                         text(f).alias("incoming_value")))
-        for f in CONFLICT_FIELDS])
+        for f in FIRST_WINS])
     return (v.select("order_id", "export_file", F.explode(F.array_compact(diffs)).alias("d"))
             .select("order_id", "export_file", "d.field", "d.stored_value", "d.incoming_value"))
