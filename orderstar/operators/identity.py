@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFra
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    round_no = 0
+    round_no, cached = 0, []
     while True:
         round_no += 1
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
@@ -82,7 +82,12 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFra
         updated = (stepped.join(jumps, stepped["next"] == jumps["_via"], "left")
                    .select("node", F.least("next", F.coalesce("_jump", "next")).alias("next"), "label")
                    .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.cache()
+        if round_no % checkpoint_every == 0:
+            updated = updated.checkpoint(eager=True)
+            while cached:  # the checkpoint no longer needs them
+                cached.pop().unpersist()
+        else:
+            cached.append(updated.cache())
         changed = updated.where("_changed").take(1)
         labels = updated.select("node", "label")
         if not changed:
