@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.config import ensure_checkpoint_dir, ship_by_value
+from orderstar.config import ship_by_value
 from orderstar.schemas import CLIENT_PLACEHOLDER
+from orderstar.sources.tables import materialize
 
 
 def _normalize_text(s: str | None) -> str | None:
@@ -58,7 +59,7 @@ def client_name_variants(dim: DataFrame, staged: DataFrame) -> DataFrame:
             .where(F.size("variants") >= 2))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for a bipartite node-key membership table ``edges(node, key)``.
 
     Label propagation to a fixed point: every key takes the smallest label of
@@ -66,33 +67,22 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 2) -> DataFra
     of its label (pointer jumping, which halves long chains each round).
     Labels only shrink, so the loop ends, with each component labelled by its
     smallest node; there is no round limit that could stop it early.
-    Lineage is cut with reliable checkpoints.
+
+    Each round is written to the work folder, so a lost executor costs a
+    re-read.  The jump then joins two stored columns, which lets Spark split
+    the label that most nodes of a large component share.  Rows without a node
+    or a key link nothing and are left out.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    round_no, cached = 0, []
+    edges = materialize(edges.select("node", "key").dropna().distinct(), "component-edges")
+    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     while True:
-        round_no += 1
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("new"))
-        stepped = (labels.join(proposed, "node", "left")
-                   .select("node", "label", F.least("label", F.coalesce("new", "label")).alias("next")))
+        proposed = edges.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("next"))
+        stepped = materialize(labels.join(proposed, "node"), "component-labels")
+        if not stepped.where("next < label").take(1):
+            return stepped.select("node", F.col("next").alias("component"))
         jumps = stepped.select(F.col("node").alias("_via"), F.col("next").alias("_jump"))
-        updated = (stepped.join(jumps, stepped["next"] == jumps["_via"], "left")
-                   .select("node", F.least("next", F.coalesce("_jump", "next")).alias("next"), "label")
-                   .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-            while cached:  # the checkpoint no longer needs them
-                cached.pop().unpersist()
-        else:
-            cached.append(updated.cache())
-        changed = updated.where("_changed").take(1)
-        labels = updated.select("node", "label")
-        if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
+        labels = stepped.join(jumps, stepped["next"] == jumps["_via"]).select("node", F.col("_jump").alias("label"))
 
 
 def client_identity_resolution(dim: DataFrame, staged: DataFrame) -> DataFrame:
