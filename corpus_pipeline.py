@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.llm import exact_dedup, language, mixing, ngram_join, pieces
-from orderstar.llm.common import materialize, read_documents
+from orderstar.llm.common import read_documents
+from orderstar.sources.tables import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: written intermediate tables and vectorized text hashing."""
+"""Helpers the corpus operators share: reading documents and vectorized text hashing."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.config import new_work_dir, ship_by_value
+from orderstar.config import ship_by_value
 from orderstar.sources.tables import read_table
 
 CHUNK_BYTES = 4 << 20  # text handled at once inside a task; a longer single text is its own chunk
@@ -31,17 +31,6 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps then start from files every executor can read, so a lost
-    executor costs a re-read instead of the whole computation.
-    """
-    path = f"{new_work_dir(df.sparkSession, label)}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (a bijection), so that every output bit depends on every input bit."""
     x = np.asarray(x, np.uint64)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import materialize, read_documents
+from orderstar.llm.common import read_documents
+from orderstar.sources.tables import materialize
 
 RUNS = 64
 FAN_IN = 8

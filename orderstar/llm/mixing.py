@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import WORD_PATTERN, materialize, read_documents
+from orderstar.llm.common import WORD_PATTERN, read_documents
+from orderstar.sources.tables import materialize
 
 WEIGHTS = (5, 2, 1)        # repeated over the sources in code point order
 MAX_REPEATS = 3            # no document is used more often than this

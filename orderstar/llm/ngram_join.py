@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.config import ship_by_value
-from orderstar.llm.common import materialize, mix, read_documents, shingles_of, sorted_groups, text_slices, words_of
+from orderstar.llm.common import mix, read_documents, shingles_of, sorted_groups, text_slices, words_of
 from orderstar.operators.identity import connected_components
+from orderstar.sources.tables import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

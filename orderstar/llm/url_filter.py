@@ -10,8 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import materialize
-from orderstar.sources.tables import read_table
+from orderstar.sources.tables import materialize, read_table
 
 # host, path, verdict; a rule covers subdomains and every path that begins with its own
 URL_RULES = [
