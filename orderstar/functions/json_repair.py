@@ -123,7 +123,10 @@ def leaf_sql(v: str, column: str, json_text: str | None = None) -> str:
     if column in ("is_bulk", "is_international"):
         return f"CASE WHEN {kind} IN ('BIGINT', 'STRING', 'BOOLEAN') THEN {text_to_bool_sql(text)} END"
     if json_text:
-        written = f"from_json({json_text}, '{_LEAF_TEXTS}').{path[2:]}"
+        # the JSON reader shortens 1.50, so the number is looked up in the text: after its name, with its value
+        number = f"regexp_extract_all({json_text}, '\"{path.rsplit('.', 1)[1]}\"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"
+        written = (f"coalesce(try_element_at(filter({number}, n -> try_cast(n AS DOUBLE) = try_cast({text} AS DOUBLE)), -1), "
+                   f"from_json({json_text}, '{_LEAF_TEXTS}').{path[2:]})")
         return f"CASE WHEN {kind} LIKE 'DECIMAL%' OR {kind} = 'DOUBLE' THEN {written} ELSE {text} END"
     return text
 

@@ -120,6 +120,15 @@ def test_flatten_leaves(spark):
     assert (got[4].shipping_priority, got[4].is_bulk, got[4].is_international) == (None, None, True)
 
 
+def test_flatten_keeps_numbers_as_written(spark):
+    rows = [('{"shipping":{"method":1.50,"instructions":-0.10},"device":{"platform":1e3,"version" : 10.0}}',),
+            ('{"device":{"version":3.0,"version":2.500},"meta":{"version":7.0}}',)]
+    got = cleaning.flatten_operational_json(spark.createDataFrame(rows, "operational_data string")).collect()
+    assert (got[0].shipping_method, got[0].shipping_instructions, got[0].device_platform,
+            got[0].device_version) == ("1.50", "-0.10", "1e3", "10.0")
+    assert got[1].device_version == "2.500"
+
+
 def test_null_tokens_are_exact(spark):
     from tests.helpers import staged_rows
     row = ("f", 1, "None", " None", "NONE", "  ", "", "N/A", "nan", "NaN", "-nan", "NULL", "NA", "#N/A N/A", "x")
