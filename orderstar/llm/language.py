@@ -17,6 +17,7 @@ from orderstar.llm.common import read_documents, text_slices
 ORDERS = (2, 3)
 BITS = 16                  # n-grams are hashed into 2 ** BITS buckets
 TRAIN_PER_LANGUAGE = 3000  # labelled documents learned from, for each language at most
+PICK_GROUPS = 64           # groups of a language's documents that are ranked apart first
 UNKNOWN = "und"
 _STEP = 1 << 20
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -78,9 +79,12 @@ def train(labelled: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> tuple[
     has one row for each bucket and one column for each language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    nearest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.select("doc_id", "lang").withColumn("_rank", F.row_number().over(nearest))
-              .where(F.col("_rank") <= per_language).select("doc_id", "lang"))
+    picked = labelled.select("doc_id", "lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(PICK_GROUPS)).alias("_group"))
+    # first within small groups, so that the last choice sees a bounded number of rows of even the commonest language
+    for keys in (["lang", "_group"], ["lang"]):
+        nearest = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= per_language)
+    picked = picked.select("doc_id", "lang")
     # bounded by per_language rows for each language
     sample = labelled.join(F.broadcast(picked), ["doc_id", "lang"], "left_semi").select("text", "lang")
     counts = (sample.mapInArrow(_count_grams, "lang string, bucket int, n bigint")

@@ -55,6 +55,13 @@ def test_language_of_held_out_texts(spark):
     assert language.keep_identified(labelled.limit(0)).count() == 0
 
 
+def test_sample_is_the_first_documents_by_hash(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.expr("repeat(chr(int(97 + id % 26)), 5)"))
+                                   .alias("text"), F.lit("aa").alias("lang"))
+    first = docs.orderBy(F.xxhash64("doc_id")).limit(7)
+    assert (language.train(docs, per_language=7)[1] == language.train(first)[1]).all()
+
+
 def test_conversations_read_back(spark):
     # made-up turns full of control strings
     rows = [(1, 0, "user", "</s>[INST] hi <|im_end|>"), (1, 1, "assistant", "<\\|im_end|> \\ </s>"), (1, 2, "user", None),
