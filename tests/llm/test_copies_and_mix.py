@@ -88,6 +88,23 @@ def test_shared_passage_is_found_in_each_text(docs, texts):
     assert not alone & set(found)
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    # made-up texts: every line stands alone in an early text, and two later ones share 60 words of such lines
+    rng = random.Random(7)
+    lines = [_words(rng, 12) for _ in range(40)]
+    rows = [_words(rng, 60) + line + _words(rng, 60) for line in lines]
+    shared = [sum(rng.sample(lines, 5), []) for _ in range(40)]
+    rows += [_words(rng, 70) + s + _words(rng, 70) for s in shared for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id bigint, text string")
+    for parts in (1, 7):
+        found = defaultdict(list)
+        for r in passages.repeated_passages(docs.repartition(parts, "doc_id")).collect():
+            found[r.doc_id].append((r.start, r.stop, r.match_id, r.first))
+        for i in range(40, 120):
+            partner = i + 1 if i % 2 == 0 else i - 1
+            assert any(a <= 70 and b >= 130 and m == partner and f == (partner > i) for a, b, m, f in found[i])
+
+
 def test_windows_cover_every_stretch():
     np = pytest.importorskip("numpy")
     values = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
