@@ -105,6 +105,20 @@ def test_passages_of_frequent_lines_are_found(spark):
             assert any(a <= 70 and b >= 130 and m == partner and f == (partner > i) for a, b, m, f in found[i])
 
 
+def test_changed_passages_are_found_with_the_stated_recall(spark):
+    # made-up texts: pairs share 50 words of which two differ, so that 37 of 46 shingles are left
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        passage = [f"p{i}w{k}" for k in range(50)]
+        changed = [*passage[:22], "other", *passage[23:26], "word", *passage[27:]]
+        rows += [[f"t{i}a{k}" for k in range(rng.randrange(40, 90))] + passage,
+                 [f"t{i}b{k}" for k in range(rng.randrange(40, 90))] + changed]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id bigint, text string")
+    found = {r.doc_id // 2 for r in passages.repeated_passages(docs).collect() if r.match_id == r.doc_id ^ 1}
+    assert len(found) >= 0.99 * 600
+
+
 def test_windows_cover_every_stretch():
     np = pytest.importorskip("numpy")
     values = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
