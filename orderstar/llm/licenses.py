@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import heapq
 import sys
 from collections.abc import Iterator
 
@@ -74,25 +76,49 @@ class TemplateIndex:
         return np.repeat(hit, n), self.template[entry], self.place[entry]
 
 
+def _closest(words: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+    """Matched words, first and last word of the shortest stretch near one diagonal that matches most of a template."""
+    pairs = align(words, text, shift)
+    if not pairs:
+        return None
+    # read backwards from the earliest end, the alignment starts as late as it can
+    end = pairs[-1][1]
+    back = align(words[::-1], text[:end + 1][::-1], end - len(words) + 1 - shift)
+    return len(pairs), end - back[-1][1], end
+
+
 def _matches(index: TemplateIndex, text: np.ndarray, hits: np.ndarray, min_coverage: float) -> list[tuple]:
     """Licences in one text: (template, coverage, first word, last word), the fullest and closest match of each stretch.
 
-    ``hits`` has a row (template, diagonal) for each fingerprint found.
+    ``hits`` has a row (template, diagonal) for each fingerprint found.  Every
+    diagonal is aligned, and again in the text before and behind what is taken,
+    so notices that stand close together are all found.
     """
-    hits = hits[np.lexsort(hits.T[::-1])]
-    starts = np.flatnonzero(np.concatenate([[True], (np.diff(hits[:, 0]) != 0) | (np.diff(hits[:, 1]) > BAND)]))
-    found = []
-    for template, shift in hits[starts].tolist():
+    found: list[tuple] = []
+
+    def search(template: int, shift: int, lo: int, hi: int) -> None:
         words = index.words[template]
-        pairs = align(words, text, shift)
-        if pairs and len(pairs) >= min_coverage * len(words):
-            begin, end = pairs[0][1], pairs[-1][1]
-            found.append((2 * len(pairs) - (end - begin + 1), len(pairs) / len(words), -template, begin, end))
+        lo, hi = max(lo, shift - BAND), min(hi, shift + len(words) + BAND)
+        if hi - lo < min_coverage * len(words) or hi <= lo:
+            return
+        best = _closest(words, text[lo:hi], shift - lo)
+        if best and best[0] >= min_coverage * len(words):
+            matched, begin, end = best[0], lo + best[1], lo + best[2]
+            heapq.heappush(found, (end - begin + 1 - 2 * matched, -matched / len(words), template, begin, end, shift, lo, hi))
+
+    for template, shift in np.unique(hits, axis=0).tolist():
+        search(template, shift, 0, len(text))
     kept: list[tuple] = []
-    for _, coverage, template, begin, end in sorted(found, reverse=True):
-        if all(end < b or begin > e for _, _, b, e in kept):
-            kept.append((-template, coverage, begin, end))
-    return sorted(kept, key=lambda m: m[2])
+    while found:
+        _, coverage, template, begin, end, shift, lo, hi = heapq.heappop(found)
+        at = bisect.bisect_right(kept, end, key=lambda m: m[2])
+        if at and kept[at - 1][3] >= begin:
+            begin, end = kept[at - 1][2:]
+        else:
+            kept.insert(at, (template, -coverage, begin, end))
+        search(template, shift, lo, begin)
+        search(template, shift, end + 1, hi)
+    return kept
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = LICENSE_TEMPLATES,

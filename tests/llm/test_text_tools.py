@@ -89,6 +89,22 @@ def test_licenses_are_found_with_small_changes(spark):
     assert (got[1].start, got[1].matched) == (9, "Released under the MIT license")
 
 
+def test_close_license_notices_are_all_found(spark):
+    # a made-up dependency list, and partial mentions just before a notice
+    names = ["MIT", "BSD-2-Clause", "MIT", "MIT", "Apache-2.0"] * 4
+    wording = {"MIT": "the MIT License", "BSD-2-Clause": "the BSD 2-Clause License", "Apache-2.0": "the Apache License, Version 2.0"}
+    docs = spark.createDataFrame([
+        (1, "\n".join(f"lib{i}: Released under the MIT License" for i in range(20))),
+        (2, "\n".join(f"lib{i}: Released under {wording[n]}" for i, n in enumerate(names))),
+        (3, "Released under the, released under the, released under the, released under the MIT License")],
+        "doc_id bigint, text string")
+    got = {i: [] for i in (1, 2, 3)}
+    for r in licenses.scan_licenses(docs).orderBy("doc_id", "start").collect():
+        assert r.matched.startswith("eleased", 1) and len(r.matched) < 50
+        got[r.doc_id].append(r.license)
+    assert got == {1: ["MIT"] * 20, 2: names, 3: ["MIT"]}
+
+
 def test_alignment_is_the_longest_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(50):
