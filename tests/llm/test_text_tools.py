@@ -105,6 +105,26 @@ def test_close_license_notices_are_all_found(spark):
     assert got == {1: ["MIT"] * 20, 2: names, 3: ["MIT"]}
 
 
+def test_the_closest_license_header_wins(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = dict(licenses.LICENSE_TEMPLATES)["BSD-2-Clause"].replace("Released under the BSD 2-Clause License", "")
+    texts = {
+        "GPL-2.0": gnu.format("program", "General Public License", 2), "GPL-3.0": gnu.format("file", "General Public License", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", 2.1),
+        "LGPL-3.0": gnu.format("program", "Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", 3), "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + " 3. Neither the name of the University nor the names of its contributors may be used to endorse "
+                              "or promote products derived from this software without specific prior written permission.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL "
+                   "was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-ND-3.0": "Creative Commons Legal Code\n\nAttribution-NonCommercial-NoDerivs 3.0 Unported"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect())
+    assert got == sorted((name, name) for name in texts)
+
+
 def test_alignment_is_the_longest_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(50):
