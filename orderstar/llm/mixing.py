@@ -148,11 +148,11 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
                               - F.col("size"))
             .join(starts, ["number", "block"])
             .withColumn("extra", once_more)
+            .withColumn("draws", F.expr("""filter(transform(coalesce(uses, array()), u -> named_struct(
+                                               'shard', u.shard, 'repeat', u.repeat,
+                                               'words', IF(u.repeat < full, size, extra))), d -> d.words > 0)"""))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("full") * F.col("size") + F.col("extra")).alias("taken"),
-                    F.expr("""filter(transform(coalesce(uses, array()), u -> named_struct(
-                                  'shard', u.shard, 'repeat', u.repeat,
-                                  'words', IF(u.repeat < full, size, extra))), d -> d.words > 0)""").alias("draws")))
+                    F.expr("aggregate(draws, 0L, (words, d) -> words + d.words)").alias("taken"), "draws"))
 
 
 def mixed_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
@@ -173,5 +173,5 @@ def mixed_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> Dat
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the standard mix of sources takes."""
-    return mix_sources(read_documents(spark, folder)).drop("draws")
+    """How many words of each document the standard mix of sources takes, and in which shards."""
+    return mix_sources(read_documents(spark, folder))

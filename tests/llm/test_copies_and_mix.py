@@ -177,3 +177,10 @@ def test_empty_tables_and_clashing_columns(spark, docs):
     assert ngram_join.drop_near_copies(odd).columns == odd.columns
     assert mixing.mixed_documents(odd, shards=4).columns == odd.columns
     assert passages.repeated_passages(odd).count() >= 0
+
+
+def test_standard_mix_lists_the_draws_behind_its_words(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "read_documents", lambda *_: docs)
+    rows = mixing.source_mix(spark, "").collect()
+    assert any(len(r.draws) > 1 for r in rows) and len({d.shard for r in rows for d in r.draws}) > 1
+    assert all(r.taken == sum(d.words for d in r.draws) for r in rows)
