@@ -76,9 +76,10 @@ def judge_urls(urls: DataFrame, rules=URL_RULES, train_rows: int = TRAIN_ROWS, s
     """Every row of ``urls`` (page_id, url) with ``host, path, rule, verdict, block_probability``.
 
     A url that a rule covers gets the rule's verdict.  These urls also are the
-    labelled examples, at most ``train_rows`` of them, picked by a hash of the
-    url, from which the trees learn to judge the others.  The host and path
-    themselves are not features, only their form.
+    labelled examples from which the trees learn to judge the others.  Host
+    suffixes are counted over all of them; the trees are fitted on at most
+    ``train_rows``, picked by a hash of the url.  The host and path themselves
+    are not features, only their form.
 
     A null url, or one without ``://``, has an empty host and path and is
     judged by its form.  Where the rules cover no url, the model has nothing to learn
@@ -88,10 +89,11 @@ def judge_urls(urls: DataFrame, rules=URL_RULES, train_rows: int = TRAIN_ROWS, s
     host, path = url_parts(F.col("url"))
     judged = (urls.select("page_id", "url", host.alias("host"), path.alias("path"))
               .withColumn("match", matching_rule(rules)))
-    sample = (judged.where("match IS NOT NULL").orderBy(F.xxhash64(F.lit(seed), "url"), "page_id").limit(train_rows)
-              .withColumn("label", (F.col("match.verdict") == "block").cast("double")))
+    labelled = (judged.where("match IS NOT NULL")
+                .withColumn("label", (F.col("match.verdict") == "block").cast("double")))
+    sample = labelled.orderBy(F.xxhash64(F.lit(seed), "url"), "page_id").limit(train_rows)
     sample = materialize(lexical_features(sample), "url-sample")
-    suffixes = materialize(suffix_statistics(sample), "url-suffixes")
+    suffixes = materialize(suffix_statistics(lexical_features(labelled).select("suffix", "label")), "url-suffixes")
     labels = [r["label"] for r in sample.select("label").distinct().collect()]
 
     def vectors(rows: DataFrame) -> DataFrame:

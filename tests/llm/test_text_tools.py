@@ -176,6 +176,14 @@ def test_url_trees_learn_the_form(spark):
     assert url_filter.judge_urls(asked.limit(0)).count() == 0
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    urls = spark.range(60).selectExpr("id AS page_id", "concat('http://a.', IF(id = 7, 'net', 'com'), '/', id) AS url")
+    counted, count = [], url_filter.suffix_statistics
+    monkeypatch.setattr(url_filter, "suffix_statistics", lambda rows: counted.append(count(rows)) or counted[-1])
+    url_filter.judge_urls(urls, rules=[("com", "/", "allow"), ("net", "/", "allow")], train_rows=5)
+    assert {r.suffix: round(r.suffix_share * 60) for r in counted[0].collect()} == {"com": 59, "net": 1}
+
+
 def test_document_queries_run(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     held_out = language.document_languages(spark, folder).join(
