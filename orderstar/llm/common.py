@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,11 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def worker_memory() -> dict:
+    """Values that a Python worker process keeps for its next tasks; each worker has its own."""
+    return vars(sys.modules.setdefault("orderstar_worker_memory", ModuleType("orderstar_worker_memory")))
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``<folder>/documents.parquet``: doc_id, text, lang, source, n_chars."""
     return read_table(spark, folder, "documents")

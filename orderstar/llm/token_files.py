@@ -18,7 +18,7 @@ import sys
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderstar.config import new_work_dir, ship_by_value
-from orderstar.llm.common import read_documents, text_slices
+from orderstar.llm.common import read_documents, text_slices, worker_memory
 from orderstar.sources.tables import materialize
 
 END_ID = 2
 FILE_TOKENS = 1 << 22     # a file is closed when it holds so many tokens
 RANK_BITS = 512           # bits between two entries of a rank directory
-KNOWN_WORDS = 1 << 19     # distinct words a task remembers
+KNOWN_WORDS = 1 << 20     # distinct words a worker remembers
 MAGIC = b"DACTOKEN"
 _HEADER = "<8s6q"  # magic, range, number in it, documents, those without an id, tokens, levels
 
@@ -165,18 +165,16 @@ class WordEncoder:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.number) > KNOWN_WORDS:
             self._forget()
-        known = len(self.number)
         words, ends = [], [0]
         for text in texts:
             words += map(self.number.__getitem__, text.replace("\n", " ").split(" "))
             ends.append(len(words))
-        new = list(self.number)[known:] if len(self.number) > known else []
+        new = list(islice(reversed(self.number), len(self.number) - len(self.begin)))[::-1]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            length = np.array([len(x) for x in found], np.int64)
+            ids, length = whole_texts(self.tokenizer)(new)
             self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
             self.length = np.concatenate([self.length, length])
-            self.ids = np.concatenate([self.ids, *[np.array(x, np.uint32) for x in found]])
+            self.ids = np.concatenate([self.ids, ids])
         words = np.array(words, np.int64)
         length = self.length[words]
         before = np.concatenate([[0], np.cumsum(length)])
@@ -187,8 +185,8 @@ class WordEncoder:
 def whole_texts(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """Encodes whole texts, for tokenizers to which white space matters."""
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
+        found = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
     return encode
 
 
@@ -211,7 +209,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, by_word:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder = (WordEncoder if by_word else whole_texts)(Tokenizer.from_str(shared.value))
+        memory, made_for = worker_memory(), (by_word, shared.value)
+        if memory.get("encoder_of") != made_for:
+            memory["encoder"] = (WordEncoder if by_word else whole_texts)(Tokenizer.from_str(shared.value))
+            memory["encoder_of"] = made_for
+        encoder = memory["encoder"]
         number, doc_ids, lengths, held = 0, [], [], []
 
         def close() -> pa.RecordBatch:
