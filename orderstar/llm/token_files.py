@@ -171,7 +171,9 @@ class WordEncoder:
             ends.append(len(words))
         new = list(islice(reversed(self.number), len(self.number) - len(self.begin)))[::-1]
         if new:
-            ids, length = whole_texts(self.tokenizer)(new)
+            # as words of one text, which is cheaper than as many texts
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, length = np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
             self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
             self.length = np.concatenate([self.length, length])
             self.ids = np.concatenate([self.ids, ids])
