@@ -235,11 +235,11 @@ def seeded_store(spark: SparkSession, folder: str, label: str) -> StarStore:
     return store
 
 
-def largest_file(rows: DataFrame) -> str:
-    """The export file with the most staged rows, ties to the smallest name."""
+def largest_file(rows: DataFrame) -> str | None:
+    """The export file with the most staged rows, ties to the smallest name; none without rows."""
     top = (rows.groupBy("export_file").count()
            .orderBy(F.col("count").desc(), F.col("export_file").asc()).limit(1).collect())
-    return top[0]["export_file"]
+    return top[0]["export_file"] if top else None
 
 
 def daily_load(spark, folder, export_file: str | None = None, on_error: str = "fail"):
@@ -247,7 +247,8 @@ def daily_load(spark, folder, export_file: str | None = None, on_error: str = "f
     store = seeded_store(spark, folder, "daily_load")
     raw = read_staging(spark, folder)
     export_file = export_file or largest_file(raw)
-    _daily_load(store, raw.where(F.col("export_file") == export_file), export_file, on_error)
+    if export_file is not None:
+        _daily_load(store, raw.where(F.col("export_file") == export_file), export_file, on_error)
     return facts_with_ids(store)
 
 
@@ -256,7 +257,8 @@ def fact_upsert(spark, folder, export_file: str | None = None):
     store = seeded_store(spark, folder, "fact_upsert")
     raw = read_staging(spark, folder)
     export_file = export_file or largest_file(raw)
-    upsert_file(store, raw.where(F.col("export_file") == export_file), export_file)
+    if export_file is not None:
+        upsert_file(store, raw.where(F.col("export_file") == export_file), export_file)
     return facts_as_text(store.facts())
 
 
