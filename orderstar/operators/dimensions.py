@@ -81,18 +81,22 @@ def new_members(dim: DataFrame, staged: DataFrame, spec: tuple) -> DataFrame:
     return names.join(dim.select(id_col), id_col, "left_anti")
 
 
+def added_members(dim: DataFrame, staged: DataFrame, spec: tuple) -> tuple[DataFrame, int]:
+    """The batch's new members with fresh keys above the dimension's maximum, and their number."""
+    key_col, id_col, name_col, _ = spec
+    fresh = new_members(dim, staged, spec)
+    keys, n_added = assign_keys(fresh, id_col, key_col, max_key(dim, key_col))
+    return keys.select(key_col, id_col, name_col), n_added
+
+
 def grow_dimension(dim: DataFrame, staged: DataFrame, spec: tuple) -> tuple[DataFrame, int]:
-    """The dimension plus the batch's new members with fresh keys above the maximum.
+    """The dimension plus the batch's new members.
 
     Stored rows never change: insert-only, first name kept for ever.
     Returns the grown dimension and the number of members added.
     """
-    key_col, id_col, name_col, _ = spec
-    fresh = new_members(dim, staged, spec)
-    base = max_key(dim, key_col)
-    keys, n_added = assign_keys(fresh, id_col, key_col, base)
-    added = keys.select(key_col, id_col, name_col)
-    return dim.select(key_col, id_col, name_col).unionByName(added), n_added
+    added, n_added = added_members(dim, staged, spec)
+    return dim.select(*added.columns).unionByName(added), n_added
 
 
 def first_file_names(staged: DataFrame, spec: tuple) -> DataFrame:

@@ -3,7 +3,7 @@
 Layout under one root folder::
 
     run_log/                      append-only run log (one small file per append)
-    runs/<run_id>/client_dim/     a dimension version, written only when it grew
+    runs/<run_id>/client_dim/     a dimension, or the members that a load added to it
     runs/<run_id>/product_dim/
     runs/<run_id>/order_facts/order_month=YYYY-MM/   rewritten months only
     runs/<run_id>/staging/        the run's staged batch
@@ -128,23 +128,19 @@ class StarStore:
         return [(e["table_name"], e["part"], e["run_id"]) for e in rows[0]["manifest"]]
 
     # ---- readers --------------------------------------------------------
-    def _table_path(self, table: str, manifest=None) -> str | None:
-        for t, _, rid in manifest if manifest is not None else self.manifest():
-            if t == table:
-                return f"{self.root}/runs/{rid}/{table}"
-        return None
+    def _table(self, table: str, schema, manifest=None) -> DataFrame:
+        """All parts of a table that isn't cut by month."""
+        manifest = manifest if manifest is not None else self.manifest()
+        paths = [f"{self.root}/runs/{rid}/{table}" for t, _, rid in manifest if t == table]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def clients(self, manifest=None) -> DataFrame:
-        path = self._table_path("client_dim", manifest)
-        if path is None:
-            return self.spark.createDataFrame([], CLIENT_DIM_SCHEMA)
-        return self.spark.read.schema(CLIENT_DIM_SCHEMA).parquet(path)
+        return self._table("client_dim", CLIENT_DIM_SCHEMA, manifest)
 
     def products(self, manifest=None) -> DataFrame:
-        path = self._table_path("product_dim", manifest)
-        if path is None:
-            return self.spark.createDataFrame([], PRODUCT_DIM_SCHEMA)
-        return self.spark.read.schema(PRODUCT_DIM_SCHEMA).parquet(path)
+        return self._table("product_dim", PRODUCT_DIM_SCHEMA, manifest)
 
     def fact_parts(self, manifest=None) -> dict[str, str]:
         manifest = self.manifest() if manifest is None else manifest
@@ -165,10 +161,7 @@ class StarStore:
 
     def staging(self, manifest=None) -> DataFrame:
         """The staging table as it was created or last reset: typed, and empty until a load stages rows."""
-        path = self._table_path("staging", manifest)
-        if path is None:
-            return self.spark.createDataFrame([], STAGED_SCHEMA)
-        return self.spark.read.schema(STAGED_SCHEMA).parquet(path)
+        return self._table("staging", STAGED_SCHEMA, manifest)
 
     # ---- writers --------------------------------------------------------
     def create(self) -> Run:
