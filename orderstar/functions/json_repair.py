@@ -105,6 +105,24 @@ _LEAF_TEXTS = ("STRUCT<shipping: STRUCT<method: STRING, priority: STRING, instru
                "flags: STRUCT<is_bulk: STRING, is_international: STRING>>")
 
 
+# Leaves that the analytics view types; the others are text.
+TYPED_LEAVES = ["shipping_priority", "is_bulk", "is_international"]
+
+
+def untyped_leaf_sql(v: str, column: str) -> str:
+    """The text of a typed leaf whose value doesn't fit its type, else null; a missing leaf and JSON null fit."""
+    return f"CASE WHEN {leaf_sql(v, column)} IS NULL THEN {leaf_text_sql(v, dict(OPERATIONAL_LEAVES)[column])} END"
+
+
+def strict_leaf_sql(v: str, column: str, json_text: str | None = None) -> str:
+    """``leaf_sql`` that fails on a value that doesn't fit the leaf's type."""
+    typed = leaf_sql(v, column, json_text)
+    if column not in TYPED_LEAVES:
+        return typed
+    bad = untyped_leaf_sql(v, column)
+    return f"CASE WHEN {bad} IS NULL THEN {typed} ELSE raise_error(concat('{column}: ', {bad})) END"
+
+
 def leaf_sql(v: str, column: str, json_text: str | None = None) -> str:
     """Typed leaf ``column`` of a VARIANT expression ``v``.
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderstar.config import apply_session_settings, new_work_dir
 from orderstar.functions.registry import register_cleaning_functions
-from orderstar.operators import (analytics, approx, cleaning, dedup, history, identity, models,
-                                 operations, outliers, quality, sampling)
+from orderstar.operators import (analytics, approx, cleaning, dedup, history, identity, json_shapes, models, operations,
+                                 outliers, quality, retention, sampling, typos, volume)
 from orderstar.operators.constraints import constraint_violations as _violations
 from orderstar.operators.constraints import rejects_summary as _rejects_summary
 from orderstar.operators.dimensions import (CLIENT, PRODUCT, assign_keys, first_file_names,
@@ -27,6 +27,7 @@ from orderstar.plans.compaction import compact_fact_months
 from orderstar.plans.daily import daily_load as _daily_load
 from orderstar.plans.daily import facts_with_ids, upsert_file
 from orderstar.plans.initial import initial_load as load_from_lines
+from orderstar.plans.outcomes import staged_row_outcomes as _row_outcomes
 from orderstar.plans.store import StarStore
 from orderstar.schemas import FACT_COLUMNS, ORDER_OUTPUT_COLUMNS
 from orderstar.sources import export_text
@@ -83,6 +84,11 @@ def flatten_operational_json(spark, folder):
     return cleaning.flatten_operational_json(facts.select("order_id", "operational_data")).drop("operational_data")
 
 
+def json_shape_inventory(spark, folder):
+    """Every path and type in the operational JSON, with the files that first and last had it."""
+    return json_shapes.json_shape_inventory(staged(spark, folder))
+
+
 def json_salvage(spark, folder):
     """Complete fields recovered from operational JSON that cannot be repaired."""
     return cleaning.json_salvage(staged(spark, folder))
@@ -216,6 +222,11 @@ def monthly_active_clients(spark, folder):
     return analytics.monthly_active_clients(view(spark, folder))
 
 
+def client_retention(spark, folder):
+    """New, kept, returned and lost clients of each month."""
+    return retention.client_retention(view(spark, folder))
+
+
 def international_share_by_region(spark, folder):
     """Share of international orders within each region."""
     return analytics.international_share_by_region(view(spark, folder))
@@ -294,6 +305,11 @@ def history_backfill(spark, folder):
     return facts_with_ids(_backfill(spark, folder, "fail", "backfill")).select(*ORDER_OUTPUT_COLUMNS)
 
 
+def strict_view_failures(spark, folder):
+    """JSON values of the facts after the backfill that the strict analytics view rejects."""
+    return cleaning.strict_view_failures(_backfill(spark, folder, "fail", "strict").facts(), is_text=False)
+
+
 def quarantine_load(spark, folder):
     """The backfill under the quarantine policy: violating rows set aside, the rest loads."""
     return facts_with_ids(_backfill(spark, folder, "quarantine", "quarantine")).select(*ORDER_OUTPUT_COLUMNS)
@@ -427,6 +443,16 @@ def file_quality_scorecard(spark, folder):
     return quality.file_quality_scorecard(read_staging(_session(spark), folder))
 
 
+def volume_level_shifts(spark, folder):
+    """Per desk: the successive levels of its files' sizes."""
+    return volume.volume_level_shifts(read_staging(_session(spark), folder))
+
+
+def staged_row_outcomes(spark, folder):
+    """For every staged row: whether it shaped a stored order, was overwritten, or was dropped, and why."""
+    return _row_outcomes(read_staging(_session(spark), folder))
+
+
 def load_counts(spark, folder):
     """Per export file: staged rows, rows with both ids, rows the upsert writes."""
     return quality.load_counts(staged(spark, folder))
@@ -558,6 +584,11 @@ def client_name_variants(spark, folder):
                                          staged(spark, folder))
 
 
+def misspelt_client_names(spark, folder):
+    """Client names one typing error apart."""
+    return typos.misspelt_client_names(staged(spark, folder))
+
+
 def client_name_scd1(spark, folder):
     """Type-1 client dimension: each client takes its latest real staged name."""
     return _scd1(read_table(spark, folder, "client_dim"), staged(spark, folder))

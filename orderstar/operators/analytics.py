@@ -20,12 +20,16 @@ REVENUE = "DECIMAL(31,2)"
 
 
 def orders_analytics(facts: DataFrame, clients: DataFrame, products: DataFrame,
-                     json_is_text: bool = True) -> DataFrame:
-    """19-column view: one row per fact whose client and product keys resolve."""
+                     json_is_text: bool = True, strict: bool = False) -> DataFrame:
+    """19-column view: one row per fact whose client and product keys resolve.
+
+    A ``strict`` view fails on a priority or flag that isn't one, where the usual one gives null.
+    """
     joined = (facts
               .join(clients.select("client_key", "client_id", "client_name"), "client_key")
               .join(products.select("product_key", "product_id", "product_name"), "product_key"))
-    return flatten_operational_json(joined, is_text=json_is_text, leaves=VIEW_LEAVES).select(
+    return flatten_operational_json(joined, is_text=json_is_text, leaves=VIEW_LEAVES,
+                                    strict=strict).select(
         "order_id", "client_id", "client_name", "product_id", "product_name",
         "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).cast("decimal(21,2)").alias("total_revenue"),

@@ -131,17 +131,30 @@ def clean_staged_rows(staged: DataFrame, date_order: str = "DMY",
 
 
 def flatten_operational_json(facts: DataFrame, column: str = "operational_data", is_text: bool = True,
-                             leaves: list[str] | None = None) -> DataFrame:
+                             leaves: list[str] | None = None, strict: bool = False) -> DataFrame:
     """``facts`` with the operational JSON's leaves as typed columns beside its own.
 
+    A value that doesn't fit its leaf's type becomes null, or fails the query if ``strict``.
+
     The JSON (text or VARIANT) is parsed once for each row, in a projection
     of its own; the leaves only read the parsed value.
     """
     v = json_repair.strict_parse_sql(ident(column)) if is_text else ident(column)
     names = [n for n, _ in json_repair.OPERATIONAL_LEAVES] if leaves is None else leaves
     text = ident(column) if is_text else None
+    leaf = json_repair.strict_leaf_sql if strict else json_repair.leaf_sql
     return (facts.withColumn("_parsed", F.expr(v))
-            .select(*facts.columns, *[F.expr(json_repair.leaf_sql("_parsed", n, text)).alias(n) for n in names]))
+            .select(*facts.columns, *[F.expr(leaf("_parsed", n, text)).alias(n) for n in names]))
+
+
+def strict_view_failures(facts: DataFrame, column: str = "operational_data", is_text: bool = True) -> DataFrame:
+    """``order_id, field, value`` for every JSON value on which the strict analytics view fails."""
+    v = json_repair.strict_parse_sql(ident(column)) if is_text else ident(column)
+    bad = F.array(*[F.struct(F.lit(c).alias("field"), F.expr(json_repair.untyped_leaf_sql("_parsed", c)).alias("value"))
+                    for c in json_repair.TYPED_LEAVES])
+    return (facts.select("order_id", F.expr(v).alias("_parsed"))
+            .select("order_id", F.explode(F.filter(bad, lambda x: x["value"].isNotNull())).alias("bad"))
+            .select("order_id", "bad.*"))
 
 
 # Fields recovered from unrepairable operational JSON, as (output column, JSON name, type).
