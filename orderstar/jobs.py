@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderstar.config import apply_session_settings, new_work_dir
 from orderstar.functions.registry import register_cleaning_functions
-from orderstar.operators import (analytics, approx, cleaning, dedup, history, identity, json_shapes, models, operations,
-                                 outliers, quality, retention, sampling, typos, volume)
+from orderstar.operators import (analytics, approx, cleaning, dedup, drift, history, identity, json_shapes, models,
+                                 operations, outliers, quality, retention, sampling, typos, volume)
 from orderstar.operators.constraints import constraint_violations as _violations
 from orderstar.operators.constraints import rejects_summary as _rejects_summary
 from orderstar.operators.dimensions import (CLIENT, PRODUCT, assign_keys, first_file_names,
@@ -443,6 +443,11 @@ def file_quality_scorecard(spark, folder):
     return quality.file_quality_scorecard(read_staging(_session(spark), folder))
 
 
+def delivery_drift(spark, folder):
+    """How far each file's quantities, prices and lead times lie from what its desk sent before."""
+    return drift.delivery_drift(staged(spark, folder))
+
+
 def volume_level_shifts(spark, folder):
     """Per desk: the successive levels of its files' sizes."""
     return volume.volume_level_shifts(read_staging(_session(spark), folder))

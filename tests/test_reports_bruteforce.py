@@ -7,12 +7,15 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orderstar import jobs
+from orderstar.operators.client_recovery import propose_clients, recovery_quality
 from orderstar.operators.typos import name_typos
 from orderstar.operators.volume import level_runs
 from orderstar.plans.outcomes import staged_row_outcomes
 from orderstar.schemas import EXPORT_COLUMNS
+from orderstar.sources.tables import read_table
 from tests.helpers import staged_from_csv
 
 
@@ -91,3 +94,39 @@ def test_outcomes_agree_with_the_backfill(spark, data_dir):
     assert max(current.values()) == 1
     log = jobs.run_log_append(spark, folder).where("status = 'SUCCESS'").collect()
     assert log and all(written[r.batch_id] == r.rows_processed for r in log)
+
+
+def test_drift_lies_close_to_the_exact_distance(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = jobs.clean_staged_rows(spark, folder).select("export_file", "quantity", "unit_price", "order_date", "delivery_date").collect()
+    values = defaultdict(list)
+    for r in rows:
+        lead = (r.delivery_date - r.order_date).days if r.delivery_date and r.order_date else None
+        for measure, v in (("quantity", r.quantity), ("unit_price", r.unit_price), ("lead_days", lead)):
+            if v is not None:
+                values[r.export_file, measure].append(float(v))
+    want, before = {}, defaultdict(list)
+    for file, measure in sorted(values, key=lambda k: (k[0].rsplit("_", 1)[1], k[0])):
+        new, old = np.sort(values[file, measure]), np.sort(before[file.split("/")[0], measure])
+        if len(old):
+            at = np.concatenate([new, old])
+            gap = np.searchsorted(new, at, "right") / len(new) - np.searchsorted(old, at, "right") / len(old)
+            want[file, measure] = (len(new), len(old), np.abs(gap).max())
+        before[file.split("/")[0], measure] += values[file, measure]
+    got = {(r.export_file, r.measure): (r.n_values, r.n_earlier, r.distance) for r in jobs.delivery_drift(spark, folder).collect()}
+    assert got.keys() == want.keys() and len(got) > 50
+    for key, (n, earlier, distance) in want.items():
+        assert got[key][:2] == (n, earlier) and abs(got[key][2] - distance) < 0.011
+
+
+def test_recovered_clients_are_right(spark, data_dir):
+    """Every seventh row loses its client id for the test."""
+    staged = jobs.staged(spark, os.path.join(data_dir, "sf0.01"))
+    clients = read_table(spark, os.path.join(data_dir, "sf0.01"), "client_dim")
+    hidden = F.col("line_no") % 7 == 3
+    proposals = propose_clients(staged.withColumn("client_id", F.when(~hidden, F.col("client_id"))), clients).cache()
+    assert proposals.count() == staged.where(hidden | F.col("client_id").isNull()).count()
+    assert not proposals.where("(proposed_client_id IS NULL) <> (confidence IS NULL)").count()
+    quality = recovery_quality(proposals, staged.where(hidden & F.col("client_id").isNotNull())).first()
+    assert quality.n_known > 1000 and quality.share_proposed > 0.6 and quality.share_right > 0.95
+    assert propose_clients(staged.limit(0), clients).count() == 0
