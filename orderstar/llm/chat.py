@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,11 +61,15 @@ class Markup:
         return [{"text": self.before + name + self.between, "loss": False},
                 {"text": self.hide(text), "loss": role in self.loss}, {"text": self.after, "loss": False}]
 
-    def read(self, formatted: str) -> list[dict]:
+    def read(self, formatted: str, segments: list[dict] | None) -> list[dict]:
+        """The turns of a text; a turn is learned if its segment says so, or by its role if there are no segments."""
+        ends = list(accumulate(s["length"] for s in segments or []))
+        learned = {(end - s["length"], end) for s, end in zip(segments or [], ends) if s["loss"]}
         turns = []
-        for name, text in self._turn.findall(formatted):
-            role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], self.show(name))
-            turns.append({"role": role, "text": self.show(text), "loss": role in self.loss})
+        for turn in self._turn.finditer(formatted):
+            role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], self.show(turn[1]))
+            loss = role in self.loss if segments is None else turn.span(2) in learned
+            turns.append({"role": role, "text": self.show(turn[2]), "loss": loss})
         return turns
 
 
@@ -109,16 +114,22 @@ def format_conversations(turns: DataFrame, template: dict = CHAT_TEMPLATE) -> Da
 
 
 def read_conversations(formatted: DataFrame, template: dict = CHAT_TEMPLATE) -> DataFrame:
-    """``conv_id, formatted`` with the ``turns`` read back from the text, in order, with loss flags."""
+    """``conv_id, formatted`` with the ``turns`` read back from the text, in order, with loss flags.
+
+    The flags are those of the ``segments`` beside the text; without segments they follow from the roles.
+    """
     markup = Markup(template)
+    segments = F.transform("segments", lambda s: F.struct(F.length(s["text"]).alias("length"), s["loss"].alias("loss")))
+    if "segments" not in formatted.columns:
+        segments = F.lit(None).cast("array<struct<length: int, loss: boolean>>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turns = [markup.read(text or "") for text in batch.column("formatted").to_pylist()]
+            turns = [markup.read(text or "", s) for text, s in zip(batch.column("formatted").to_pylist(), batch.column("segments").to_pylist())]
             yield pa.record_batch({"conv_id": batch.column("conv_id"), "formatted": batch.column("formatted"),
                                    "turns": pa.array(turns, _TURNS)})
 
-    return (formatted.select("conv_id", "formatted")
+    return (formatted.select("conv_id", "formatted", segments.alias("segments"))
             .mapInArrow(read, "conv_id bigint, formatted string, "
                               "turns array<struct<role: string, text: string, loss: boolean>>"))
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstar.config import ship_by_value
 from orderstar.sources.tables import read_table
@@ -37,6 +38,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def pack(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns of ``docs``, and all others inside one column ``row``, where no name can clash."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*rest) if rest else F.lit(0)).alias("row"))
+
+
+def unpack(packed: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, from rows that ``pack`` made."""
+    return packed.select(*[F.col(c) if c in used else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (a bijection), so that every output bit depends on every input bit."""
     x = np.asarray(x, np.uint64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import read_documents
+from orderstar.llm.common import pack, read_documents, unpack
 from orderstar.sources.tables import materialize
 
 RUNS = 64
@@ -69,7 +69,7 @@ def copy_groups(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id",
                 F.octet_length("text").alias("length")), "digests")
     # one sortable rank for either direction; null ids after all others
     rank = F.struct(F.col("id").isNull().alias("missing"),
-                    (F.col("id") if keep == "smallest" else -F.col("id")).alias("order"),
+                    (F.col("id") if keep == "smallest" else F.bitwise_not("id")).alias("order"),
                     F.col("id").alias("id"))
     runs = digests.select(F.pmod(F.xxhash64("id"), F.lit(RUNS)).alias("run"), "text_sha256", "check",
                           "length", rank.alias("rank"), F.lit(1).cast("long").alias("copies"))
@@ -88,14 +88,14 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, the one of the largest id, all columns kept.
 
-    Rows that share id and text are one document, so one of them stays.
+    Rows that share id and text are one document, so one of them stays.  Other columns may have any name.
     """
     rows = (copy_groups(docs, keep="largest").groupBy("doc_id", "text_sha256")
             .agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
             .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_copy"), "kept", "n"))
-    marked = docs.withColumn("_sha", F.sha2(F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER), 256))
+    marked = pack(docs, "doc_id", "text").withColumn("_sha", F.sha2(F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER), 256))
     same = marked["doc_id"].eqNullSafe(F.col("_id")) & (marked["_sha"] == F.col("_copy"))
     single = marked.join(rows.where("NOT kept OR n > 1"), same, "left_anti")
     repeated = (marked.join(rows.where("kept AND n > 1"), same, "left_semi")
                 .dropDuplicates(["doc_id", "_sha"]))
-    return single.unionByName(repeated).drop("_sha")
+    return unpack(single.unionByName(repeated), docs, "doc_id", "text")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.config import ship_by_value
-from orderstar.llm.common import read_documents, text_slices
+from orderstar.llm.common import pack, read_documents, text_slices, unpack
 
 ORDERS = (2, 3)
 BITS = 16                  # n-grams are hashed into 2 ** BITS buckets
@@ -154,12 +154,13 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` in a language that the labelled rows among them teach.
 
     Texts without a letter go, null ones too.  When no row is labelled, every
-    text with a letter stays.
+    text with a letter stays.  Other columns may have any name.
     """
     languages, table = train(docs)
     if not languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    return identify(docs, languages, table).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = identify(pack(docs, "text"), languages, table).where(F.col("lang_pred") != UNKNOWN)
+    return unpack(found, docs, "text")
 
 
 ship_by_value(sys.modules[__name__])

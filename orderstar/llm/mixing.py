@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import WORD_PATTERN, read_documents
+from orderstar.llm.common import WORD_PATTERN, pack, read_documents, unpack
 from orderstar.sources.tables import materialize
 
 WEIGHTS = (5, 2, 1)        # repeated over the sources in code point order
@@ -163,13 +163,11 @@ def mixed_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> Dat
     """
     draws = (mix_sources(docs, shards=shards, seed=seed).where("doc_id IS NOT NULL AND taken > 0")
              .groupBy("doc_id").agg(F.first("draws").alias("_draws")))
-    drawn = docs.join(draws.withColumnRenamed("doc_id", "_drawn_id"), F.col("doc_id") == F.col("_drawn_id"))
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    return (drawn.select(*names, F.explode("_draws").alias("_draw"))
-            .withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "_draw.repeat"))
-            .repartitionByRange(shards, F.col("_draw.shard"))
-            .sortWithinPartitions("_draw.shard", "_order")
-            .select(*names))
+    drawn = (pack(docs, "doc_id").join(draws, "doc_id").select("doc_id", "row", F.explode("_draws").alias("draw"))
+             .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "draw.repeat"))
+             .repartitionByRange(shards, F.col("draw.shard"))
+             .sortWithinPartitions("draw.shard", "order"))
+    return unpack(drawn, docs, "doc_id")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

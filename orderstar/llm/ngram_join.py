@@ -229,7 +229,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Rows without an id stay, since nothing names them in a class.
     """
     gone = similar_texts(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 ship_by_value(sys.modules[__name__])

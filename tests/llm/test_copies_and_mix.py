@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.llm import exact_dedup, mixing, ngram_join, passages
+from orderstar.llm import exact_dedup, language, mixing, ngram_join, passages, pieces
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -179,6 +179,19 @@ def test_empty_tables_and_clashing_columns(spark, docs):
     assert passages.repeated_passages(odd).count() >= 0
 
 
+def test_stages_keep_columns_of_any_name(spark, docs):
+    """Every name the stages use inside, and the struct that holds the other columns, as a column of the caller's."""
+    names = ["_id", "_sha", "_copy", "_key", "_order", "_draw", "_draws", "_drawn_id", "_rank", "_group", "row", "draw", "order", "key", "key_____",
+             "score", "lang_pred", "n", "doc_id_", "text_sha256", "shard", "held_out", "a.b"]
+    odd = docs.where("doc_id < 12").withColumns({f"{c}": F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in names})
+    for stage in (exact_dedup.drop_copies, language.keep_identified, ngram_join.drop_near_copies,
+                  lambda d: mixing.mixed_documents(d, shards=4), lambda d: pieces.encode_pieces(d, pieces.default_model()).drop("pieces")):
+        got = stage(odd)
+        assert got.columns == odd.columns
+        rows = got.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+
+
 def test_standard_mix_lists_the_draws_behind_its_words(spark, docs, monkeypatch):
     monkeypatch.setattr(mixing, "read_documents", lambda *_: docs)
     rows = mixing.source_mix(spark, "").collect()

@@ -76,6 +76,10 @@ def test_conversations_read_back(spark):
     for conv in (1, 2, 3):
         assert back[conv] == [(r[2] or "", r[3] or "") for r in rows if r[0] == conv]
     assert chat.conversation_digests(turns.limit(0)).count() == 0
+    # the flags of the segments decide what is learned
+    turned = formatted.withColumn("segments", F.transform("segments", lambda s: F.struct(s["text"].alias("text"), (~s["loss"]).alias("loss"))))
+    flags = {r.conv_id: [t.loss for t in r.turns] for r in chat.read_conversations(turned).collect()}
+    assert flags == {1: [True, False, True], 2: [False, True], 3: [True, False]}
 
 
 def test_licenses_are_found_with_small_changes(spark):
