@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.config import ship_by_value
@@ -44,9 +44,9 @@ def pack(docs: DataFrame, *used: str) -> DataFrame:
     return docs.select(*used, (F.struct(*rest) if rest else F.lit(0)).alias("row"))
 
 
-def unpack(packed: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
-    """The columns of ``docs`` again, from rows that ``pack`` made."""
-    return packed.select(*[F.col(c) if c in used else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+def unpacked(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs`` again, to be selected from rows that ``pack`` made."""
+    return [F.col(c) if c in used else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import pack, read_documents, unpack
+from orderstar.llm.common import pack, read_documents, unpacked
 from orderstar.sources.tables import materialize
 
 RUNS = 64
@@ -98,4 +98,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     single = marked.join(rows.where("NOT kept OR n > 1"), same, "left_anti")
     repeated = (marked.join(rows.where("kept AND n > 1"), same, "left_semi")
                 .dropDuplicates(["doc_id", "_sha"]))
-    return unpack(single.unionByName(repeated), docs, "doc_id", "text")
+    return single.unionByName(repeated).select(*unpacked(docs, "doc_id", "text"))

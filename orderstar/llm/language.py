@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.config import ship_by_value
-from orderstar.llm.common import pack, read_documents, text_slices, unpack
+from orderstar.llm.common import pack, read_documents, text_slices, unpacked
 
 ORDERS = (2, 3)
 BITS = 16                  # n-grams are hashed into 2 ** BITS buckets
@@ -160,7 +160,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     if not languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     found = identify(pack(docs, "text"), languages, table).where(F.col("lang_pred") != UNKNOWN)
-    return unpack(found, docs, "text")
+    return found.select(*unpacked(docs, "text"))
 
 
 ship_by_value(sys.modules[__name__])

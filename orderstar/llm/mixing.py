@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.common import WORD_PATTERN, pack, read_documents, unpack
+from orderstar.llm.common import WORD_PATTERN, pack, read_documents, unpacked
 from orderstar.sources.tables import materialize
 
 WEIGHTS = (5, 2, 1)        # repeated over the sources in code point order
@@ -167,7 +167,7 @@ def mixed_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> Dat
              .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "draw.repeat"))
              .repartitionByRange(shards, F.col("draw.shard"))
              .sortWithinPartitions("draw.shard", "order"))
-    return unpack(drawn, docs, "doc_id")
+    return drawn.select(*unpacked(docs, "doc_id"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.config import ship_by_value
-from orderstar.llm.common import mix, read_documents, text_slices
+from orderstar.llm.common import mix, pack, read_documents, text_slices, unpacked
 
 DROPOUT = 0.1
 AGENDA_FROM = 48  # words of more characters get an agenda of their own, shorter ones share array steps
@@ -221,21 +221,23 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
     get equal pieces.  The model file is read once, on the driver.
     """
     docs = docs.drop("pieces")
-    key = "key" + "_" * max(map(len, docs.columns))  # longer than any name in use
     shared = docs.sparkSession.sparkContext.broadcast(vars(PieceModel(model_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel.from_tables(shared.value)
         for piece in text_slices(batches, limit=1 << 20):
             column = piece.column("text")
-            keys = mix(piece.column(key).to_numpy().view(np.uint64))
+            keys = mix(piece.column("key").to_numpy().view(np.uint64))
             ids, first = encode_texts(model, [t or "" for t in column.to_pylist()], keys, dropout)
             pieces = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()),
                                               mask=column.is_null())
-            yield piece.drop_columns([key]).append_column("pieces", pieces)
+            yield piece.drop_columns(["key"]).append_column("pieces", pieces)
 
-    return (docs.withColumn(key, F.xxhash64(F.lit(seed), docs.columns[0]))
-            .mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])))
+    first = docs.columns[0]
+    packed = pack(docs, "text")
+    found = (packed.withColumn("key", F.xxhash64(F.lit(seed), "text" if first == "text" else f"row.`{first}`"))
+             .mapInArrow(encode, T.StructType([*packed.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType()))])))
+    return found.select(*unpacked(docs, "text"), "pieces")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
