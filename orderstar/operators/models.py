@@ -9,14 +9,14 @@ says so.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.config import ensure_checkpoint_dir
+from orderstar.config import ensure_checkpoint_dir, new_work_dir
 from orderstar.operators.analytics import lead_days
 
 HASHED_FEATURES = 256
@@ -36,6 +36,16 @@ def _described(rows: DataFrame, columns: list[str]) -> DataFrame:
         F.concat(F.lit(c + "="), F.col(c).cast("string")) for c in columns])))
 
 
+def _fitted(stages: list, rows: DataFrame) -> PipelineModel:
+    """A pipeline fitted on ``rows``, as it reads back from the work folder.
+
+    A model fresh from its training still holds a summary of it, which would travel to the executors with every use.
+    """
+    path = f"{new_work_dir(rows.sparkSession, 'model')}/model"
+    Pipeline(stages=stages).fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
 def _held_out(seed: int) -> Column:
     """A fifth of the orders, always the same ones."""
     return F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(5)) == 0
@@ -56,7 +66,7 @@ def fit_lead_time(rows: DataFrame, max_iter: int = 15, seed: int = 11) -> tuple[
     if median is None:
         return 0.0, None
     trees = GBTRegressor(maxIter=max_iter, maxDepth=3, lossType="absolute", minInstancesPerNode=20, seed=seed)
-    model = Pipeline(stages=[_hashed(), trees]).fit(train)
+    model = _fitted([_hashed(), trees], train)
     error = model.transform(unseen).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))),
                                         F.avg(F.abs(F.col("label") - F.lit(median)))).first()
     return median, model if error[0] is not None and error[0] < (1 - MIN_GAIN) * error[1] else None
@@ -87,7 +97,7 @@ def fit_field(known: DataFrame, target: str, max_iter: int = 30, seed: int = 3)
         return None, None
     label = StringIndexer(inputCol=target, outputCol="label", handleInvalid="keep")
     regression = LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial", predictionCol="_value")
-    model = Pipeline(stages=[label, _hashed(), regression]).fit(train)
+    model = _fitted([label, _hashed(), regression], train)
     right = model.transform(unseen).agg(F.avg((F.col("_value") == F.col("label")).cast("double")),
                                         F.avg((F.col(target) == common[0][0]).cast("double"))).first()
     return common[0][0], model if right[0] is not None and right[0] > right[1] + MIN_GAIN else None
