@@ -119,6 +119,31 @@ def test_changed_passages_are_found_with_the_stated_recall(spark):
     assert len(found) >= 0.99 * 600
 
 
+def test_changed_passages_of_frequent_lines_are_found(spark):
+    # made-up texts: early ones hold one line each, later pairs share five of those lines with two words changed
+    rng = random.Random(12)
+    lines = [_words(rng, 12) for _ in range(40)]
+    rows = [_words(rng, 60) + line + _words(rng, 60) for line in lines for _ in range(3)]
+    singles = len(rows)
+    for _ in range(150):
+        shared = sum(rng.sample(lines, 5), [])
+        changed = list(shared)
+        at = rng.randrange(15, 42)
+        changed[at] = changed[at + 2] = "edited"
+        rows += [_words(rng, 70) + s + _words(rng, 70) for s in (shared, changed)]
+    docs = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id bigint, text string")
+    found = {r.doc_id for r in passages.repeated_passages(docs).collect() if r.start < 130 and r.stop > 70}
+    sets = {i: [tuple(r[k:k + 5]) for k in range(len(r) - 4)] for i, r in enumerate(rows)}
+    want = set()  # plain reading: a stretch of 46 shingles of which the partner has four fifths
+    for i in range(singles, len(rows)):
+        partner = set(sets[i + 1 if (i - singles) % 2 == 0 else i - 1])
+        hits = [s in partner for s in sets[i]]
+        if any(hits[k] and hits[k + 45] and sum(hits[k:k + 46]) >= 0.8 * 46 for k in range(len(hits) - 45)):
+            want.add(i)
+    assert len(want) > 150 and len(want & found) >= 0.95 * len(want)
+    assert not found & set(range(singles))
+
+
 def test_windows_cover_every_stretch():
     np = pytest.importorskip("numpy")
     values = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
