@@ -29,6 +29,7 @@ from orderstar.plans.daily import facts_with_ids, upsert_file
 from orderstar.plans.initial import initial_load as load_from_lines
 from orderstar.plans.outcomes import staged_row_outcomes as _row_outcomes
 from orderstar.plans.store import StarStore
+from orderstar.plans.withdrawal import largest_loaded_file, withdraw_file
 from orderstar.schemas import FACT_COLUMNS, ORDER_OUTPUT_COLUMNS
 from orderstar.sources import export_text
 from orderstar.sources.tables import facts_as_text, facts_as_variant, read_staging, read_table
@@ -305,6 +306,18 @@ def history_backfill(spark, folder):
     return facts_with_ids(_backfill(spark, folder, "fail", "backfill")).select(*ORDER_OUTPUT_COLUMNS)
 
 
+def withdraw_export_file(spark, folder, export_file=None):
+    """Facts after the backfill once one file (by default the largest that loaded) is taken back."""
+    store = _backfill(spark, folder, "fail", "withdrawal")
+    staging = read_staging(spark, folder)
+    export_file = export_file or largest_loaded_file(store, staging)
+    if export_file is not None:
+        withdraw_file(store, export_file, staging, *[read_table(spark, folder, t) for t in
+                                                     ("client_dim", "product_dim", "order_facts")],
+                      scratch=new_work_dir(spark, "remaining-files"))
+    return facts_with_ids(store).select(*ORDER_OUTPUT_COLUMNS)
+
+
 def strict_view_failures(spark, folder):
     """JSON values of the facts after the backfill that the strict analytics view rejects."""
     return cleaning.strict_view_failures(_backfill(spark, folder, "fail", "strict").facts(), is_text=False)

@@ -30,7 +30,7 @@ from orderstar.operators.dedup import dedup_orders
 from orderstar.operators.dimensions import CLIENT, PRODUCT, assign_keys, max_key
 from orderstar.operators.files import file_day, file_order_key
 from orderstar.operators.operations import late_arrivals
-from orderstar.plans.store import NULL_PART, StarStore, month_part
+from orderstar.plans.store import NULL_PART, Run, StarStore, month_part
 from orderstar.schemas import (FACT_COLUMNS, FACT_SCHEMA, IMMUTABLE_FACT_COLUMNS, MUTABLE_FACT_COLUMNS,
                                STAGED_COLUMNS)
 from orderstar.sources.tables import facts_as_text, facts_as_variant
@@ -196,6 +196,18 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     return Replay(batch_rows, stored, clients0, products0, ok_rows, file_log, rejects, scratch)
 
 
+def write_tables(store: StarStore, run: Run, result: Replay) -> list[tuple[str, str, str]]:
+    """Write a replay's dimensions and fact months into ``run``; the manifest entries that would commit them."""
+    store.write_dim(run, "client_dim", result.clients)
+    store.write_dim(run, "product_dim", result.products)
+    store.write_fact_months(run, facts_as_variant(result.facts, canonical=True))
+    facts = store.spark.read.schema(FACT_SCHEMA).parquet(f"{run.path}/order_facts")
+    months = [r["m"] for r in facts.select(F.coalesce(month_part(), F.lit(NULL_PART)).alias("m"))
+              .distinct().collect()]
+    return [("client_dim", "", run.run_id), ("product_dim", "", run.run_id),
+            *[("order_facts", m, run.run_id) for m in months]]
+
+
 def write_replay(store: StarStore, result: Replay, label: str = "backfill",
                  staging: DataFrame | None = None) -> str:
     """Persist a replay as one committed run: dimensions, fact months, rejects, log rows.
@@ -203,16 +215,9 @@ def write_replay(store: StarStore, result: Replay, label: str = "backfill",
     ``staging`` becomes the staging table of the run; without it the run has none.
     """
     run = store.new_run(label)
-    store.write_dim(run, "client_dim", result.clients)
-    store.write_dim(run, "product_dim", result.products)
-    store.write_fact_months(run, facts_as_variant(result.facts, canonical=True))
+    entries = write_tables(store, run, result)
     if result.rejects is not None:
         result.rejects.write.mode("overwrite").parquet(f"{run.path}/rejects")
-    facts = store.spark.read.schema(FACT_SCHEMA).parquet(f"{run.path}/order_facts")
-    months = [r["m"] for r in facts.select(F.coalesce(month_part(), F.lit(NULL_PART)).alias("m"))
-              .distinct().collect()]
-    entries = [("client_dim", "", run.run_id), ("product_dim", "", run.run_id)]
-    entries += [("order_facts", m, run.run_id) for m in months]
     if staging is not None:
         staging.select(*STAGED_COLUMNS).write.parquet(f"{run.path}/staging")
         entries.append(("staging", "", run.run_id))
