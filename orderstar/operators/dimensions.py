@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderstar.config import ensure_checkpoint_dir
 from orderstar.operators.files import file_order_key
@@ -12,6 +13,8 @@ from orderstar.schemas import CLIENT_PLACEHOLDER, PRODUCT_PLACEHOLDER
 
 # Ids per key-numbering bucket; buckets are numbered in parallel.
 KEY_BUCKET_ROWS = 200_000
+# Rows of one member that a join brings to one task.
+MEMBER_ROWS = 200_000
 
 CLIENT = ("client_key", "client_id", "client_name", CLIENT_PLACEHOLDER)
 PRODUCT = ("product_key", "product_id", "product_name", PRODUCT_PLACEHOLDER)
@@ -126,6 +129,31 @@ def resolve_keys(staged: DataFrame, clients: DataFrame, products: DataFrame) ->
             .join(products.select("product_id", "product_key"), "product_id"))
 
 
+def join_members(orders: DataFrame, members: DataFrame, on: str, how: str = "inner",
+                 counted: DataFrame | None = None, most: int = MEMBER_ROWS) -> DataFrame:
+    """``orders`` joined with the dimension rows ``members`` on ``on``, however many orders one member has.
+
+    A plain join brings all orders of a member to one task.  So the orders of a
+    member with more than ``most`` are dealt out by order id, and the member is
+    repeated for each part.  ``counted`` holds at least as many rows of each
+    member as ``orders`` and is cheaper to count.
+    """
+    large = ((orders if counted is None else counted).where(F.col(on).isNotNull())
+             .groupBy(on).count().where(F.col("count") > most)
+             .select(on, F.ceil(F.col("count") / most).cast("int").alias("_parts")).collect())
+    if large:  # at most one row for every ``most`` orders
+        schema = StructType([orders.schema[on], StructField("_parts", IntegerType())])
+        parts = F.broadcast(orders.sparkSession.createDataFrame(large, schema))
+        orders, members = orders.join(parts, on, "left"), members.join(parts, on, "left")
+    else:
+        orders, members = orders.withColumn("_parts", F.lit(1)), members.withColumn("_parts", F.lit(1))
+    by_order, n_parts = F.xxhash64("order_id"), F.coalesce("_parts", F.lit(1)).cast("bigint")
+    # orders without a member match nothing and are dealt out as well
+    dealt = orders.withColumn("_part", F.when(F.col(on).isNull(), by_order).otherwise(F.pmod(by_order, n_parts)))
+    repeated = members.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), n_parts - 1)))
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [on, "_part"], how).drop("_part")
+
+
 def client_name_scd1(dim: DataFrame, staged: DataFrame) -> DataFrame:
     """Opt-in type-1 client dimension: each name becomes its latest real staged name.
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderstar.operators.cleaning import clean_staged_rows, null_tokens
 from orderstar.operators.constraints import rule_columns
 from orderstar.operators.dedup import dedup_orders
-from orderstar.operators.dimensions import CLIENT, PRODUCT, assign_keys, max_key
+from orderstar.operators.dimensions import CLIENT, PRODUCT, assign_keys, join_members, max_key
 from orderstar.operators.files import file_day, file_order_key
 from orderstar.operators.operations import late_arrivals
 from orderstar.plans.store import NULL_PART, Run, StarStore, month_part
@@ -71,26 +71,28 @@ class Replay:
     def products(self) -> DataFrame:
         return _grow(self.products0, self.ok_rows, PRODUCT)
 
-    @cached_property
-    def versions(self) -> DataFrame:
-        """Every written batch row with its keys, and every stored fact, with its file order."""
-        keyed = (self.batch_rows
-                 .join(self.clients.select("client_id", "client_key"), "client_id")
-                 .join(self.products.select("product_id", "product_key"), "product_id")
-                 .select(*FACT_COLUMNS, "export_file", "seq"))
-        stored = self.stored.select(*FACT_COLUMNS, F.lit(None).cast("string").alias("export_file"),
-                                    F.lit(STORED_SEQ).alias("seq"))
-        return stored.unionByName(keyed)
-
     @cached_property
     def facts(self) -> DataFrame:
-        """Final facts: first immutable values, last mutable values per order (JSON as text)."""
-        first = F.min_by(F.struct(*IMMUTABLE_FACT_COLUMNS), "seq").alias("_first")
-        last = F.max_by(F.struct(*MUTABLE_FACT_COLUMNS), "seq").alias("_last")
-        return (self.versions.groupBy("order_id").agg(first, last)
-                .select("order_id", *[F.col(f"_first.{c}").alias(c) for c in IMMUTABLE_FACT_COLUMNS],
-                        *[F.col(f"_last.{c}").alias(c) for c in MUTABLE_FACT_COLUMNS])
-                .select(*FACT_COLUMNS))
+        """Final facts: first immutable values, last mutable values per order (JSON as text).
+
+        Orders are put together before the keys of new ones are looked up, so an order is joined once
+        and not with each of its versions.
+        """
+        ids = ["client_id", "product_id"]
+        immutable = [c for c in IMMUTABLE_FACT_COLUMNS if c not in ("client_key", "product_key")]
+        cols = ["order_id", "client_key", "product_key", *ids, *immutable, *MUTABLE_FACT_COLUMNS, "seq"]
+        stored = self.stored.withColumns({**{c: F.lit(None).cast("string") for c in ids}, "seq": F.lit(STORED_SEQ)})
+        batch = self.batch_rows.withColumns({c: F.lit(None).cast("bigint") for c in ("client_key", "product_key")})
+        orders = (stored.select(*cols).unionByName(batch.select(*cols)).groupBy("order_id")
+                  .agg(F.min_by(F.struct("client_key", "product_key", *ids, *immutable), "seq").alias("_first"),
+                       F.max_by(F.struct(*MUTABLE_FACT_COLUMNS), "seq").alias("_last"))
+                  .select("order_id", "_first.*", "_last.*"))
+        for members, key, id_col in ((self.clients, "client_key", "client_id"),
+                                     (self.products, "product_key", "product_id")):
+            keys = members.groupBy(id_col).agg(F.min(key).alias("_key"))
+            orders = (join_members(orders, keys, id_col, "left", counted=self.batch_rows)
+                      .withColumn(key, F.coalesce(key, "_key")).drop("_key"))
+        return orders.select(*FACT_COLUMNS)
 
 
 def _member_first_names(ok_rows: DataFrame, spec: tuple) -> DataFrame:

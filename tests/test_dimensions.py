@@ -1,5 +1,7 @@
 """Surrogate keys, insert-only dimensions and the type-1 option."""
 
+from pyspark.sql import functions as F
+
 from orderstar.operators import dimensions as D
 from orderstar.schemas import CLIENT_DIM_SCHEMA
 from tests.helpers import staged_rows
@@ -53,3 +55,23 @@ def test_first_file_names(spark):
     row = D.first_file_names(staged, D.CLIENT).collect()[0]
     assert (row.first_file, row.first_name, row.n_files, row.n_rows) == \
         ("d/x_20230102.csv", "Client Inconnu", 2, 3)
+
+
+def test_orders_of_one_large_member_are_shared_among_tasks(spark):
+    orders = spark.createDataFrame([(f"O{i}", "BIG" if i % 10 else None if i % 20 else f"C{i}") for i in range(2000)],
+                                   "order_id string, client_id string")
+    members = spark.createDataFrame([("BIG", 1), *[(f"C{i}", i) for i in range(0, 2000, 40)]], "client_id string, client_key int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for how in ("inner", "left"):
+            joined = D.join_members(orders, members, "client_id", how, most=50)
+            assert max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()) < 600
+            columns = ["order_id", "client_id", "client_key"]
+            assert (sorted(map(str, joined.select(columns).collect()))
+                    == sorted(map(str, orders.join(members, "client_id", how).select(columns).collect())))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
