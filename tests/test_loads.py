@@ -12,7 +12,7 @@ from orderstar.plans.backfill import replay, write_replay
 from orderstar.plans.daily import daily_load, facts_with_ids
 from orderstar.plans.store import StarStore
 from orderstar.schemas import CLIENT_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
-from tests.helpers import staged_from_csv
+from tests.helpers import staged_from_csv, staged_rows
 
 HEADER = ("order_id;client_id;client_name;product_id;product_name;quantity;unit_price;order_date;"
           "delivery_date;status;region;sales_rep;operational_data")
@@ -166,3 +166,12 @@ def test_rejects_summary(spark, staged):
     got = {tuple(r) for r in rejects_summary(null_tokens(staged)).collect()}
     assert got == {("desk/orders_export_20230703.csv", "bad_number", 1, 2),
                    ("desk/orders_export_20230703.csv", "null_order_id", 1, 3)}
+
+
+def test_rejected_rows_are_counted_as_delivered(spark):
+    from orderstar.sources.tables import facts_as_text
+    # the same made-up line delivered twice, with a price that has two points
+    row = ("west/orders_export_20240101.csv", 1, "ORD-1", "CLI-1", "Alpha", "PRD-1", "Pump", "1", "1.2.3") + (None,) * 6
+    empty = [spark.createDataFrame([], s) for s in (CLIENT_DIM_SCHEMA, PRODUCT_DIM_SCHEMA)]
+    result = replay(staged_rows(spark, [row, row]), *empty, facts_as_text(spark.createDataFrame([], FACT_SCHEMA)), policy="quarantine")
+    assert [r["rows_rejected"] for r in result.file_log.collect()] == [2]
