@@ -18,7 +18,8 @@ from orderstar.sources.export_text import numbered_lines, stage_export_lines
 
 
 def start_raw_ingest(spark: SparkSession, inbox: str, staging_table: str, quarantine_table: str,
-                     checkpoint: str, files_per_trigger: int = 10) -> StreamingQuery:
+                     checkpoint: str, files_per_trigger: int = 1000) -> StreamingQuery:
+    """Stage the files of ``inbox``; those that wait already are staged together, up to ``files_per_trigger`` at once."""
     apply_session_settings(spark)
     lines = (spark.readStream.format("text").option("lineSep", "\n")
              .option("maxFilesPerTrigger", files_per_trigger)
