@@ -2,7 +2,7 @@
 
 import re
 
-from orderstar.operators.history import late_updates
+from orderstar.operators.history import late_updates, order_status_history, status_regressions
 from tests.helpers import staged_rows
 
 
@@ -27,3 +27,10 @@ def test_late_updates_read_no_json(spark, tmp_path):
     late = late_updates(spark.read.parquet(f"{tmp_path}/staged"))
     assert sorted((r.export_file[-6:-4], r.days_late) for r in late.collect()) == [("01", 59), ("02", 60)]
     assert not _reads_json(late.select("order_id", "days_late"))
+
+
+def test_status_regressions_read_no_json(spark, tmp_path):
+    staged_rows(spark, ROWS).write.parquet(f"{tmp_path}/staged")
+    back = status_regressions(order_status_history(spark.read.parquet(f"{tmp_path}/staged")))
+    assert [(r.from_status, r.to_status) for r in back.collect()] == [("shipped", "pending")]
+    assert not _reads_json(back)
