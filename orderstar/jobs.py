@@ -343,11 +343,11 @@ def initial_load(spark, folder):
     return view_of(store)
 
 
-def _replay(spark, folder, policy="fail", scratch=None):
+def _replay(spark, folder, policy="fail", scratch=None, with_json=True):
     _session(spark)
     return replay(read_staging(spark, folder), read_table(spark, folder, "client_dim"),
                   read_table(spark, folder, "product_dim"), read_table(spark, folder, "order_facts"),
-                  policy=policy, scratch=scratch)
+                  policy=policy, scratch=scratch, with_json=with_json)
 
 
 def upsert_change_summary(spark, folder):
@@ -357,7 +357,7 @@ def upsert_change_summary(spark, folder):
 
 def immutable_field_conflicts(spark, folder):
     """Batch rows that disagree with the stored order on fields the upsert never changes."""
-    return _bf.immutable_field_conflicts(_replay(spark, folder, scratch=new_work_dir(spark, "conflicts")))
+    return _bf.immutable_field_conflicts(_replay(spark, folder, scratch=new_work_dir(spark, "conflicts"), with_json=False))
 
 
 def monthly_revenue_restatement(spark, folder):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.cleaning import clean_staged_rows, null_tokens
 from orderstar.operators.constraints import rule_columns
-from orderstar.operators.dedup import dedup_orders
+from orderstar.operators.dedup import dedup_orders, without_json
 from orderstar.operators.dimensions import CLIENT, PRODUCT, assign_keys, join_members, max_key
 from orderstar.operators.files import file_day, file_order_key
 from orderstar.operators.operations import late_arrivals
@@ -43,7 +43,7 @@ BATCH_COLUMNS = ["order_id", "client_id", "product_id", "quantity", "unit_price"
 
 
 class Replay:
-    """Outcome of replaying every file; the keyed parts are built only when used.
+    """Outcome of replaying every file; each part is built only when used.
 
     ``batch_rows`` are the rows the loads write (typed, business ids, JSON as
     canonical text, with their file and file order); ``stored`` the facts
@@ -51,18 +51,37 @@ class Replay:
     surrogate keys read these two and skip the dimension work.
     """
 
-    def __init__(self, batch_rows: DataFrame, stored: DataFrame, clients0: DataFrame,
-                 products0: DataFrame, ok_rows: DataFrame, file_log: DataFrame,
+    def __init__(self, typed: DataFrame, stored: DataFrame, clients0: DataFrame,
+                 products0: DataFrame, ok_rows: DataFrame, outcomes: DataFrame,
                  rejects: DataFrame | None, scratch: str | None):
-        self.batch_rows = batch_rows
+        self.typed = typed
         self.stored = stored
         self.clients0 = clients0
         self.products0 = products0
         self.ok_rows = ok_rows
-        self.file_log = file_log
+        self.outcomes = outcomes
         self.rejects = rejects
         self.scratch = scratch
 
+    @cached_property
+    def batch_rows(self) -> DataFrame:
+        return self.typed if self.scratch is None else _written(self.typed, f"{self.scratch}/batch_rows")
+
+    @cached_property
+    def file_log(self) -> DataFrame:
+        """Per file: its outcome, and how many rows it wrote and set aside."""
+        written = self.batch_rows.groupBy("export_file").agg(F.count("*").alias("_written"))
+        failed = F.col("error_message").isNotNull()
+        return self.outcomes.join(written, "export_file", "left").select(
+            F.col("export_file").alias("batch_id"),
+            F.when(failed, "FAILURE").otherwise("SUCCESS").alias("status"),
+            F.when(failed, F.lit(None)).otherwise(F.coalesce("_written", F.lit(0))).cast("bigint")
+            .alias("rows_processed"),
+            "error_message",
+            F.when(failed, F.lit(None)).otherwise(F.coalesce("rows_rejected", F.lit(0))).cast("bigint")
+            .alias("rows_rejected"),
+            file_order_key("export_file").alias("seq"))
+
     @cached_property
     def clients(self) -> DataFrame:
         return _grow(self.clients0, self.ok_rows, CLIENT)
@@ -95,6 +114,12 @@ class Replay:
         return orders.select(*FACT_COLUMNS)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written once to ``path``, packed tightly as they are read only a few times."""
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _member_first_names(ok_rows: DataFrame, spec: tuple) -> DataFrame:
     """Per id: the name it gets in the first file (by file order) that holds it."""
     _, id_col, name_col, placeholder = spec
@@ -124,7 +149,8 @@ def _grow(stored: DataFrame, ok_rows: DataFrame, spec: tuple) -> DataFrame:
 
 
 def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0: DataFrame,
-           policy: str = "fail", date_order: str = "DMY", scratch: str | None = None) -> Replay:
+           policy: str = "fail", date_order: str = "DMY", scratch: str | None = None,
+           with_json: bool = True) -> Replay:
     """Final dimensions, facts and per-file outcomes of loading every file in order.
 
     ``facts0`` holds operational JSON as text.  ``policy`` is ``fail`` (a file
@@ -132,13 +158,14 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     set aside and the rest of the file loads).  With ``scratch`` (a new
     folder), the ruled rows and the written batch rows are materialized there
     once, so the later steps re-read them instead of recomputing the window.
+    A report that uses no operational JSON replays without it (``with_json``).
     """
-    spark = staging.sparkSession
     staged = null_tokens(staging.select(*STAGED_COLUMNS))
+    if not with_json:
+        staged = without_json(staged)
     ruled = rule_columns(staged).withColumn("_bad", F.size("rules") > 0)
     if scratch:
-        ruled.write.mode("overwrite").parquet(f"{scratch}/ruled")
-        ruled = spark.read.parquet(f"{scratch}/ruled")
+        ruled = _written(ruled, f"{scratch}/ruled")
         staged = ruled.select(*STAGED_COLUMNS)
     rejects = None
     if policy == "fail":
@@ -167,35 +194,22 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     else:
         raise ValueError(f"unknown policy {policy!r}")
 
-    typed = clean_staged_rows(kept, date_order=date_order, json_as_text=True)
-    batch_rows = typed.select(*BATCH_COLUMNS, "export_file", file_order_key("export_file").alias("seq"))
-    if scratch:
-        batch_rows.write.mode("overwrite").parquet(f"{scratch}/batch_rows")
-        batch_rows = spark.read.parquet(f"{scratch}/batch_rows")
+    cleaned = clean_staged_rows(kept, date_order=date_order, json_as_text=True)
+    typed = cleaned.select(*BATCH_COLUMNS, "export_file", file_order_key("export_file").alias("seq"))
+    if not with_json:
+        typed = without_json(typed)
     stored = facts_as_text(facts_as_variant(facts0))
 
-    files = staged.groupBy("export_file").agg(F.count("*").alias("_staged"))
-    written = batch_rows.groupBy("export_file").agg(F.count("*").alias("_written"))
-    log = files.join(written, "export_file", "left")
+    outcomes = staged.select("export_file").distinct()
     if failures is not None:
-        log = log.join(failures, "export_file", "left")
+        outcomes = outcomes.join(failures, "export_file", "left")
     else:
-        log = log.withColumn("error_message", F.lit(None).cast("string"))
+        outcomes = outcomes.withColumn("error_message", F.lit(None).cast("string"))
     if n_rejected is not None:
-        log = log.join(n_rejected, "export_file", "left")
+        outcomes = outcomes.join(n_rejected, "export_file", "left")
     else:
-        log = log.withColumn("rows_rejected", F.lit(None).cast("bigint"))
-    failed = F.col("error_message").isNotNull()
-    file_log = log.select(
-        F.col("export_file").alias("batch_id"),
-        F.when(failed, "FAILURE").otherwise("SUCCESS").alias("status"),
-        F.when(failed, F.lit(None)).otherwise(F.coalesce("_written", F.lit(0))).cast("bigint")
-        .alias("rows_processed"),
-        "error_message",
-        F.when(failed, F.lit(None)).otherwise(F.coalesce("rows_rejected", F.lit(0))).cast("bigint")
-        .alias("rows_rejected"),
-        file_order_key("export_file").alias("seq"))
-    return Replay(batch_rows, stored, clients0, products0, ok_rows, file_log, rejects, scratch)
+        outcomes = outcomes.withColumn("rows_rejected", F.lit(None).cast("bigint"))
+    return Replay(typed, stored, clients0, products0, ok_rows, outcomes, rejects, scratch)
 
 
 def write_tables(store: StarStore, run: Run, result: Replay) -> list[tuple[str, str, str]]:

@@ -1,9 +1,13 @@
 """Reports that use no operational JSON don't read it, and choose the same rows without it."""
 
+import os
 import re
 
 from orderstar.operators.history import late_updates, order_status_history, status_regressions
-from tests.helpers import staged_rows
+from orderstar.plans.backfill import immutable_field_conflicts, monthly_revenue_restatement, replay
+from orderstar.schemas import CLIENT_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
+from orderstar.sources.tables import facts_as_text
+from tests.helpers import as_set, staged_rows
 
 
 def _row(file, line, order, client, day, status, json):
@@ -22,6 +26,11 @@ def _reads_json(df):
     return any("operational_data" in columns for columns in scans)
 
 
+def _tables(spark):
+    return [spark.createDataFrame([], CLIENT_DIM_SCHEMA), spark.createDataFrame([], PRODUCT_DIM_SCHEMA),
+            facts_as_text(spark.createDataFrame([], FACT_SCHEMA))]
+
+
 def test_late_updates_read_no_json(spark, tmp_path):
     staged_rows(spark, ROWS).write.parquet(f"{tmp_path}/staged")
     late = late_updates(spark.read.parquet(f"{tmp_path}/staged"))
@@ -34,3 +43,16 @@ def test_status_regressions_read_no_json(spark, tmp_path):
     back = status_regressions(order_status_history(spark.read.parquet(f"{tmp_path}/staged")))
     assert [(r.from_status, r.to_status) for r in back.collect()] == [("shipped", "pending")]
     assert not _reads_json(back)
+
+
+def test_a_replay_without_json_gives_the_same_conflicts_and_revenue(spark, tmp_path):
+    rows, tables = staged_rows(spark, ROWS), _tables(spark)
+    full, narrow = [replay(rows, *tables, scratch=f"{tmp_path}/{j}", with_json=j) for j in (True, False)]
+    for report in (immutable_field_conflicts, monthly_revenue_restatement):
+        assert as_set(report(full)) == as_set(report(narrow)) != set()
+
+
+def test_batch_rows_are_written_only_when_used(spark, tmp_path):
+    result = replay(staged_rows(spark, ROWS), *_tables(spark), scratch=str(tmp_path))
+    assert result.ok_rows.count() == 3 and not os.path.exists(tmp_path / "batch_rows")
+    assert result.batch_rows.count() == 2 and os.path.exists(tmp_path / "batch_rows")
