@@ -524,7 +524,7 @@ def daily_status_snapshot(spark, folder):
 def dimension_name_history(spark, folder):
     """Type-2 history of client and product names, beside the name the dimension keeps."""
     rows, parts = staged(spark, folder), []
-    result = _replay(spark, folder, scratch=new_work_dir(spark, "names"))
+    result = _replay(spark, folder, scratch=new_work_dir(spark, "names"), with_json=False)
     for kind, spec, stored in (("client", CLIENT, result.clients0), ("product", PRODUCT, result.products0)):
         names = history.name_history(rows, kind, spec[1], spec[2])
         parts.append(names.join(_bf.kept_names(stored, result.ok_rows, spec), "id", "left"))
