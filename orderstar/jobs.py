@@ -362,7 +362,7 @@ def immutable_field_conflicts(spark, folder):
 
 def monthly_revenue_restatement(spark, folder):
     """Per order month: orders and revenue as known when it closed, and after all files."""
-    return _bf.monthly_revenue_restatement(_replay(spark, folder, scratch=new_work_dir(spark, "restatement")))
+    return _bf.monthly_revenue_restatement(_replay(spark, folder, scratch=new_work_dir(spark, "restatement"), with_json=False))
 
 
 def late_file_impact(spark, folder):
