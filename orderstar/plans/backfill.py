@@ -95,14 +95,15 @@ class Replay:
         """Final facts: first immutable values, last mutable values per order (JSON as text).
 
         Orders are put together before the keys of new ones are looked up, so an order is joined once
-        and not with each of its versions.
+        and not with each of its versions.  Versions are dealt out by order first: texts are aggregated by
+        sorting, and a task would otherwise sort all it reads, which is many times its size on disk.
         """
         ids = ["client_id", "product_id"]
         immutable = [c for c in IMMUTABLE_FACT_COLUMNS if c not in ("client_key", "product_key")]
         cols = ["order_id", "client_key", "product_key", *ids, *immutable, *MUTABLE_FACT_COLUMNS, "seq"]
         stored = self.stored.withColumns({**{c: F.lit(None).cast("string") for c in ids}, "seq": F.lit(STORED_SEQ)})
         batch = self.batch_rows.withColumns({c: F.lit(None).cast("bigint") for c in ("client_key", "product_key")})
-        orders = (stored.select(*cols).unionByName(batch.select(*cols)).groupBy("order_id")
+        orders = (stored.select(*cols).unionByName(batch.select(*cols)).repartition("order_id").groupBy("order_id")
                   .agg(F.min_by(F.struct("client_key", "product_key", *ids, *immutable), "seq").alias("_first"),
                        F.max_by(F.struct(*MUTABLE_FACT_COLUMNS), "seq").alias("_last"))
                   .select("order_id", "_first.*", "_last.*"))

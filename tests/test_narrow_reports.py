@@ -56,3 +56,10 @@ def test_batch_rows_are_written_only_when_used(spark, tmp_path):
     result = replay(staged_rows(spark, ROWS), *_tables(spark), scratch=str(tmp_path))
     assert result.ok_rows.count() == 3 and not os.path.exists(tmp_path / "batch_rows")
     assert result.batch_rows.count() == 2 and os.path.exists(tmp_path / "batch_rows")
+
+
+def test_order_versions_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    result = replay(staged_rows(spark, ROWS), *_tables(spark), scratch=str(tmp_path))
+    plan = result.facts._jdf.queryExecution().executedPlan().toString()
+    dealt = plan.rsplit("Exchange hashpartitioning(order_id", 1)
+    assert len(dealt) == 2 and "SortAggregate" in dealt[0] and "SortAggregate" not in dealt[1]
