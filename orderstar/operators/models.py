@@ -20,6 +20,7 @@ from orderstar.config import ensure_checkpoint_dir, new_work_dir
 from orderstar.operators.analytics import lead_days
 
 HASHED_FEATURES = 256
+TRAINING_ROWS = 50_000  # a task's share of the rows to learn from
 MIN_GAIN = 0.02  # how much better than the constant a model must be on unseen rows
 
 LEAD_FEATURES = ["region", "shipping_method", "product_id", "client_id", "shipping_priority", "quantity"]
@@ -36,6 +37,18 @@ def _described(rows: DataFrame, columns: list[str]) -> DataFrame:
         F.concat(F.lit(c + "="), F.col(c).cast("string")) for c in columns])))
 
 
+def _dealt_out(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` written once, in parts of about ``most`` rows.
+
+    A fit goes through its rows many times and keeps them unpacked, at far more than their size in the table; the parts
+    in which the table is read would grow with it.
+    """
+    parts = -(-rows.count() // most)
+    if parts > 1:
+        rows = rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism), "order_id")
+    return rows.checkpoint()
+
+
 def _fitted(stages: list, rows: DataFrame) -> PipelineModel:
     """A pipeline fitted on ``rows``, as it reads back from the work folder.
 
@@ -60,7 +73,7 @@ def lead_time_training_rows(view: DataFrame) -> DataFrame:
 def fit_lead_time(rows: DataFrame, max_iter: int = 15, seed: int = 11) -> tuple[float, object | None]:
     """The median lead time, and a model if its absolute error on unseen orders is clearly smaller."""
     ensure_checkpoint_dir(rows.sparkSession)
-    rows = _described(rows, LEAD_FEATURES).select("order_id", "label", "attributes").checkpoint()
+    rows = _dealt_out(_described(rows, LEAD_FEATURES).select("order_id", "label", "attributes"))
     train, unseen = rows.where(~_held_out(seed)), rows.where(_held_out(seed))
     median = train.agg(F.percentile_approx("label", 0.5)).first()[0]
     if median is None:
@@ -119,7 +132,7 @@ def impute_fields(known: DataFrame, missing: DataFrame,
                   targets: tuple[str, ...] = ("shipping_method", "device_platform")) -> DataFrame:
     """``missing`` with each target filled from what the ``known`` orders teach."""
     ensure_checkpoint_dir(known.sparkSession)
-    known = _described(known, IMPUTE_FEATURES).select("order_id", "attributes", *targets).checkpoint()
+    known = _dealt_out(_described(known, IMPUTE_FEATURES).select("order_id", "attributes", *targets))
     for target in targets:
         missing = fill_field(missing, target, *fit_field(known.where(F.col(target).isNotNull()), target))
     return missing

@@ -54,3 +54,9 @@ def test_missing_fields_are_filled_and_given_ones_kept(spark):
     assert (got["O1"].shipping_method, got["O1"].shipping_method_from) == ("sea", "given")
     assert (got["O3"].shipping_method, got["O4"].shipping_method) == ("air", "road")
     assert got["O3"].shipping_method_from == "model" and got["O3"].device_platform == "ios"
+
+
+def test_rows_to_learn_from_are_dealt_out(spark):
+    rows = spark.range(1000).coalesce(1).select(F.concat(F.lit("O"), "id").alias("order_id"))
+    parts = models._dealt_out(rows, most=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 1000 and max(r["count"] for r in parts) < 200
