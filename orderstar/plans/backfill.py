@@ -257,11 +257,17 @@ def write_replay(store: StarStore, result: Replay, label: str = "backfill",
 
 
 def _mutable_versions(result: Replay) -> DataFrame:
-    """Mutable values of every stored fact and written batch row, with file and order."""
-    stored = result.stored.select("order_id", *MUTABLE_FACT_COLUMNS,
-                                  F.lit(None).cast("string").alias("export_file"),
-                                  F.lit(STORED_SEQ).alias("seq"))
-    return stored.unionByName(result.batch_rows.select("order_id", *MUTABLE_FACT_COLUMNS, "export_file", "seq"))
+    """Mutable values of every stored fact and written batch row, with file and order.
+
+    A SHA-256 digest stands for the operational JSON: both sides are canonical
+    text, so digests are equal when the parsed JSON is, and are shorter to move.
+    The batch rows are read once here, so they are not written first.
+    """
+    stored = result.stored.withColumns({"export_file": F.lit(None).cast("string"), "seq": F.lit(STORED_SEQ)})
+    json = F.unhex(F.sha2("operational_data", 256)).alias("operational_data")
+    cols = [json if c == "operational_data" else c for c in MUTABLE_FACT_COLUMNS]
+    return (stored.select("order_id", *cols, "export_file", "seq")
+            .unionByName(result.typed.select("order_id", *cols, "export_file", "seq")))
 
 
 def version_changes(versions: DataFrame) -> DataFrame:
@@ -273,24 +279,18 @@ def version_changes(versions: DataFrame) -> DataFrame:
             .where(F.col("export_file").isNotNull()))
 
 
-def _json_equal(a: str, b: str):
-    """Stored and incoming JSON are both canonical text, so text equality is JSON equality."""
-    return F.col(a).eqNullSafe(F.col(b))
-
-
 def upsert_change_summary(result: Replay) -> DataFrame:
     """Per successfully loaded file: orders inserted, changed and left unchanged."""
     v = version_changes(_mutable_versions(result))
     new = F.col("_prev").isNull()
     same = F.lit(True)
     for c in MUTABLE_FACT_COLUMNS:
-        same = same & (_json_equal(c, f"_prev.{c}") if c == "operational_data"
-                       else F.col(c).eqNullSafe(F.col(f"_prev.{c}")))
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
     per_file = v.groupBy("export_file").agg(
         F.count_if(new).alias("inserted"),
         F.count_if(~new & ~same).alias("changed"),
         F.count_if(~new & same).alias("unchanged"))
-    loaded = result.file_log.where("status = 'SUCCESS'").select(F.col("batch_id").alias("export_file"))
+    loaded = result.outcomes.where("error_message IS NULL").select("export_file")
     return (loaded.join(per_file, "export_file", "left")
             .select("export_file", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                      for c in ("inserted", "changed", "unchanged")]))

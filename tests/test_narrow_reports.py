@@ -4,7 +4,8 @@ import os
 import re
 
 from orderstar.operators.history import late_updates, order_status_history, status_regressions
-from orderstar.plans.backfill import immutable_field_conflicts, monthly_revenue_restatement, replay
+from orderstar.plans.backfill import (immutable_field_conflicts, monthly_revenue_restatement, replay,
+                                      upsert_change_summary)
 from orderstar.schemas import CLIENT_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
 from orderstar.sources.tables import facts_as_text
 from tests.helpers import as_set, staged_rows
@@ -63,3 +64,9 @@ def test_order_versions_are_dealt_out_before_they_are_sorted(spark, tmp_path):
     plan = result.facts._jdf.queryExecution().executedPlan().toString()
     dealt = plan.rsplit("Exchange hashpartitioning(order_id", 1)
     assert len(dealt) == 2 and "SortAggregate" in dealt[0] and "SortAggregate" not in dealt[1]
+
+
+def test_counting_changes_writes_no_batch_rows(spark, tmp_path):
+    result = replay(staged_rows(spark, ROWS), *_tables(spark), scratch=str(tmp_path))
+    assert as_set(upsert_change_summary(result)) == {(ROWS[0][0], 1, 0, 0), (ROWS[2][0], 0, 1, 0)}
+    assert not os.path.exists(tmp_path / "batch_rows")
