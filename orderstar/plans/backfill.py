@@ -19,6 +19,7 @@ applied file after file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -51,10 +52,12 @@ class Replay:
     surrogate keys read these two and skip the dimension work.
     """
 
-    def __init__(self, typed: DataFrame, stored: DataFrame, clients0: DataFrame,
-                 products0: DataFrame, ok_rows: DataFrame, outcomes: DataFrame,
+    def __init__(self, kept: DataFrame, typed_rows: Callable[[DataFrame], DataFrame], stored: DataFrame,
+                 clients0: DataFrame, products0: DataFrame, ok_rows: DataFrame, outcomes: DataFrame,
                  rejects: DataFrame | None, scratch: str | None):
-        self.typed = typed
+        self.kept = kept
+        self.typed_rows = typed_rows
+        self.typed = typed_rows(kept)
         self.stored = stored
         self.clients0 = clients0
         self.products0 = products0
@@ -67,6 +70,10 @@ class Replay:
     def batch_rows(self) -> DataFrame:
         return self.typed if self.scratch is None else _written(self.typed, f"{self.scratch}/batch_rows")
 
+    def versions_of(self, orders: DataFrame) -> DataFrame:
+        """The batch rows of ``orders`` (order_id) alone; no others are cleaned."""
+        return self.typed_rows(self.kept.join(orders, "order_id", "left_semi"))
+
     @cached_property
     def file_log(self) -> DataFrame:
         """Per file: its outcome, and how many rows it wrote and set aside."""
@@ -195,10 +202,11 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
     else:
         raise ValueError(f"unknown policy {policy!r}")
 
-    cleaned = clean_staged_rows(kept, date_order=date_order, json_as_text=True)
-    typed = cleaned.select(*BATCH_COLUMNS, "export_file", file_order_key("export_file").alias("seq"))
-    if not with_json:
-        typed = without_json(typed)
+    def typed_rows(rows: DataFrame) -> DataFrame:
+        cleaned = clean_staged_rows(rows, date_order=date_order, json_as_text=True)
+        typed = cleaned.select(*BATCH_COLUMNS, "export_file", file_order_key("export_file").alias("seq"))
+        return typed if with_json else without_json(typed)
+
     stored = facts_as_text(facts_as_variant(facts0))
 
     outcomes = staged.select("export_file").distinct()
@@ -210,7 +218,7 @@ def replay(staging: DataFrame, clients0: DataFrame, products0: DataFrame, facts0
         outcomes = outcomes.join(n_rejected, "export_file", "left")
     else:
         outcomes = outcomes.withColumn("rows_rejected", F.lit(None).cast("bigint"))
-    return Replay(typed, stored, clients0, products0, ok_rows, outcomes, rejects, scratch)
+    return Replay(kept, typed_rows, stored, clients0, products0, ok_rows, outcomes, rejects, scratch)
 
 
 def write_tables(store: StarStore, run: Run, result: Replay) -> list[tuple[str, str, str]]:
@@ -338,28 +346,29 @@ def late_file_impact(result: Replay, manifest: DataFrame) -> DataFrame:
 
     Whether a file fails does not depend on the others, so both loads write the
     same rows and differ only in which version is first and which is last: one
-    aggregate per order answers both.  A file arrives with its first delivery;
-    one the manifest lacks, at six on the day in its name.
+    aggregate per order answers both.  Only orders that a late file writes can be
+    listed, so only their versions are cleaned and compared.  A file arrives with
+    its first delivery; one the manifest lacks, at six on the day in its name.
     """
+    late = (result.kept.select("export_file", "order_id")
+            .join(late_arrivals(manifest).select("export_file"), "export_file", "left_semi"))
+    touched = late.select("order_id").distinct()
     arrivals = manifest.groupBy("export_file").agg(F.min("arrived_at").cast("timestamp").alias("_listed"))
     expected = F.to_timestamp(F.concat(F.date_format(file_day("export_file"), "yyyy-MM-dd"), F.lit(" 06:00:00")))
     cols = ["order_id", *FIRST_WINS, *MUTABLE_FACT_COLUMNS, "seq", "arrival"]
-    rows = (result.batch_rows.join(arrivals, "export_file", "left")
+    rows = (result.versions_of(touched).join(arrivals, "export_file", "left")
             .withColumn("arrival", F.struct(F.coalesce("_listed", expected).alias("at"), "seq")))
-    stored = (facts_with_business_ids(result).withColumn("seq", F.lit(STORED_SEQ))
+    stored = (facts_with_business_ids(result).join(touched, "order_id", "left_semi").withColumn("seq", F.lit(STORED_SEQ))
               .withColumn("arrival", F.struct(F.lit(None).cast("timestamp").alias("at"), "seq")))
     first, last = F.struct(*FIRST_WINS), F.struct(*MUTABLE_FACT_COLUMNS)
-    orders = (stored.select(*cols).unionByName(rows.select(*cols)).groupBy("order_id")
+    orders = (stored.select(*cols).unionByName(rows.select(*cols)).repartition("order_id").groupBy("order_id")
               .agg(F.min_by(first, "seq").alias("_first"), F.min_by(first, "arrival").alias("_first_arrived"),
                    F.max_by(last, "seq").alias("_last"), F.max_by(last, "arrival").alias("_last_arrived")))
     groups = {c: "_first" for c in FIRST_WINS} | {c: "_last" for c in MUTABLE_FACT_COLUMNS}
     changed = orders.select("order_id", F.array_compact(F.array(*[
         F.when(~F.col(f"{groups[c]}.{c}").eqNullSafe(F.col(f"{groups[c]}_arrived.{c}")), F.lit(c))
         for c in sorted(groups)])).alias("changed_fields")).where(F.size("changed_fields") > 0)
-    return (result.batch_rows.select("export_file", "order_id")
-            .join(late_arrivals(manifest).select("export_file"), "export_file", "left_semi")
-            .join(changed, "order_id")
-            .select("export_file", "order_id", "changed_fields"))
+    return late.join(changed, "order_id").select("export_file", "order_id", "changed_fields")
 
 
 def immutable_field_conflicts(result: Replay) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 import re
 
 from orderstar.operators.history import late_updates, order_status_history, status_regressions
-from orderstar.plans.backfill import (immutable_field_conflicts, monthly_revenue_restatement, replay,
+from orderstar.plans.backfill import (immutable_field_conflicts, late_file_impact, monthly_revenue_restatement, replay,
                                       upsert_change_summary)
 from orderstar.schemas import CLIENT_DIM_SCHEMA, FACT_SCHEMA, PRODUCT_DIM_SCHEMA
 from orderstar.sources.tables import facts_as_text
@@ -70,3 +70,15 @@ def test_counting_changes_writes_no_batch_rows(spark, tmp_path):
     result = replay(staged_rows(spark, ROWS), *_tables(spark), scratch=str(tmp_path))
     assert as_set(upsert_change_summary(result)) == {(ROWS[0][0], 1, 0, 0), (ROWS[2][0], 0, 1, 0)}
     assert not os.path.exists(tmp_path / "batch_rows")
+
+
+def test_late_files_are_compared_without_writing_batch_rows(spark, tmp_path):
+    # the first file comes last; the second order is in no late file
+    rows = ROWS + [_row(ROWS[2][0], 2, "ORD-2", "CLI-1", "2024-01-02", "pending", "{}")]
+    result = replay(staged_rows(spark, rows), *_tables(spark), scratch=str(tmp_path))
+    manifest = spark.sql(f"""SELECT '{ROWS[0][0]}' AS export_file, 'east' AS source_system, DATE'2024-03-01' AS export_day,
+                             TIMESTAMP_NTZ'2024-03-05 06:00:00' AS arrived_at""")
+    (found,) = late_file_impact(result, manifest).collect()
+    assert (found.export_file, found.order_id, found.changed_fields) == (
+        ROWS[0][0], "ORD-1", ["client_id", "operational_data", "status"])
+    assert not os.path.exists(tmp_path / "batch_rows")
