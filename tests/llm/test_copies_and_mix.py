@@ -144,6 +144,12 @@ def test_changed_passages_of_frequent_lines_are_found(spark):
     assert not found & set(range(singles))
 
 
+def test_matches_are_stored_before_passages_are_put_together(docs):
+    # what a match has moved can go only once the match is stored; no text or key may be left in the last step
+    plan = passages.repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "shingles" not in plan
+
+
 def test_windows_cover_every_stretch():
     np = pytest.importorskip("numpy")
     values = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
