@@ -46,6 +46,12 @@ def test_status_regressions_read_no_json(spark, tmp_path):
     assert not _reads_json(back)
 
 
+def test_order_versions_are_shuffled_once(spark, tmp_path):
+    staged_rows(spark, ROWS).write.parquet(f"{tmp_path}/staged")
+    back = status_regressions(order_status_history(spark.read.parquet(f"{tmp_path}/staged")))
+    assert back._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_replay_without_json_gives_the_same_conflicts_and_revenue(spark, tmp_path):
     rows, tables = staged_rows(spark, ROWS), _tables(spark)
     full, narrow = [replay(rows, *tables, scratch=f"{tmp_path}/{j}", with_json=j) for j in (True, False)]
